@@ -49,7 +49,7 @@ def split_lines(text: Column | str) -> Column:
 
 def java_trim(s: Column | str) -> Column:
     """Strip every character from U+0000 to U+0020 at both ends."""
-    return F.regexp_replace(_c(s), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_c(s), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def utf16_length(s: Column | str) -> Column:
@@ -114,7 +114,7 @@ def parse_click_text(value: Column | str) -> Column:
     v = _c(value)
     text = v.cast("string")
     # Dropping trailing empty fields is dropping trailing commas before the split.
-    parts = F.split(F.regexp_replace(text, ",+$", ""), ",", -1)
+    parts = F.split(F.regexp_replace(text, ",+\\z", ""), ",", -1)
     user = java_trim(F.get(parts, 0))
     url = java_trim(F.get(parts, 1))
     millis_text = java_trim(F.get(parts, 2))

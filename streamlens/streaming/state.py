@@ -1,0 +1,198 @@
+"""Keyed stateful processors for rolling aggregates on streams.
+
+Spark streams reject analytic windows, so per-row rolling output per key uses
+``transformWithStateInPandas`` with one small state row per key, kept in the
+query's checkpoint (RocksDB state store).  Within a micro-batch a key's rows arrive
+unordered and possibly in several chunks: they are gathered, sorted by the order
+column and folded vectorised with NumPy.  Micro-batches must arrive in order
+(every row of a batch later than every row of earlier batches), and a trigger
+limit (files or offsets per trigger) bounds the rows one key brings in one batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+
+_INT64_MIN = np.iinfo(np.int64).min
+
+
+def _gather(rows: Iterator[pd.DataFrame], order: str) -> pd.DataFrame:
+    pdf = pd.concat(list(rows), ignore_index=True)
+    return pdf.sort_values(order, kind="stable").reset_index(drop=True)
+
+
+def _nullable_int(values: np.ndarray, mask: np.ndarray) -> pd.Series:
+    s = pd.Series(values, dtype="Int64")
+    s[~mask] = pd.NA
+    return s
+
+
+class RunningCount(StatefulProcessor):
+    """Rows of the key so far: emits ``(order, key, cnt)`` per row."""
+
+    def __init__(self, order: str = "seq", key_out: str = "user_name", out: str = "cnt"):
+        self.order, self.key_out, self.out = order, key_out, out
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("count", StructType([StructField("n", LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, self.order)
+        prev = self.state.get()
+        start = int(prev[0]) if prev is not None else 0
+        cnt = start + np.arange(1, len(pdf) + 1, dtype=np.int64)
+        self.state.update((int(cnt[-1]),))
+        yield pd.DataFrame({self.order: pdf[self.order], self.key_out: key[0], self.out: cnt})
+
+    def close(self) -> None:
+        pass
+
+
+class RunningSum(StatefulProcessor):
+    """Exact 64-bit running total of ``value`` per key: ``(order, key, total)``."""
+
+    def __init__(self, order: str = "num_id", value: str = "value", key_out: str = "src_shard", out: str = "total"):
+        self.order, self.value, self.key_out, self.out = order, value, key_out, out
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("total", StructType([StructField("t", LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, self.order)
+        prev = self.state.get()
+        start = int(prev[0]) if prev is not None else 0
+        vals = pdf[self.value].fillna(0).astype(np.int64).to_numpy()
+        total = start + np.cumsum(vals, dtype=np.int64)
+        self.state.update((int(total[-1]),))
+        yield pd.DataFrame({self.order: pdf[self.order], self.key_out: key[0], self.out: total})
+
+    def close(self) -> None:
+        pass
+
+
+class RunningMax(StatefulProcessor):
+    """Largest non-null ``value`` so far, carried on the key's first ``carried`` field."""
+
+    def __init__(self, order: str = "seq", value: str = "ts_ms", carried: str = "url", key_out: str = "user_name"):
+        self.order, self.value, self.carried, self.key_out = order, value, carried, key_out
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        schema = StructType(
+            [StructField("first", StringType()), StructField("has_max", BooleanType()), StructField("mx", LongType())]
+        )
+        self.state = handle.getValueState("max", schema)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, self.order)
+        prev = self.state.get()
+        if prev is None:
+            first, has_max, mx = pdf[self.carried].iloc[0], False, _INT64_MIN
+            first = None if pd.isna(first) else first
+        else:
+            first, has_max, mx = prev[0], bool(prev[1]), int(prev[2]) if prev[1] else _INT64_MIN
+        v = pdf[self.value]
+        mask = v.notna().to_numpy()
+        filled = np.where(mask, v.fillna(0).astype(np.int64).to_numpy(), _INT64_MIN)
+        running = np.maximum.accumulate(np.concatenate([[mx], filled]))[1:]
+        seen = np.logical_or.accumulate(np.concatenate([[has_max], mask]))[1:]
+        self.state.update((first, bool(seen[-1]), int(running[-1]) if seen[-1] else None))
+        yield pd.DataFrame(
+            {
+                self.order: pdf[self.order],
+                self.key_out: key[0],
+                self.carried: first,
+                self.value: _nullable_int(running, seen),
+            }
+        )
+
+    def close(self) -> None:
+        pass
+
+
+class RunningMaxBy(StatefulProcessor):
+    """The key's row with the largest ``value`` so far (non-null beats null, earlier wins ties).
+
+    Emits ``(order, key, max_<order>, payload, value)`` of the chosen row per input row.
+    """
+
+    def __init__(self, order: str = "seq", value: str = "ts_ms", payload: str = "url", key_out: str = "user_name",
+                 chosen: str = "max_seq"):
+        self.order, self.value, self.payload, self.key_out, self.chosen = order, value, payload, key_out, chosen
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        schema = StructType(
+            [
+                StructField("o", LongType()),
+                StructField("p", StringType()),
+                StructField("has_v", BooleanType()),
+                StructField("v", LongType()),
+            ]
+        )
+        self.state = handle.getValueState("best", schema)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, self.order)
+        prev = self.state.get()
+        v = pdf[self.value]
+        mask = v.notna().to_numpy()
+        vals = v.fillna(0).astype(np.int64).to_numpy()
+        orders = pdf[self.order].astype(np.int64).to_numpy()
+        payloads = pdf[self.payload].to_numpy(dtype=object)
+        if prev is not None:
+            mask = np.concatenate([[bool(prev[2])], mask])
+            vals = np.concatenate([[int(prev[3]) if prev[2] else 0], vals])
+            orders = np.concatenate([[int(prev[0])], orders])
+            payloads = np.concatenate([np.array([prev[1]], dtype=object), payloads])
+        # Rank key: (not null, value); a row becomes the best only when strictly greater.
+        rank_nn = mask.astype(np.int64)
+        n = len(vals)
+        idx = np.arange(n)
+        best_nn = np.maximum.accumulate(rank_nn)
+        best_v = np.maximum.accumulate(np.where(mask, vals, _INT64_MIN))
+        prev_nn = np.concatenate([[-1], best_nn[:-1]])
+        prev_v = np.concatenate([[_INT64_MIN], best_v[:-1]])
+        new = (rank_nn > prev_nn) | ((rank_nn == prev_nn) & mask & (vals > prev_v))
+        new[0] = True
+        chosen = np.maximum.accumulate(np.where(new, idx, 0))
+        if prev is not None:
+            chosen = chosen[1:]
+        last = int(chosen[-1]) if prev is None else int(chosen[-1])
+        c_mask, c_vals = mask[chosen], vals[chosen]
+        self.state.update((int(orders[last]), payloads[last], bool(mask[last]), int(vals[last]) if mask[last] else None))
+        yield pd.DataFrame(
+            {
+                self.order: pdf[self.order],
+                self.key_out: key[0],
+                self.chosen: orders[chosen],
+                self.payload: payloads[chosen],
+                self.value: _nullable_int(c_vals, c_mask),
+            }
+        )
+
+    def close(self) -> None:
+        pass
+
+
+class RunningOccurrences(StatefulProcessor):
+    """Running count per key expanded per occurrence: ``(key, cnt)`` for cnt = c+1..c+k."""
+
+    def __init__(self, key_out: str = "word", out: str = "cnt"):
+        self.key_out, self.out = key_out, out
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("count", StructType([StructField("n", LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        k = sum(len(chunk) for chunk in rows)
+        prev = self.state.get()
+        start = int(prev[0]) if prev is not None else 0
+        self.state.update((start + k,))
+        yield pd.DataFrame({self.key_out: key[0], self.out: np.arange(start + 1, start + k + 1, dtype=np.int64)})
+
+    def close(self) -> None:
+        pass
