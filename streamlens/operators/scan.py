@@ -57,23 +57,32 @@ class Buckets:
     count: int
 
     def of(self, col: Column | str) -> Column:
+        """The bucket number, by exact integer division (monotone in ``col``)."""
         c = F.col(col) if isinstance(col, str) else col
-        return F.floor((c - F.lit(self.lo)) / F.lit(self.width)).cast("long")
+        offset = c.cast("long") - F.lit(self.lo)
+        width = F.lit(self.width)
+        # offset - remainder is an exact multiple of width, so the rounded quotient is exact.
+        return F.round((offset - F.pmod(offset, width)) / width).cast("long")
 
 
 def plan_buckets(df: DataFrame, col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
-                 max_buckets: int = MAX_BUCKETS) -> Buckets:
+                 max_buckets: int = MAX_BUCKETS, min_buckets: int | None = None) -> Buckets:
     """Choose bucket ranges for ``col`` from its minimum, maximum and row count.
 
-    One aggregate over a single column; the result is three numbers.  The number
-    of buckets is capped, which bounds the size of the carry table.
+    One aggregate over a single column; the result is three numbers.  Buckets hold
+    about ``rows_per_bucket`` rows, but there are at least ``min_buckets`` of them
+    (default: the session's parallelism) so that a small input still spreads over
+    all cores, and at most ``max_buckets``, which bounds the size of the carry table.
     """
     row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
     lo, hi, n = row["lo"], row["hi"], row["n"]
     if lo is None:
         return Buckets(0, 1, 1)
+    if min_buckets is None:
+        min_buckets = df.sparkSession.sparkContext.defaultParallelism
     span = int(hi) - int(lo) + 1
-    want = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
+    want = math.ceil(n / max(1, rows_per_bucket))
+    want = max(1, min(max_buckets, max(want, min(min_buckets, n))))
     width = max(1, math.ceil(span / want))
     return Buckets(int(lo), width, math.ceil(span / width))
 

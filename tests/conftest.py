@@ -12,7 +12,13 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+_TESTS = os.path.dirname(os.path.abspath(__file__))
+_ROOT = os.path.dirname(_TESTS)
+sys.path.insert(0, _ROOT)
+# Spark's Python workers unpickle test helpers by module name, so they need both folders.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in (_ROOT, _TESTS, os.environ.get("PYTHONPATH", "")) if p
+)
 
 
 def data_root() -> str:
