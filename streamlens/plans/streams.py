@@ -101,10 +101,11 @@ def watermark_punctuated_stream(spark: SparkSession, data_dir: str, marker: str
     return read_batches(spark, out)
 
 
-def watermark_periodic_stream(spark: SparkSession, data_dir: str, delay_ms: int = 5000) -> DataFrame:
-    """The periodic watermark published once per micro-batch (processing-time tick)."""
+def watermark_periodic_stream(spark: SparkSession, data_dir: str, delay_ms: int = 5000,
+                              period_ms: int = 200) -> DataFrame:
+    """The periodic watermark published at every tick of the ingest clock of a click stream."""
     out, ck = _dirs(spark, "watermark-periodic-stream")
-    jobs.run_to_end(jobs.watermark_periodic(_clicks_stream(spark, data_dir), out, ck, delay_ms))
+    jobs.run_to_end(jobs.watermark_periodic(_clicks_stream(spark, data_dir), out, ck, delay_ms, period_ms))
     return read_batches(spark, out)
 
 

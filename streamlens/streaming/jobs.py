@@ -163,24 +163,46 @@ def watermark_audit(clicks: DataFrame, declared, out: str, checkpoint: str,
     return _start(clicks.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
-def watermark_periodic(clicks: DataFrame, out: str, checkpoint: str, delay_ms: int = 5000,
+def watermark_periodic(clicks: DataFrame, out: str, checkpoint: str, delay_ms: int = 5000, period_ms: int = 200,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Per click: the watermark published at the end of the previous micro-batch.
+    """Per click: the watermark published at the end of the latest earlier tick.
 
-    Each processing-time trigger is one tick: a batch's clicks all see the largest
-    event time of earlier batches minus ``delay_ms`` minus 1.
+    Ticks are periods of the ingest clock (``arrival_ms // period_ms``), which never
+    decreases along the stream.  A tick may span two micro-batches, so the carry
+    keeps the last tick seen, its maximum so far and the maximum over all ticks
+    before it; the result does not depend on where batches are cut and equals the
+    batch audit.
     """
     spark = clicks.sparkSession
     carry = BatchCarry(spark, f"{checkpoint}/carry")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         prev = carry.before(batch_id)
-        seen = literal(prev["mx"] if prev is not None else None, "long")
-        wm = seen - F.lit(int(delay_ms)) - F.lit(1)
+        ticked = batch.withColumn("__tick", F.floor(F.col("arrival_ms") / F.lit(int(period_ms))).cast("long"))
+        per_tick = ticked.groupBy("__tick").agg(F.max("ts_ms").alias("__mx"))
+        base = None
+        if prev is not None and prev["last_tick"] is not None:
+            base = prev["before_last"]
+            held = spark.createDataFrame([(int(prev["last_tick"]), prev["last_max"])], "__tick long, __mx long")
+            per_tick = per_tick.unionByName(held).groupBy("__tick").agg(F.max("__mx").alias("__mx"))
+        seen = running_aggregate(per_tick, {"__seen": RunningAgg("max", F.col("__mx"), exclusive=True)}, ["__tick"])
+        seen = seen.withColumn("__seen", F.greatest(literal(base, "long"), F.col("__seen"))).cache()
+        wm = F.col("__seen") - F.lit(int(delay_ms)) - F.lit(1)
         ts = F.col("ts_ms")
         late = F.when(ts.isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(ts <= wm, F.lit(False)))
-        write_batch(batch.select("seq", "ts_ms", wm.alias("wm_ms"), late.alias("is_late")), out, batch_id)
-        _save_carry(spark, batch, batch_id, carry, prev, {"mx": ("max", "ts_ms")})
+        audited = ticked.join(seen.select("__tick", "__seen"), "__tick", "left")
+        write_batch(audited.select("seq", "ts_ms", wm.alias("wm_ms"), late.alias("is_late")), out, batch_id)
+        last = seen.orderBy(F.col("__tick").desc()).limit(1).collect()
+        if last:
+            row = last[0]
+            state_row = spark.createDataFrame(
+                [(int(row["__tick"]), row["__mx"], row["__seen"])], "last_tick long, last_max long, before_last long")
+        else:
+            state_row = spark.createDataFrame(
+                [(prev["last_tick"], prev["last_max"], prev["before_last"])] if prev is not None else [(None, None, None)],
+                "last_tick long, last_max long, before_last long")
+        carry.save(batch_id, state_row)
+        seen.unpersist()
 
     return _start(clicks.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 

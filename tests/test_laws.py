@@ -140,13 +140,6 @@ def test_rich_map_runs_per_task(spark, odd_dir):
     assert {r["task"] for r in got} <= set(range(n))
 
 
-def test_periodic_stream_watermark_never_decreases(spark, odd_dir):
-    rows = sorted(streams.watermark_periodic_stream(spark, odd_dir).collect(), key=lambda r: r["seq"])
-    wms = [r["wm_ms"] for r in rows if r["wm_ms"] is not None]
-    assert wms == sorted(wms)
-    assert all(r["is_late"] is None for r in rows if r["ts_ms"] is None)
-
-
 def test_native_watermark_drops_only_late_rows(spark, odd_dir):
     windows = streams.watermark_native_drop(spark, odd_dir)
     total = windows.agg(F.sum("clicks")).first()[0]

@@ -59,6 +59,7 @@ CASES = [
     (streams.most_active_user_stream, clicks.MOST_ACTIVE_USER_SQL),
     (streams.watermark_bounded_stream, clicks.WATERMARK_BOUNDED_SQL),
     (streams.watermark_punctuated_stream, clicks.WATERMARK_PUNCTUATED_SQL),
+    (streams.watermark_periodic_stream, clicks.WATERMARK_PERIODIC_SQL),
     (streams.user_click_totals_stream, clicks.USER_CLICK_TOTALS_SQL),
     (streams.latest_url_per_user_stream, exports.LATEST_URL_PER_USER_SQL),
     (streams.wordcount_unbounded_stream, text.WORDCOUNT_BATCH_SQL),

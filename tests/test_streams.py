@@ -73,6 +73,13 @@ def test_global_leader_and_audit_streams_survive_restarts(spark, odd_dir, odd_cl
     assert spark_rows(read_batches(spark, audit)) == spark_rows(clicks.watermark_bounded(spark, odd_dir))
 
 
+def test_periodic_watermark_stream_with_ticks_across_batches(spark, odd_dir, odd_clicks, tmp_dir):
+    out = os.path.join(tmp_dir, "periodic")
+    _run_in_groups(spark, _groups(odd_clicks, "seq", 4), tables.CLICK_SCHEMA, tmp_dir,
+                   lambda s, ck: jobs.watermark_periodic(s, out, ck, 5000, 200))
+    assert spark_rows(read_batches(spark, out)) == spark_rows(clicks.watermark_periodic(spark, odd_dir))
+
+
 def test_upserted_tables_take_batches_in_any_order(spark, odd_dir, odd_clicks, tmp_dir):
     groups = list(reversed(_groups(odd_clicks, "seq")))
     totals = os.path.join(tmp_dir, "totals")
