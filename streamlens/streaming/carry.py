@@ -33,7 +33,19 @@ class BatchCarry:
         self.folder = folder.rstrip("/")
 
     def before(self, batch_id: int) -> Row | None:
-        """The carry left by the latest earlier batch, or None before the first."""
+        """The carry left by the latest earlier batch, or None before the first.
+
+        Batch ids run consecutively, so the previous batch's folder is read
+        directly; only if it is missing are all stored carries searched.
+        """
+        if batch_id <= 0:
+            return None
+        try:
+            rows = self.spark.read.parquet(f"{self.folder}/batch_id={int(batch_id) - 1}").collect()
+            if rows:
+                return rows[0]
+        except AnalysisException:
+            pass
         try:
             saved = self.spark.read.parquet(self.folder)
         except AnalysisException:

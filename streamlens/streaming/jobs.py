@@ -50,9 +50,10 @@ def run_to_end(query: StreamingQuery) -> None:
 # ---------------------------------------------------------------- keyed rolling state
 
 def _keyed(df: DataFrame, key: str, processor, schema: str, out: str, checkpoint: str,
-           trigger: dict | None) -> StreamingQuery:
+           trigger: dict | None, slots: int = state.DEFAULT_SLOTS) -> StreamingQuery:
+    """Group rows by the state slot of ``key`` and append the processor's rows to ``out``."""
     enable_state_store(df.sparkSession)
-    rolled = df.groupBy(key).transformWithStateInPandas(
+    rolled = state.with_slot(df, key, slots).groupBy(state.SLOT).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=schema, outputMode="Append", timeMode="None"
     )
     return _start(rolled.writeStream.format("parquet").option("path", out), checkpoint, trigger)
@@ -60,32 +61,35 @@ def _keyed(df: DataFrame, key: str, processor, schema: str, out: str, checkpoint
 
 def running_count(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per click: the user's running click count (users exact, null one user)."""
-    return _keyed(clicks.select("seq", "user_name"), "user_name", state.RunningCount(),
+    return _keyed(clicks.select("seq", "user_name"), "user_name", state.RunningCount("user_name", "seq"),
                   "seq long, user_name string, cnt long", out, checkpoint, trigger)
 
 
 def running_sum(numbers: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per number: the running 64-bit total of its shard."""
-    return _keyed(numbers.select("num_id", "src_shard", "value"), "src_shard", state.RunningSum(),
+    return _keyed(numbers.select("num_id", "src_shard", "value"), "src_shard",
+                  state.RunningSum("src_shard", "num_id", "value"),
                   "num_id long, src_shard int, total long", out, checkpoint, trigger)
 
 
 def running_max(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per click: the user's largest event time so far, on the user's first URL."""
-    return _keyed(clicks.select("seq", "user_name", "url", "ts_ms"), "user_name", state.RunningMax(),
+    return _keyed(clicks.select("seq", "user_name", "url", "ts_ms"), "user_name",
+                  state.RunningMax("user_name", "seq", "ts_ms", "url"),
                   "seq long, user_name string, url string, ts_ms long", out, checkpoint, trigger)
 
 
 def running_max_by(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per click: the user's click with the latest event time so far."""
-    return _keyed(clicks.select("seq", "user_name", "url", "ts_ms"), "user_name", state.RunningMaxBy(),
+    return _keyed(clicks.select("seq", "user_name", "url", "ts_ms"), "user_name",
+                  state.RunningMaxBy("user_name", "seq", "ts_ms", "url"),
                   "seq long, user_name string, max_seq long, url string, ts_ms long", out, checkpoint, trigger)
 
 
 def word_occurrences(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per token occurrence: ``(word, count so far)``; a word seen n times yields 1..n."""
     tokens = lines.select(F.explode(split_words(F.col("value"))).alias("word"))
-    return _keyed(tokens, "word", state.RunningOccurrences(), "word string, cnt long", out, checkpoint, trigger)
+    return _keyed(tokens, "word", state.RunningCount("word", None), "word string, cnt long", out, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- global rolling state
@@ -217,8 +221,9 @@ def most_active_user(clicks: DataFrame, out: str, checkpoint: str, trigger: dict
     spark = clicks.sparkSession
     enable_state_store(spark)
     carry = BatchCarry(spark, f"{checkpoint}/carry")
-    pairs = clicks.select("seq", "user_name").groupBy("user_name").transformWithStateInPandas(
-        statefulProcessor=state.RunningCount(), outputStructType="seq long, user_name string, cnt long",
+    pairs = state.with_slot(clicks.select("seq", "user_name"), "user_name").groupBy(state.SLOT)
+    pairs = pairs.transformWithStateInPandas(
+        statefulProcessor=state.RunningCount("user_name", "seq"), outputStructType="seq long, user_name string, cnt long",
         outputMode="Append", timeMode="None",
     )
 

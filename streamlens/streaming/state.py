@@ -1,198 +1,214 @@
 """Keyed stateful processors for rolling aggregates on streams.
 
 Spark streams reject analytic windows, so per-row rolling output per key uses
-``transformWithStateInPandas`` with one small state row per key, kept in the
-query's checkpoint (RocksDB state store).  Within a micro-batch a key's rows arrive
-unordered and possibly in several chunks: they are gathered, sorted by the order
-column and folded vectorised with NumPy.  Micro-batches must arrive in order
-(every row of a batch later than every row of earlier batches), and a trigger
-limit (files or offsets per trigger) bounds the rows one key brings in one batch.
+``transformWithStateInPandas``.  Calling Python once per distinct key and batch
+is slow when there are many keys with few rows each (users, words), so the
+processors group by a *slot*, ``pmod(xxhash64(key), slots)``, and keep the state
+of all keys of a slot in one state value (a pickled ``{key: state}`` map).  Each
+call receives the slot's rows of one micro-batch, sorts them by the order column
+and folds every key at once with pandas ``groupby`` operations.
+
+The slot count is fixed for the life of a checkpoint.  Micro-batches must arrive in
+order (every row of a batch later than every row of earlier batches), and a trigger
+limit (files or offsets per trigger) bounds the rows one slot brings in one batch.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
+DEFAULT_SLOTS = 512
+SLOT = "__slot"
 _INT64_MIN = np.iinfo(np.int64).min
 
 
-def _gather(rows: Iterator[pd.DataFrame], order: str) -> pd.DataFrame:
-    pdf = pd.concat(list(rows), ignore_index=True)
-    return pdf.sort_values(order, kind="stable").reset_index(drop=True)
+def slot_of(key: str, slots: int = DEFAULT_SLOTS) -> Column:
+    """The state slot of a key; a null key has a slot of its own value."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(int(slots))).cast("int")
 
 
-def _nullable_int(values: np.ndarray, mask: np.ndarray) -> pd.Series:
-    s = pd.Series(values, dtype="Int64")
-    s[~mask] = pd.NA
-    return s
+def with_slot(df: DataFrame, key: str, slots: int = DEFAULT_SLOTS) -> DataFrame:
+    return df.withColumn(SLOT, slot_of(key, slots))
 
 
-class RunningCount(StatefulProcessor):
-    """Rows of the key so far: emits ``(order, key, cnt)`` per row."""
+def _clean(v):
+    if v is None or (isinstance(v, float) and np.isnan(v)):
+        return None
+    if isinstance(v, np.generic):
+        return v.item()
+    return v
 
-    def __init__(self, order: str = "seq", key_out: str = "user_name", out: str = "cnt"):
-        self.order, self.key_out, self.out = order, key_out, out
+
+class _SlotProcessor(StatefulProcessor):
+    """Loads and stores the ``{key: state}`` map of one slot."""
+
+    key: str
+    order: str | None
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("count", StructType([StructField("n", LongType())]))
+        self.store = handle.getValueState("keys", StructType([StructField("blob", BinaryType())]))
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows, self.order)
-        prev = self.state.get()
-        start = int(prev[0]) if prev is not None else 0
-        cnt = start + np.arange(1, len(pdf) + 1, dtype=np.int64)
-        self.state.update((int(cnt[-1]),))
-        yield pd.DataFrame({self.order: pdf[self.order], self.key_out: key[0], self.out: cnt})
+    def _load(self) -> dict:
+        saved = self.store.get()
+        return pickle.loads(saved[0]) if saved is not None else {}
+
+    def _save(self, states: dict) -> None:
+        self.store.update((pickle.dumps(states, protocol=pickle.HIGHEST_PROTOCOL),))
+
+    def _gather(self, rows: Iterator[pd.DataFrame]) -> tuple[pd.DataFrame, np.ndarray, list]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        if self.order:
+            pdf = pdf.sort_values(self.order, kind="stable").reset_index(drop=True)
+        codes, uniques = pd.factorize(pdf[self.key].astype(object), use_na_sentinel=False)
+        return pdf, codes, [_clean(u) for u in uniques]
 
     def close(self) -> None:
         pass
 
 
-class RunningSum(StatefulProcessor):
-    """Exact 64-bit running total of ``value`` per key: ``(order, key, total)``."""
+class RunningCount(_SlotProcessor):
+    """Rows of the key so far: ``(order, key, cnt)`` per row (or ``(key, cnt)`` without order)."""
 
-    def __init__(self, order: str = "num_id", value: str = "value", key_out: str = "src_shard", out: str = "total"):
-        self.order, self.value, self.key_out, self.out = order, value, key_out, out
+    def __init__(self, key: str = "user_name", order: str | None = "seq", out: str = "cnt"):
+        self.key, self.order, self.out = key, order, out
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("total", StructType([StructField("t", LongType())]))
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf, codes, uniques = self._gather(rows)
+        states = self._load()
+        start = np.array([states.get(u, 0) for u in uniques], dtype=np.int64)
+        within = pd.Series(codes).groupby(codes).cumcount().to_numpy(dtype=np.int64) + 1
+        cnt = start[codes] + within
+        sizes = np.bincount(codes, minlength=len(uniques))
+        for i, u in enumerate(uniques):
+            states[u] = int(start[i] + sizes[i])
+        self._save(states)
+        cols = {self.order: pdf[self.order]} if self.order else {}
+        yield pd.DataFrame({**cols, self.key: pdf[self.key], self.out: cnt})
+
+
+class RunningSum(_SlotProcessor):
+    """Exact 64-bit running total of ``value`` per key: ``(order, key, total)``."""
+
+    def __init__(self, key: str = "src_shard", order: str = "num_id", value: str = "value", out: str = "total"):
+        self.key, self.order, self.value, self.out = key, order, value, out
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows, self.order)
-        prev = self.state.get()
-        start = int(prev[0]) if prev is not None else 0
-        vals = pdf[self.value].fillna(0).astype(np.int64).to_numpy()
-        total = start + np.cumsum(vals, dtype=np.int64)
-        self.state.update((int(total[-1]),))
-        yield pd.DataFrame({self.order: pdf[self.order], self.key_out: key[0], self.out: total})
+        pdf, codes, uniques = self._gather(rows)
+        states = self._load()
+        start = np.array([states.get(u, 0) for u in uniques], dtype=np.int64)
+        vals = pdf[self.value].fillna(0).astype(np.int64)
+        running = vals.groupby(codes).cumsum().to_numpy(dtype=np.int64)
+        total = start[codes] + running
+        last = pd.Series(total).groupby(codes).last()
+        for i, u in enumerate(uniques):
+            states[u] = int(last.loc[i])
+        self._save(states)
+        yield pd.DataFrame({self.order: pdf[self.order], self.key: pdf[self.key], self.out: total})
 
-    def close(self) -> None:
-        pass
 
+def _first_rows(codes: np.ndarray) -> np.ndarray:
+    """Index of each key's first row, in key-code order."""
+    return pd.Series(np.arange(len(codes))).groupby(codes).min().to_numpy()
 
-class RunningMax(StatefulProcessor):
-    """Largest non-null ``value`` so far, carried on the key's first ``carried`` field."""
 
-    def __init__(self, order: str = "seq", value: str = "ts_ms", carried: str = "url", key_out: str = "user_name"):
-        self.order, self.value, self.carried, self.key_out = order, value, carried, key_out
+class RunningMax(_SlotProcessor):
+    """Largest non-null ``value`` so far, carried on the key's first ``carried`` field.
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        schema = StructType(
-            [StructField("first", StringType()), StructField("has_max", BooleanType()), StructField("mx", LongType())]
-        )
-        self.state = handle.getValueState("max", schema)
+    State per key: ``(first carried value, any value seen, maximum)``.
+    """
+
+    def __init__(self, key: str = "user_name", order: str = "seq", value: str = "ts_ms", carried: str = "url"):
+        self.key, self.order, self.value, self.carried = key, order, value, carried
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows, self.order)
-        prev = self.state.get()
-        if prev is None:
-            first, has_max, mx = pdf[self.carried].iloc[0], False, _INT64_MIN
-            first = None if pd.isna(first) else first
-        else:
-            first, has_max, mx = prev[0], bool(prev[1]), int(prev[2]) if prev[1] else _INT64_MIN
+        pdf, codes, uniques = self._gather(rows)
+        states = self._load()
+        carried = pdf[self.carried].astype(object).to_numpy()
+        first_row = _first_rows(codes)
+        prev = [states.get(u) for u in uniques]
+        first = np.array([p[0] if p is not None else _clean(carried[i]) for p, i in zip(prev, first_row)],
+                         dtype=object)
+        prev_has = np.array([bool(p[1]) if p is not None else False for p in prev])
+        prev_mx = np.array([int(p[2]) if p is not None and p[1] else _INT64_MIN for p in prev], dtype=np.int64)
         v = pdf[self.value]
         mask = v.notna().to_numpy()
         filled = np.where(mask, v.fillna(0).astype(np.int64).to_numpy(), _INT64_MIN)
-        running = np.maximum.accumulate(np.concatenate([[mx], filled]))[1:]
-        seen = np.logical_or.accumulate(np.concatenate([[has_max], mask]))[1:]
-        self.state.update((first, bool(seen[-1]), int(running[-1]) if seen[-1] else None))
-        yield pd.DataFrame(
-            {
-                self.order: pdf[self.order],
-                self.key_out: key[0],
-                self.carried: first,
-                self.value: _nullable_int(running, seen),
-            }
-        )
-
-    def close(self) -> None:
-        pass
-
-
-class RunningMaxBy(StatefulProcessor):
+        running = np.maximum(pd.Series(filled).groupby(codes).cummax().to_numpy(dtype=np.int64), prev_mx[codes])
+        seen = pd.Series(mask).groupby(codes).cummax().to_numpy(dtype=bool) | prev_has[codes]
+        out_v = pd.Series(running, dtype="Int64")
+        out_v[~seen] = pd.NA
+        last = pd.DataFrame({"r": running, "s": seen}).groupby(codes).last()
+        for i, u in enumerate(uniques):
+            has = bool(last["s"].iloc[i])
+            states[u] = (first[i], has, int(last["r"].iloc[i]) if has else None)
+        self._save(states)
+        yield pd.DataFrame({self.order: pdf[self.order], self.key: pdf[self.key],
+                            self.carried: first[codes], self.value: out_v})
+
+
+class RunningMaxBy(_SlotProcessor):
     """The key's row with the largest ``value`` so far (non-null beats null, earlier wins ties).
 
-    Emits ``(order, key, max_<order>, payload, value)`` of the chosen row per input row.
+    State per key: the chosen row as ``(order, payload, has value, value)``.  Each key's
+    state enters the fold as a virtual first row, so one segmented pass decides every
+    row: a row becomes the best only when strictly better than the best before it.
     """
 
-    def __init__(self, order: str = "seq", value: str = "ts_ms", payload: str = "url", key_out: str = "user_name",
+    def __init__(self, key: str = "user_name", order: str = "seq", value: str = "ts_ms", payload: str = "url",
                  chosen: str = "max_seq"):
-        self.order, self.value, self.payload, self.key_out, self.chosen = order, value, payload, key_out, chosen
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        schema = StructType(
-            [
-                StructField("o", LongType()),
-                StructField("p", StringType()),
-                StructField("has_v", BooleanType()),
-                StructField("v", LongType()),
-            ]
-        )
-        self.state = handle.getValueState("best", schema)
+        self.key, self.order, self.value, self.payload, self.chosen = key, order, value, payload, chosen
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows, self.order)
-        prev = self.state.get()
+        pdf, codes, uniques = self._gather(rows)
+        states = self._load()
+        n = len(pdf)
         v = pdf[self.value]
         mask = v.notna().to_numpy()
         vals = v.fillna(0).astype(np.int64).to_numpy()
         orders = pdf[self.order].astype(np.int64).to_numpy()
-        payloads = pdf[self.payload].to_numpy(dtype=object)
-        if prev is not None:
-            mask = np.concatenate([[bool(prev[2])], mask])
-            vals = np.concatenate([[int(prev[3]) if prev[2] else 0], vals])
-            orders = np.concatenate([[int(prev[0])], orders])
-            payloads = np.concatenate([np.array([prev[1]], dtype=object), payloads])
-        # Rank key: (not null, value); a row becomes the best only when strictly greater.
-        rank_nn = mask.astype(np.int64)
-        n = len(vals)
-        idx = np.arange(n)
-        best_nn = np.maximum.accumulate(rank_nn)
-        best_v = np.maximum.accumulate(np.where(mask, vals, _INT64_MIN))
-        prev_nn = np.concatenate([[-1], best_nn[:-1]])
-        prev_v = np.concatenate([[_INT64_MIN], best_v[:-1]])
-        new = (rank_nn > prev_nn) | ((rank_nn == prev_nn) & mask & (vals > prev_v))
-        new[0] = True
-        chosen = np.maximum.accumulate(np.where(new, idx, 0))
-        if prev is not None:
-            chosen = chosen[1:]
-        last = int(chosen[-1]) if prev is None else int(chosen[-1])
-        c_mask, c_vals = mask[chosen], vals[chosen]
-        self.state.update((int(orders[last]), payloads[last], bool(mask[last]), int(vals[last]) if mask[last] else None))
-        yield pd.DataFrame(
-            {
-                self.order: pdf[self.order],
-                self.key_out: key[0],
-                self.chosen: orders[chosen],
-                self.payload: payloads[chosen],
-                self.value: _nullable_int(c_vals, c_mask),
-            }
-        )
-
-    def close(self) -> None:
-        pass
-
-
-class RunningOccurrences(StatefulProcessor):
-    """Running count per key expanded per occurrence: ``(key, cnt)`` for cnt = c+1..c+k."""
-
-    def __init__(self, key_out: str = "word", out: str = "cnt"):
-        self.key_out, self.out = key_out, out
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("count", StructType([StructField("n", LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        k = sum(len(chunk) for chunk in rows)
-        prev = self.state.get()
-        start = int(prev[0]) if prev is not None else 0
-        self.state.update((start + k,))
-        yield pd.DataFrame({self.key_out: key[0], self.out: np.arange(start + 1, start + k + 1, dtype=np.int64)})
-
-    def close(self) -> None:
-        pass
+        payloads = pdf[self.payload].astype(object).to_numpy()
+        held = [(i, states[u]) for i, u in enumerate(uniques) if u in states]
+        s_codes = np.array([i for i, _ in held], dtype=np.int64)
+        all_codes = np.concatenate([s_codes, codes])
+        all_mask = np.concatenate([np.array([bool(s[2]) for _, s in held], dtype=bool), mask])
+        all_vals = np.concatenate([np.array([int(s[3]) if s[2] else 0 for _, s in held], dtype=np.int64), vals])
+        all_orders = np.concatenate([np.array([int(s[0]) for _, s in held], dtype=np.int64), orders])
+        all_payloads = np.concatenate([np.array([s[1] for _, s in held], dtype=object), payloads])
+        # Stable sort by key keeps each key's virtual state row before its batch rows.
+        perm = np.argsort(all_codes, kind="stable")
+        c, m, vv = all_codes[perm], all_mask[perm], all_vals[perm]
+        rank = np.where(m, vv, _INT64_MIN)
+        nn = m.astype(np.int64)
+        g = pd.Series(c)
+        best_nn = pd.Series(nn).groupby(c).cummax().to_numpy()
+        best_rank = pd.Series(rank).groupby(c).cummax().to_numpy()
+        prev_nn = pd.Series(best_nn).groupby(c).shift(1, fill_value=-1).to_numpy()
+        prev_rank = pd.Series(best_rank).groupby(c).shift(1, fill_value=_INT64_MIN).to_numpy()
+        new = (nn > prev_nn) | ((nn == prev_nn) & m & (rank > prev_rank))
+        new |= g.groupby(c).cumcount().to_numpy() == 0
+        pos = np.arange(len(c))
+        chosen = pd.Series(np.where(new, pos, -1)).groupby(c).cummax().to_numpy()
+        src = perm[chosen]
+        # Batch rows sit after the state rows in the concatenated arrays.
+        is_batch = perm >= len(held)
+        batch_pos = perm[is_batch] - len(held)
+        out_src = np.empty(n, dtype=np.int64)
+        out_src[batch_pos] = src[is_batch]
+        last = pd.Series(src).groupby(c).last()
+        for code, idx in last.items():
+            has = bool(all_mask[idx])
+            states[uniques[code]] = (int(all_orders[idx]), _clean(all_payloads[idx]), has,
+                                     int(all_vals[idx]) if has else None)
+        self._save(states)
+        out_v = pd.Series(all_vals[out_src], dtype="Int64")
+        out_v[~all_mask[out_src]] = pd.NA
+        yield pd.DataFrame({self.order: pdf[self.order], self.key: pdf[self.key], self.chosen: all_orders[out_src],
+                            self.payload: all_payloads[out_src], self.value: out_v})
