@@ -33,10 +33,17 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 
 def enable_state_store(spark: SparkSession) -> None:
-    """Use the RocksDB state store, which custom stateful processors require."""
+    """Use the RocksDB state store, which custom stateful processors require.
+
+    State lives on local disk instead of executor memory, and changelog
+    checkpointing uploads only the changes of each batch at commit.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key, "") != ROCKSDB_PROVIDER:
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(changelog, "false") != "true":
+        spark.conf.set(changelog, "true")
 
 
 def use_utc(spark: SparkSession) -> None:

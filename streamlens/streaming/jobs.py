@@ -249,6 +249,7 @@ def key_counts(df: DataFrame, key: str, out: str, checkpoint: str, trigger: dict
     Each micro-batch's updated counts go to their own sub-folder of ``out``; see
     :func:`read_upserts` for the table view.
     """
+    enable_state_store(df.sparkSession)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(value))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -294,6 +295,7 @@ def read_upserts(spark: SparkSession, folder: str, key: str, newest_by: str = "b
 def ingest_messages(messages: DataFrame, out: str, checkpoint: str, dedup_window: str = "1 day",
                     trigger: dict | None = None) -> StreamingQuery:
     """Land each distinct message's text in a Parquet table (exactly-once file sink)."""
+    enable_state_store(messages.sparkSession)
     lines = message_lines(distinct_messages(messages, dedup_window))
     return _start(lines.writeStream.format("parquet").option("path", out), checkpoint, trigger)
 
@@ -328,6 +330,7 @@ def click_line_etl(messages: DataFrame, out: str, quarantine: str, checkpoint: s
     topic with :func:`streamlens.sinks.outputs.write_topic`); the good rows are also
     kept in ``out`` per batch.
     """
+    enable_state_store(messages.sparkSession)
     records = click_records(distinct_messages(messages, dedup_window))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
