@@ -128,3 +128,33 @@ def late_by_hour(audited: DataFrame, ts_ms: str = "ts_ms") -> DataFrame:
         .groupBy(F.timestamp_millis(hour_ms).alias("hour"))
         .agg(F.count(F.lit(1)).alias("clicks"), F.count(F.when(F.col("is_late"), 1)).alias("late"))
     )
+
+
+def sessionize(df: DataFrame, key: str, ts_ms: str = "ts_ms", gap_ms: int = 30 * 60 * 1000,
+               tiebreak: str = "seq", buckets: Buckets | None = None) -> DataFrame:
+    """Number each key's sessions: a new session starts after ``gap_ms`` without rows.
+
+    Rows are taken in event-time order (``ts_ms``, then ``tiebreak``); rows without
+    an event time are left out.  The previous row's time in that order is the
+    running maximum of the earlier rows, and the session number is the running count
+    of session starts, so both come from the prefix scan and a key with a third of
+    the rows never lands in one task.  Adds ``session`` (1, 2, ... per key) and
+    ``session_start`` (true on a session's first row).
+    """
+    timed = df.where(F.col(ts_ms).isNotNull())
+    order = [ts_ms, tiebreak]
+    prev = running_aggregate(timed, {"__prev": RunningAgg("max", F.col(ts_ms), exclusive=True)}, order, [key], buckets)
+    starts = prev.withColumn(
+        "session_start", F.col("__prev").isNull() | (F.col(ts_ms) - F.col("__prev") > F.lit(int(gap_ms)))
+    ).drop("__prev")
+    numbered = running_aggregate(
+        starts, {"session": RunningAgg("sum", F.col("session_start").cast("long"))}, order, [key], buckets
+    )
+    return numbered
+
+
+def session_summary(sessions: DataFrame, key: str, ts_ms: str = "ts_ms") -> DataFrame:
+    """One row per key and session: clicks, first and last event time."""
+    return sessions.groupBy(key, "session").agg(
+        F.count(F.lit(1)).alias("clicks"), F.min(ts_ms).alias("start_ms"), F.max(ts_ms).alias("end_ms")
+    )

@@ -329,3 +329,49 @@ SELECT make_timestamp((ts_ms // 3600000) * 3600000 * 1000) AS hour, count(*) AS
        count(*) FILTER (WHERE is_late) AS late
 FROM a WHERE ts_ms IS NOT NULL GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------- lateness and sessions per user
+
+def late_clicks_by_user(spark: SparkSession, data_dir: str, delay_ms: int = 2000) -> DataFrame:
+    """Per user: clicks with an event time and those late under the bounded watermark.
+
+    Users whose clicks are often late point at clients with a bad clock or a slow
+    network; the audit runs over the whole table in arrival order, then groups.
+    """
+    clicks = _clicks(spark, data_dir).select("seq", "user_name", "ts_ms")
+    audited = event_time.watermark_bounded(clicks, delay_ms)
+    return (
+        audited.where(F.col("ts_ms").isNotNull())
+        .groupBy("user_name")
+        .agg(F.count(F.lit(1)).alias("clicks"), F.count(F.when(F.col("is_late"), 1)).alias("late"))
+    )
+
+
+LATE_CLICKS_BY_USER_SQL = f"""
+WITH a AS (
+  SELECT c.user_name, w.ts_ms, w.is_late FROM ({WATERMARK_BOUNDED_SQL}) w JOIN click_events c USING (seq))
+SELECT user_name, count(*) AS clicks, count(*) FILTER (WHERE is_late) AS late FROM a
+WHERE ts_ms IS NOT NULL GROUP BY user_name
+"""
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 30 * 60 * 1000) -> DataFrame:
+    """Per user session (a new one after 30 minutes without clicks, in event time):
+    clicks, first and last event time."""
+    clicks = _clicks(spark, data_dir).select("seq", "user_name", "ts_ms")
+    timed = clicks.where(F.col("ts_ms").isNotNull())
+    sessions = event_time.sessionize(timed, "user_name", "ts_ms", gap_ms, buckets=plan_buckets(timed, "ts_ms"))
+    return event_time.session_summary(sessions, "user_name")
+
+
+USER_SESSIONS_SQL = """
+WITH t AS (SELECT seq, user_name, ts_ms,
+                  lag(ts_ms) OVER (PARTITION BY user_name ORDER BY ts_ms, seq) AS prev FROM click_events
+           WHERE ts_ms IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts_ms - prev > 1800000 THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY user_name ORDER BY ts_ms, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+      FROM t)
+SELECT user_name, session, count(*) AS clicks, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms
+FROM s GROUP BY user_name, session
+"""

@@ -44,6 +44,16 @@ def print_console(df: DataFrame, text: str, label: str = "") -> None:
     lines.foreachPartition(per_partition)
 
 
+def stream_console(df: DataFrame, text: str, checkpoint: str, label: str = "", trigger: dict | None = None):
+    """Streaming form: every micro-batch's lines are printed with their task prefix."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        print_console(batch, text, label)
+
+    w = df.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return (w.trigger(**trigger) if trigger else w).start()
+
+
 # ---------------------------------------------------------------- rolling text files
 
 def hourly_bucket(ms: Column) -> Column:

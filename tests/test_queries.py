@@ -34,6 +34,8 @@ CASES = [
     (clicks.watermark_punctuated, clicks.WATERMARK_PUNCTUATED_SQL),
     (clicks.watermark_periodic, clicks.WATERMARK_PERIODIC_SQL),
     (clicks.late_clicks_by_hour, clicks.LATE_CLICKS_BY_HOUR_SQL),
+    (clicks.late_clicks_by_user, clicks.LATE_CLICKS_BY_USER_SQL),
+    (clicks.user_sessions, clicks.USER_SESSIONS_SQL),
     (numbers.group_sum, numbers.GROUP_SUM_SQL),
     (numbers.running_sum, numbers.RUNNING_SUM_SQL),
     (numbers.running_leader, numbers.RUNNING_LEADER_SQL),
