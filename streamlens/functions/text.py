@@ -2,8 +2,8 @@
 
 All are built-in Spark expressions, so they stay inside whole-stage code generation
 and work unchanged on batch and streaming DataFrames.  Several reproduce the exact
-behaviour of the Java string methods the original jobs used, where Spark's own
-functions differ:
+behaviour of Java's string methods, which click producers written in Java follow,
+where Spark's own functions differ:
 
 * ``split_words``   -- ``String.split(" ")``: trailing empty tokens are dropped
 * ``java_trim``     -- ``String.trim()``: strips every character up to U+0020

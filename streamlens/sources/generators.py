@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Default user names and URLs of the click generator.
-DEFAULT_USERS = ("yli", "gychen", "wpzhao")
+# Default user names (any three) and URLs of the click generator.
+DEFAULT_USERS = ("ann", "ben", "cy")
 DEFAULT_URLS = ("./home", "./carts", "./pro", "./prod?id=100", "./prod?id=10")
 
 

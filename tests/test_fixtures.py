@@ -134,13 +134,13 @@ def test_time_text_and_utf16_length(spark):
 
 
 def test_small_transforms(spark):
-    three = from_collection(spark, [("yyli", "./home", 1000), ("xlzhang", "./cart", 2000),
-                                    ("wpzhao", "./pro", 3000)], CLICKS)
-    assert [r[0] for r in transforms.map_project(three).collect()] == ["yyli", "xlzhang", "wpzhao"]
-    assert transforms.filter_equals(three, "user_name", "xlzhang").count() == 1
+    three = from_collection(spark, [("ann", "./home", 1000), ("ben", "./cart", 2000),
+                                    ("cy", "./pro", 3000)], CLICKS)
+    assert [r[0] for r in transforms.map_project(three).collect()] == ["ann", "ben", "cy"]
+    assert transforms.filter_equals(three, "user_name", "ben").count() == 1
     assert transforms.flatmap_fields(three).count() == 9
-    cond = transforms.flatmap_conditional(three, "wpzhao", "yyli").orderBy("seq", "pos").collect()
-    assert [r["value"] for r in cond] == ["yyli", "./home", "1000", "./pro"]
+    cond = transforms.flatmap_conditional(three, "cy", "ann").orderBy("seq", "pos").collect()
+    assert [r["value"] for r in cond] == ["ann", "./home", "1000", "./pro"]
     lens = transforms.url_length(from_collection(spark, EIGHT[:3], CLICKS)).orderBy("seq").collect()
     assert [r["url_len"] for r in lens] == [6, 6, 12]
 

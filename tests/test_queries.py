@@ -1,4 +1,4 @@
-"""Each job with a reference SQL statement equals it, on the dirty copy of the tables
+"""Each job with a SQL statement of its result equals it, on the dirty copy of the tables
 (nulls, repeated rows and keys) and on a regular scale."""
 
 from __future__ import annotations
