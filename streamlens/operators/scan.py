@@ -14,10 +14,17 @@ works in three distributed steps:
    that much smaller table combines each bucket's predecessors into a carry;
 3. the carry is joined back on ``(key, bucket)`` and merged with the in-bucket value.
 
-No task ever holds more than one bucket of one key, and the bucket width is derived
-from the row count so that buckets hold about ``rows_per_bucket`` rows.  The
-aggregates are associative (sum, count, min, max, also of structs), which is what
-makes the carry exact.  The input is read twice, so it must be deterministic.
+Only *hot* keys are split: keys with more rows than ``max(rows_per_bucket,
+rows / MAX_BUCKETS)``, found by a partially aggregated count per key.  There are at
+most ``MAX_BUCKETS`` of them, so that table is broadcast with a proven bound.  Every
+other key stays in one bucket and needs no carry, so the summary and the carry only
+cover hot keys, and a long tail of small keys costs one shuffle.
+
+No window partition holds more than one bucket of a hot key or all rows of a cold
+key, and the bucket width is derived from the row count so that buckets hold about
+``rows_per_bucket`` rows.  The aggregates are associative (sum, count, min, max,
+also of structs), which is what makes the carry exact.  The input is read more than
+once, so it must be deterministic.
 """
 
 from __future__ import annotations
@@ -33,6 +40,7 @@ MAX_BUCKETS = 1 << 16
 
 _KEY = "__scan_key"
 _BUCKET = "__scan_bucket"
+_HOT = "__scan_hot"
 
 
 @dataclass(frozen=True)
@@ -55,6 +63,8 @@ class Buckets:
     lo: int
     width: int
     count: int
+    rows: int = 0
+    target: int = ROWS_PER_BUCKET
 
     def of(self, col: Column | str) -> Column:
         """The bucket number, by exact integer division (monotone in ``col``)."""
@@ -77,14 +87,19 @@ def plan_buckets(df: DataFrame, col: str, rows_per_bucket: int = ROWS_PER_BUCKET
     row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
     lo, hi, n = row["lo"], row["hi"], row["n"]
     if lo is None:
-        return Buckets(0, 1, 1)
+        return Buckets(0, 1, 1, 0, rows_per_bucket)
     if min_buckets is None:
         min_buckets = df.sparkSession.sparkContext.defaultParallelism
     span = int(hi) - int(lo) + 1
     want = math.ceil(n / max(1, rows_per_bucket))
     want = max(1, min(max_buckets, max(want, min(min_buckets, n))))
     width = max(1, math.ceil(span / want))
-    return Buckets(int(lo), width, math.ceil(span / width))
+    return Buckets(int(lo), width, math.ceil(span / width), int(n), int(rows_per_bucket))
+
+
+def hot_key_threshold(buckets: Buckets) -> int:
+    """Keys with more rows than this are split into buckets; at most MAX_BUCKETS keys can be."""
+    return max(int(buckets.target), math.ceil(buckets.rows / MAX_BUCKETS))
 
 
 def _agg(kind: str, c: Column) -> Column:
@@ -128,12 +143,24 @@ def running_aggregate(
     if buckets is None:
         buckets = plan_buckets(df, bucket_col, rows_per_bucket)
 
-    keyed = df.withColumn(_BUCKET, buckets.of(bucket_col))
     keys: list[str] = []
     if partition_by:
         # One struct key: a null field stays a value of its own in windows, groups and joins.
-        keyed = keyed.withColumn(_KEY, F.struct(*[F.col(c) if isinstance(c, str) else c for c in partition_by]))
+        keyed = df.withColumn(_KEY, F.struct(*[F.col(c) if isinstance(c, str) else c for c in partition_by]))
         keys = [_KEY]
+        threshold = hot_key_threshold(buckets)
+        hot = (
+            keyed.groupBy(_KEY).agg(F.count(F.lit(1)).alias("__n"))
+            .where(F.col("__n") > F.lit(threshold))
+            .select(_KEY, F.lit(True).alias(_HOT))
+        )
+        # At most rows / threshold <= MAX_BUCKETS hot keys: a bounded broadcast.
+        keyed = keyed.join(F.broadcast(hot), [_KEY], "left")
+        keyed = keyed.withColumn(_BUCKET, F.when(F.col(_HOT), buckets.of(bucket_col)).otherwise(F.lit(0).cast("long")))
+        split = keyed.where(F.col(_HOT))
+    else:
+        keyed = df.withColumn(_BUCKET, buckets.of(bucket_col))
+        split = keyed
 
     def value_of(spec: RunningAgg) -> Column:
         v = F.col(spec.value) if isinstance(spec.value, str) else spec.value
@@ -152,7 +179,8 @@ def running_aggregate(
     )
 
     # One summary value per aggregate and bucket; exclusive and inclusive share it.
-    summary = keyed.groupBy(*keys, _BUCKET).agg(
+    # Keys kept in one bucket have nothing before it, so only split keys need one.
+    summary = split.groupBy(*keys, _BUCKET).agg(
         *[_agg(spec.kind, value_of(spec)).alias(f"__s_{name}") for name, spec in aggs.items()]
     )
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
