@@ -7,7 +7,7 @@ into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import event_line, parse_click_text, split_words, utf16_length
@@ -76,3 +76,25 @@ def parse_click_lines(df: DataFrame, value: str = "value", keep: tuple[str, ...]
         p["ts_ms"].alias("ts_ms"),
         p["error"].alias("error"),
     )
+
+
+def drop_resent(df: DataFrame, fields: tuple[str, ...] = ("user_name", "url", "ts_ms"), order_by: str = "seq",
+                arrival: str = "arrival_ms", window_ms: int = 60000) -> DataFrame:
+    """Drop re-sent rows: equal ``fields`` to a row that arrived at most ``window_ms`` earlier.
+
+    A chain of re-sends keeps only its first row.  Rows with a null in ``fields``
+    cannot be told apart from genuine repeats and are all kept.  Groups of equal
+    fields are small (an exact millisecond per user and URL), so the window over
+    them never concentrates a hot user in one task.  Batch only: streams reject
+    analytic windows (use ``dropDuplicatesWithinWatermark`` there).
+    """
+    complete = F.lit(True)
+    for c in fields:
+        complete = complete & F.col(c).isNotNull()
+    w = Window.partitionBy(*fields).orderBy(order_by)
+    prev = F.lag(F.col(arrival)).over(w)
+    keyed = df.where(complete)
+    kept = keyed.withColumn("__prev", prev).where(
+        F.col("__prev").isNull() | (F.col(arrival) - F.col("__prev") > F.lit(int(window_ms)))
+    ).drop("__prev")
+    return kept.unionByName(df.where(~complete))

@@ -375,3 +375,47 @@ s AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts_ms - prev > 1800000 THEN 1 ELSE
 SELECT user_name, session, count(*) AS clicks, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms
 FROM s GROUP BY user_name, session
 """
+
+
+# ---------------------------------------------------------------- cleaning and reports
+
+def dedup_clicks(spark: SparkSession, data_dir: str, window_ms: int = 60000) -> DataFrame:
+    """Clicks without re-sends: a click equal in user, URL and event time to one that
+    arrived at most a minute earlier is dropped; clicks with a null field are kept."""
+    return transforms.drop_resent(_clicks(spark, data_dir), window_ms=window_ms)
+
+
+DEDUP_CLICKS_SQL = """
+WITH c AS (SELECT *, lag(arrival_ms) OVER (PARTITION BY user_name, url, ts_ms ORDER BY seq) AS prev FROM click_events
+           WHERE user_name IS NOT NULL AND url IS NOT NULL AND ts_ms IS NOT NULL)
+SELECT seq, user_name, url, ts_ms, arrival_ms FROM c WHERE prev IS NULL OR arrival_ms - prev > 60000
+UNION ALL
+SELECT seq, user_name, url, ts_ms, arrival_ms FROM click_events
+WHERE user_name IS NULL OR url IS NULL OR ts_ms IS NULL
+"""
+
+
+def top_urls(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most clicked URLs (ties by URL text), a distributed top-k of a grouped count."""
+    counts = _clicks(spark, data_dir).where(F.col("url").isNotNull()).groupBy("url").agg(
+        F.count(F.lit(1)).alias("clicks"))
+    return counts.orderBy(F.col("clicks").desc(), F.col("url").asc()).limit(int(k))
+
+
+TOP_URLS_SQL = """
+SELECT url, count(*) AS clicks FROM click_events WHERE url IS NOT NULL GROUP BY url ORDER BY clicks DESC, url LIMIT 10
+"""
+
+
+def hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users (exact names, null not counted) per UTC event-time hour."""
+    c = _clicks(spark, data_dir).where(F.col("ts_ms").isNotNull() & F.col("user_name").isNotNull())
+    hour = F.timestamp_millis(F.floor(F.col("ts_ms") / F.lit(3600000)) * F.lit(3600000)).alias("hour")
+    pairs = c.select(hour, "user_name").distinct()
+    return pairs.groupBy("hour").agg(F.count(F.lit(1)).alias("users"))
+
+
+HOURLY_ACTIVE_USERS_SQL = """
+SELECT make_timestamp((ts_ms // 3600000) * 3600000 * 1000) AS hour, count(DISTINCT user_name) AS users
+FROM click_events WHERE ts_ms IS NOT NULL AND user_name IS NOT NULL GROUP BY 1
+"""

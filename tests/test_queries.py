@@ -36,6 +36,9 @@ CASES = [
     (clicks.late_clicks_by_hour, clicks.LATE_CLICKS_BY_HOUR_SQL),
     (clicks.late_clicks_by_user, clicks.LATE_CLICKS_BY_USER_SQL),
     (clicks.user_sessions, clicks.USER_SESSIONS_SQL),
+    (clicks.dedup_clicks, clicks.DEDUP_CLICKS_SQL),
+    (clicks.top_urls, clicks.TOP_URLS_SQL),
+    (clicks.hourly_active_users, clicks.HOURLY_ACTIVE_USERS_SQL),
     (numbers.group_sum, numbers.GROUP_SUM_SQL),
     (numbers.running_sum, numbers.RUNNING_SUM_SQL),
     (numbers.running_leader, numbers.RUNNING_LEADER_SQL),
