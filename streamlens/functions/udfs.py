@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
 
+from streamlens.session import ship_package
+
 
 def _records(pdf: pd.DataFrame) -> list[dict]:
     """Rows of a pandas batch as dicts with None for missing values."""
@@ -31,6 +33,7 @@ def _records(pdf: pd.DataFrame) -> list[dict]:
 def map_rows(df: DataFrame, fn: Callable[[dict], object], return_type: DataType | str, cols: list[str],
              out: str = "result", keep: list[str] | None = None) -> DataFrame:
     """Add ``out = fn(row)`` for each row, ``row`` holding the ``cols`` values."""
+    ship_package(df.sparkSession)
 
     @F.pandas_udf(return_type)
     def apply(batch: pd.DataFrame) -> pd.Series:
@@ -52,12 +55,14 @@ def predicate_column(fn: Callable[[dict], bool], cols: list[str]) -> Column:
 
 def filter_rows(df: DataFrame, fn: Callable[[dict], bool], cols: list[str]) -> DataFrame:
     """Rows for which ``fn(row)`` is true; false and null drop the row."""
+    ship_package(df.sparkSession)
     return df.where(predicate_column(fn, cols) == F.lit(True))
 
 
 def flat_map_rows(df: DataFrame, fn: Callable[[dict], list], key: str, value_type: DataType = StringType(),
                   cols: list[str] | None = None) -> DataFrame:
     """``(key, pos, value)`` for each value of ``fn(row)``; an empty list gives no rows."""
+    ship_package(df.sparkSession)
     cols = cols or df.columns
     key_type = df.schema[key].dataType
     schema = StructType(
@@ -90,6 +95,7 @@ def running_reduce(df: DataFrame, key: str, order_by: str, fn: Callable[[dict, d
     Arrow batches, keeping only the current key's accumulator in memory.  The output
     rows carry ``order_by`` and the accumulator fields of ``schema``.
     """
+    ship_package(df.sparkSession)
     fields = [f.name for f in schema.fields]
     out_schema = StructType([df.schema[order_by], *[f for f in schema.fields if f.name != order_by]])
     keyed = df.withColumn("__k", F.struct(F.col(key)))
@@ -119,6 +125,7 @@ def map_with_setup(df: DataFrame, make: Callable[[], object], return_type: DataT
     and ``close()``.  ``open`` runs once per task before its first row, ``close``
     once after its last row, also when the task fails.
     """
+    ship_package(df.sparkSession)
     schema = StructType(
         [StructField(key, df.schema[key].dataType), StructField(out, return_type), StructField(task_col, IntegerType())]
     )

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from streamlens.session import ship_package
+
 GIB = 1 << 30
 
 
@@ -35,6 +37,7 @@ def console_lines(df: DataFrame, text: str, label: str = "") -> DataFrame:
 
 def print_console(df: DataFrame, text: str, label: str = "") -> None:
     """Print every row's text with its task prefix to the output of the task."""
+    ship_package(df.sparkSession)
     lines = console_lines(df, text, label)
 
     def per_partition(rows):

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.operators.running import latest_by_arrival
+from streamlens.session import ship_package
 
 DEFAULT_BATCH = 500
 
@@ -55,6 +56,7 @@ def _chunks(rows, size: int):
 def write_hash(payload: DataFrame, client_factory: Callable[[], object], name: str = "clicks",
                key: str = "user_name", value: str = "url", batch: int = DEFAULT_BATCH) -> None:
     """``HSET name field value`` for every payload row, pipelined per task."""
+    ship_package(payload.sparkSession)
 
     def per_partition(rows):
         client = client_factory()
@@ -84,6 +86,7 @@ def search_documents(clicks: DataFrame, id_col: str = "seq", key: str = "user_na
 def write_search(payload: DataFrame, client_factory: Callable[[], object], index: str = "clicks",
                  batch: int = DEFAULT_BATCH) -> None:
     """Bulk-index the documents, one bulk request per ``batch`` documents."""
+    ship_package(payload.sparkSession)
 
     def per_partition(rows):
         client = client_factory()
@@ -116,6 +119,7 @@ def wide_column_cells(records: DataFrame, record: str = "value", row_key: str =
 def write_cells(payload: DataFrame, client_factory: Callable[[], object], table: str = "test",
                 batch: int = DEFAULT_BATCH) -> None:
     """Put the cells into ``table``, one batched put per ``batch`` cells."""
+    ship_package(payload.sparkSession)
 
     def per_partition(rows):
         client = client_factory()

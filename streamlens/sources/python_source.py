@@ -96,6 +96,9 @@ class RangeSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    from streamlens.session import ship_package
+
+    ship_package(spark)
     spark.dataSource.register(RangeSource)
 
 

@@ -27,7 +27,7 @@ from streamlens.functions.text import (
     split_words,
 )
 from streamlens.operators.scan import RunningAgg, plan_buckets, running_aggregate
-from streamlens.session import enable_state_store
+from streamlens.session import enable_state_store, ship_package
 from streamlens.sources.messages import distinct_messages, message_lines
 from streamlens.streaming import state
 from streamlens.streaming.carry import BatchCarry, literal, write_batch
@@ -35,7 +35,12 @@ from streamlens.streaming.carry import BatchCarry, literal, write_batch
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def _active() -> SparkSession:
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
 def _start(writer, checkpoint: str, trigger: dict | None):
+    ship_package(getattr(writer, "_spark", None) or _active())
     writer = writer.option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
@@ -52,6 +57,7 @@ def run_to_end(query: StreamingQuery) -> None:
 def _keyed(df: DataFrame, key: str, processor, schema: str, out: str, checkpoint: str,
            trigger: dict | None, slots: int = state.DEFAULT_SLOTS) -> StreamingQuery:
     """Group rows by the state slot of ``key`` and append the processor's rows to ``out``."""
+    ship_package(df.sparkSession)
     enable_state_store(df.sparkSession)
     rolled = state.with_slot(df, key, slots).groupBy(state.SLOT).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=schema, outputMode="Append", timeMode="None"
@@ -219,6 +225,7 @@ def most_active_user(clicks: DataFrame, out: str, checkpoint: str, trigger: dict
     written under the checkpoint, so the scan never re-runs the stateful step.
     """
     spark = clicks.sparkSession
+    ship_package(spark)
     enable_state_store(spark)
     carry = BatchCarry(spark, f"{checkpoint}/carry")
     pairs = state.with_slot(clicks.select("seq", "user_name"), "user_name").groupBy(state.SLOT)

@@ -158,3 +158,15 @@ def test_text_reader_keeps_inner_carriage_returns(spark, tmp_dir):
 def test_socket_source_is_a_stream(spark):
     df = text_source.socket_lines(spark, "localhost", 9)
     assert df.isStreaming and df.columns == ["value"]
+
+
+def test_package_is_shipped_to_workers(spark):
+    import zipfile
+
+    from streamlens import session
+
+    session.ship_package(spark)
+    archive = spark.sparkContext.environment["PYTHONPATH"].split(os.pathsep)[0]
+    names = zipfile.ZipFile(archive).namelist()
+    assert "streamlens/__init__.py" in names and "streamlens/streaming/state.py" in names
+    assert not any("__pycache__" in n for n in names)
