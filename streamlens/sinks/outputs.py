@@ -80,7 +80,8 @@ def write_rolling_text(lines: DataFrame, path: str, line: str = "line", bucket:
     """Write text lines into one folder per ``bucket``, starting a new part file at the cap.
 
     Spark commits part files only when the job commits, so readers never see a
-    half-written file.
+    half-written file.  Lines must not contain a newline, which a line format
+    cannot carry.
     """
     (
         lines.select(F.col(line).alias("value"), F.col(bucket).alias("bucket"))
