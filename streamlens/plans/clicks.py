@@ -419,3 +419,13 @@ HOURLY_ACTIVE_USERS_SQL = """
 SELECT make_timestamp((ts_ms // 3600000) * 3600000 * 1000) AS hour, count(DISTINCT user_name) AS users
 FROM click_events WHERE ts_ms IS NOT NULL AND user_name IS NOT NULL GROUP BY 1
 """
+
+
+# Closed windows only: a window is final once the watermark (largest event time
+# minus 2001 ms, after the whole table) has passed its end.
+USER_WINDOW_COUNTS_SQL = """
+WITH m AS (SELECT max(ts_ms) - 2001 AS wm FROM click_events)
+SELECT user_name, make_timestamp((ts_ms // 60000) * 60000 * 1000) AS window_start,
+       make_timestamp((ts_ms // 60000 + 1) * 60000 * 1000) AS window_end, count(*) AS clicks
+FROM click_events, m WHERE ts_ms IS NOT NULL AND (ts_ms // 60000 + 1) * 60000 <= wm GROUP BY ALL
+"""

@@ -145,6 +145,32 @@ def wordcount_bounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _file_sink(spark, out)
 
 
+def user_window_counts_stream(spark: SparkSession, data_dir: str, delay_ms: int = 2000) -> DataFrame:
+    """Clicks per user and event-time minute over a click stream, windows closed by the watermark."""
+    out, ck = _dirs(spark, "user-window-counts")
+    jobs.run_to_end(jobs.windowed_user_counts(_clicks_stream(spark, data_dir), out, ck, delay_ms))
+    return _file_sink(spark, out)
+
+
+def wordcount_lines_stream(spark: SparkSession, out: str, checkpoint: str, folder: str | None = None,
+                           host: str | None = None, port: int | None = None, trigger: dict | None = None):
+    """Endless per-word counts from text files in ``folder`` or lines from ``host:port``.
+
+    Returns the running query; :func:`streamlens.streaming.jobs.read_upserts` reads the
+    counts table.  A socket source has no replay, so only the folder source survives
+    a restart without losing lines.
+    """
+    from streamlens.sources import text as text_source
+
+    if folder is not None:
+        lines = text_source.stream_text(spark, folder)
+    elif host is not None and port is not None:
+        lines = text_source.socket_lines(spark, host, port)
+    else:
+        raise ValueError("give a folder, or a host and a port")
+    return jobs.word_counts(lines, out, checkpoint, trigger)
+
+
 def kafka_clicks_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct message of the clicks log landed as text in a table."""
     out, ck = _dirs(spark, "clicks-ingest")

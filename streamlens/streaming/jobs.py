@@ -376,3 +376,23 @@ def windowed_counts_with_drop(clicks: DataFrame, out: str, checkpoint: str, dela
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "clicks")
     )
     return _start(counted.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, trigger)
+
+
+def windowed_user_counts(clicks: DataFrame, out: str, checkpoint: str, delay_ms: int = 2000,
+                         window: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
+    """Clicks per user and tumbling event-time window, each window emitted once final.
+
+    Spark's watermark (largest event time minus ``delay_ms`` minus 1 ms) closes
+    windows and discards clicks that arrive after their window closed.  The
+    aggregation is partial before the shuffle, so a hot user's clicks are combined in
+    every task.
+    """
+    enable_state_store(clicks.sparkSession)
+    timed = clicks.where(F.col("ts_ms").isNotNull()).withColumn("event_time", F.timestamp_millis("ts_ms"))
+    counted = (
+        timed.withWatermark("event_time", f"{int(delay_ms) + 1} milliseconds")
+        .groupBy("user_name", F.window("event_time", window).alias("w"))
+        .agg(F.count(F.lit(1)).alias("clicks"))
+        .select("user_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "clicks")
+    )
+    return _start(counted.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, trigger)

@@ -170,3 +170,34 @@ def test_package_is_shipped_to_workers(spark):
     names = zipfile.ZipFile(archive).namelist()
     assert "streamlens/__init__.py" in names and "streamlens/streaming/state.py" in names
     assert not any("__pycache__" in n for n in names)
+
+
+def test_wordcount_files_reads_folders_and_writes_a_table(spark, tmp_dir):
+    from streamlens.plans import text
+
+    src = os.path.join(tmp_dir, "in")
+    os.makedirs(src)
+    # Made-up lines for the test.
+    with open(os.path.join(src, "a.txt"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("to be  or\r\nnot to be\n\n")
+    out = os.path.join(tmp_dir, "counts")
+    got = {r["word"]: r["cnt"] for r in text.wordcount_files(spark, src, out).collect()}
+    assert got == {"to": 2, "be": 2, "": 2, "or": 1, "not": 1}
+    assert os.path.isdir(out)
+
+
+def test_wordcount_stream_from_a_folder(spark, tmp_dir):
+    from streamlens.plans import streams
+    from streamlens.streaming import jobs
+
+    src = os.path.join(tmp_dir, "lines")
+    os.makedirs(src)
+    with open(os.path.join(src, "1.txt"), "w", encoding="utf-8") as fh:
+        fh.write("a b a\n")
+    out, ck = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ck")
+    jobs.run_to_end(streams.wordcount_lines_stream(spark, out, ck, folder=src, trigger={"availableNow": True}))
+    with open(os.path.join(src, "2.txt"), "w", encoding="utf-8") as fh:
+        fh.write("b c\n")
+    jobs.run_to_end(streams.wordcount_lines_stream(spark, out, ck, folder=src, trigger={"availableNow": True}))
+    got = {r["word"]: r["cnt"] for r in jobs.read_upserts(spark, out, "word").collect()}
+    assert got == {"a": 2, "b": 2, "c": 1}

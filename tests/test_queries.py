@@ -69,6 +69,7 @@ CASES = [
     (streams.latest_url_per_user_stream, exports.LATEST_URL_PER_USER_SQL),
     (streams.wordcount_unbounded_stream, text.WORDCOUNT_BATCH_SQL),
     (streams.wordcount_bounded_stream, text.WORDCOUNT_BOUNDED_SQL),
+    (streams.user_window_counts_stream, clicks.USER_WINDOW_COUNTS_SQL),
 ]
 
 
