@@ -250,29 +250,32 @@ def most_active_user(clicks: DataFrame, out: str, checkpoint: str, trigger: dict
 # ---------------------------------------------------------------- keyed tables (upsert logs)
 
 def key_counts(df: DataFrame, key: str, out: str, checkpoint: str, trigger: dict | None = None,
-               value: str = "cnt") -> StreamingQuery:
+               value: str = "cnt", compact_every: int = 0) -> StreamingQuery:
     """Rows per key, kept as streaming aggregation state; changed counts are upserted.
 
     Each micro-batch's updated counts go to their own sub-folder of ``out``; see
-    :func:`read_upserts` for the table view.
+    :func:`read_upserts` for the table view.  With ``compact_every`` the table is
+    snapshotted every that many batches, so reads skip the older batch folders.
     """
     enable_state_store(df.sparkSession)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(value))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
+        _maybe_compact(batch.sparkSession, out, key, "batch_id", batch_id, compact_every)
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, trigger)
 
 
-def word_counts(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def word_counts(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                compact_every: int = 0) -> StreamingQuery:
     """Per-word counts over a line stream, upserted every micro-batch."""
     tokens = lines.select(F.explode(split_words(F.col("value"))).alias("word"))
-    return key_counts(tokens, "word", out, checkpoint, trigger)
+    return key_counts(tokens, "word", out, checkpoint, trigger, compact_every=compact_every)
 
 
 def latest_by_order(df: DataFrame, key: str, value: str, order: str, out: str, checkpoint: str,
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, compact_every: int = 0) -> StreamingQuery:
     """Per key, ``value`` of the row with the largest ``order``, merged from every batch.
 
     Stateless per batch: each batch's per-key winner is appended to its own
@@ -284,17 +287,60 @@ def latest_by_order(df: DataFrame, key: str, value: str, order: str, out: str, c
             F.max(order).alias(order), F.max_by(value, order).alias(value)
         )
         write_batch(winners, out, batch_id)
+        _maybe_compact(batch.sparkSession, out, key, order, batch_id, compact_every)
 
     return _start(df.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def _snapshot_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids covered by the snapshots of an upsert log (folder names ``upto=<id>``)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{SNAPSHOTS}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name[len("upto="):]))
+    return sorted(ids)
+
+
+def _log_since_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest snapshot plus the batch folders written after it."""
+    log = spark.read.parquet(folder)
+    ids = _snapshot_ids(spark, folder)
+    if not ids:
+        return log
+    upto = ids[-1]
+    snap = spark.read.parquet(f"{folder.rstrip('/')}/{SNAPSHOTS}/upto={upto}")
+    return log.where(F.col("batch_id") > F.lit(upto)).unionByName(snap)
+
+
+def _newest(log: DataFrame, key: str, newest_by: str) -> DataFrame:
+    cols = [c for c in log.columns if c != key]
+    row = F.max_by(F.struct(*cols), F.col(newest_by)).alias("__row")
+    return log.groupBy(key).agg(row).select(key, *[F.col(f"__row.{c}").alias(c) for c in cols])
+
+
+def compact_upserts(spark: SparkSession, folder: str, key: str, newest_by: str, upto: int) -> None:
+    """Snapshot the keyed table of batches up to ``upto``; later reads start from it."""
+    log = _log_since_snapshot(spark, folder).where(F.col("batch_id") <= F.lit(int(upto)))
+    _newest(log, key, newest_by).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{SNAPSHOTS}/upto={int(upto)}")
+
+
+def _maybe_compact(spark: SparkSession, folder: str, key: str, newest_by: str, batch_id: int, every: int) -> None:
+    if every and (int(batch_id) + 1) % int(every) == 0:
+        compact_upserts(spark, folder, key, newest_by, batch_id)
+
+
 def read_upserts(spark: SparkSession, folder: str, key: str, newest_by: str = "batch_id") -> DataFrame:
     """The keyed table of an upsert log: per key, the row with the largest ``newest_by``."""
-    log = spark.read.parquet(folder)
-    cols = [c for c in log.columns if c not in (key, "batch_id")]
-    best = F.max_by(F.struct(*cols), F.col(newest_by)) if newest_by != "batch_id" else F.max_by(
-        F.struct(*cols), F.col("batch_id"))
-    return log.groupBy(key).agg(best.alias("__row")).select(key, *[F.col(f"__row.{c}").alias(c) for c in cols])
+    return _newest(_log_since_snapshot(spark, folder), key, newest_by).drop("batch_id")
 
 
 # ---------------------------------------------------------------- message ingest and ETL

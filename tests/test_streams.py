@@ -102,3 +102,20 @@ def test_word_counts_stream_survives_restarts(spark, odd_dir, tmp_dir):
     _run_in_groups(spark, _groups(lines, "line_id"), tables.TEXT_LINE_SCHEMA, tmp_dir,
                    lambda s, ck: jobs.word_counts(s.select("value"), counts, ck))
     assert spark_rows(jobs.read_upserts(spark, counts, "word")) == spark_rows(text.wordcount_batch(spark, odd_dir))
+
+
+def test_compacted_upsert_log_reads_the_same(spark, odd_dir, odd_clicks, tmp_dir):
+    totals = os.path.join(tmp_dir, "totals")
+    _run_in_groups(spark, _groups(odd_clicks, "seq", 4), tables.CLICK_SCHEMA, tmp_dir,
+                   lambda s, ck: jobs.key_counts(s.select("user_name"), "user_name", totals, ck, compact_every=2))
+    assert jobs._snapshot_ids(spark, totals)
+    got = jobs.read_upserts(spark, totals, "user_name")
+    assert spark_rows(got) == spark_rows(clicks.user_click_totals(spark, odd_dir))
+    latest = os.path.join(tmp_dir, "latest")
+    _run_in_groups(spark, list(reversed(_groups(odd_clicks, "seq", 3))), tables.CLICK_SCHEMA,
+                   os.path.join(tmp_dir, "l"),
+                   lambda s, ck: jobs.latest_by_order(s, "user_name", "url", "seq", latest, ck, compact_every=1))
+    from streamlens.plans import exports
+
+    got = jobs.read_upserts(spark, latest, "user_name", newest_by="seq").select("user_name", "url")
+    assert spark_rows(got) == spark_rows(exports.clicks_to_redis_hash(spark, odd_dir))
