@@ -40,10 +40,13 @@ WITH c AS ({WORDCOUNT_BATCH_SQL}) SELECT word, i AS cnt FROM c, range(1, cnt + 1
 
 
 def wordcount_files(spark: SparkSession, input_path: str, output_path: str | None = None) -> DataFrame:
-    """Word counts of a folder of text files; written as Parquet when ``output_path`` is given."""
+    """Word counts of a folder of text files; written as Parquet when ``output_path`` is given.
+
+    An existing ``output_path`` is an error: the job never replaces what is there.
+    """
     counts = words.word_counts(text_source.read_text(spark, input_path), "value")
     if output_path:
-        counts.write.mode("overwrite").parquet(output_path)
+        counts.write.parquet(output_path)
         return spark.read.parquet(output_path)
     return counts
 

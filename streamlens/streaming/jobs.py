@@ -30,7 +30,14 @@ from streamlens.operators.scan import RunningAgg, plan_buckets, running_aggregat
 from streamlens.session import enable_state_store, ship_package
 from streamlens.sources.messages import distinct_messages, message_lines
 from streamlens.streaming import state
-from streamlens.streaming.carry import BatchCarry, literal, write_batch
+from streamlens.streaming.carry import (
+    BatchCarry,
+    committed_batches,
+    literal,
+    new_attempt,
+    read_attempts,
+    write_batch,
+)
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -235,8 +242,8 @@ def most_active_user(clicks: DataFrame, out: str, checkpoint: str, trigger: dict
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = f"{checkpoint}/pairs/batch_id={int(batch_id)}"
-        batch.write.mode("overwrite").parquet(staged)
+        staged = new_attempt(f"{checkpoint}/pairs", batch_id)
+        batch.write.parquet(staged)
         rows = spark.read.parquet(staged)
         best = F.struct(F.col("cnt").alias("c"), F.col("seq").alias("s"), F.col("user_name").alias("u"))
         rows = rows.select("seq", best.alias("__pair"))
@@ -295,30 +302,24 @@ def latest_by_order(df: DataFrame, key: str, value: str, order: str, out: str, c
 SNAPSHOTS = "_snapshots"
 
 
-def _snapshot_ids(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids covered by the snapshots of an upsert log (folder names ``upto=<id>``)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{SNAPSHOTS}")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name[len("upto="):]))
-    return sorted(ids)
+def snapshot_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids covered by the committed snapshots of an upsert log."""
+    return sorted(committed_batches(spark, f"{folder.rstrip('/')}/{SNAPSHOTS}", part="upto"))
 
 
 def _log_since_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest snapshot plus the batch folders written after it."""
-    log = spark.read.parquet(folder)
-    ids = _snapshot_ids(spark, folder)
-    if not ids:
+    """The newest committed snapshot plus the batches written after it (one attempt each)."""
+    batches = committed_batches(spark, folder)
+    snaps = committed_batches(spark, f"{folder.rstrip('/')}/{SNAPSHOTS}", part="upto")
+    upto = max(snaps) if snaps else None
+    later = {k: p for k, p in batches.items() if upto is None or k > upto}
+    log = read_attempts(spark, folder, later)
+    if upto is None:
+        if log is None:
+            raise FileNotFoundError(f"no committed batches under {folder}")
         return log
-    upto = ids[-1]
-    snap = spark.read.parquet(f"{folder.rstrip('/')}/{SNAPSHOTS}/upto={upto}")
-    return log.where(F.col("batch_id") > F.lit(upto)).unionByName(snap)
+    snap = spark.read.parquet(snaps[upto])
+    return snap if log is None else log.unionByName(snap)
 
 
 def _newest(log: DataFrame, key: str, newest_by: str) -> DataFrame:
@@ -330,7 +331,7 @@ def _newest(log: DataFrame, key: str, newest_by: str) -> DataFrame:
 def compact_upserts(spark: SparkSession, folder: str, key: str, newest_by: str, upto: int) -> None:
     """Snapshot the keyed table of batches up to ``upto``; later reads start from it."""
     log = _log_since_snapshot(spark, folder).where(F.col("batch_id") <= F.lit(int(upto)))
-    _newest(log, key, newest_by).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{SNAPSHOTS}/upto={int(upto)}")
+    _newest(log, key, newest_by).write.parquet(new_attempt(f"{folder.rstrip('/')}/{SNAPSHOTS}", upto, part="upto"))
 
 
 def _maybe_compact(spark: SparkSession, folder: str, key: str, newest_by: str, batch_id: int, every: int) -> None:
@@ -387,8 +388,8 @@ def click_line_etl(messages: DataFrame, out: str, quarantine: str, checkpoint: s
     records = click_records(distinct_messages(messages, dedup_window))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = f"{checkpoint}/records/batch_id={int(batch_id)}"
-        batch.write.mode("overwrite").parquet(staged)
+        staged = new_attempt(f"{checkpoint}/records", batch_id)
+        batch.write.parquet(staged)
         rows = batch.sparkSession.read.parquet(staged)
         good = rows.where(F.col("error").isNull()).drop("error")
         bad = rows.where(F.col("error").isNotNull()).select(

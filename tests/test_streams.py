@@ -108,7 +108,7 @@ def test_compacted_upsert_log_reads_the_same(spark, odd_dir, odd_clicks, tmp_dir
     totals = os.path.join(tmp_dir, "totals")
     _run_in_groups(spark, _groups(odd_clicks, "seq", 4), tables.CLICK_SCHEMA, tmp_dir,
                    lambda s, ck: jobs.key_counts(s.select("user_name"), "user_name", totals, ck, compact_every=2))
-    assert jobs._snapshot_ids(spark, totals)
+    assert jobs.snapshot_ids(spark, totals)
     got = jobs.read_upserts(spark, totals, "user_name")
     assert spark_rows(got) == spark_rows(clicks.user_click_totals(spark, odd_dir))
     latest = os.path.join(tmp_dir, "latest")
@@ -119,3 +119,19 @@ def test_compacted_upsert_log_reads_the_same(spark, odd_dir, odd_clicks, tmp_dir
 
     got = jobs.read_upserts(spark, latest, "user_name", newest_by="seq").select("user_name", "url")
     assert spark_rows(got) == spark_rows(exports.clicks_to_redis_hash(spark, odd_dir))
+
+
+def test_replayed_batch_is_read_once(spark, tmp_dir):
+    from streamlens.streaming.carry import BatchCarry, read_batches, write_batch
+
+    folder = os.path.join(tmp_dir, "out")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "seq long, v string")
+    write_batch(rows, folder, 0)
+    write_batch(rows, folder, 0)  # the same batch written again, as after a failure before commit
+    write_batch(rows.where("seq = 1"), folder, 1)
+    assert sorted(map(tuple, read_batches(spark, folder).collect())) == [(1, "a"), (1, "a"), (2, "b")]
+    carry = BatchCarry(spark, os.path.join(tmp_dir, "carry"))
+    assert carry.before(0) is None and carry.before(1) is None
+    carry.save(0, spark.createDataFrame([(5,)], "m long"))
+    carry.save(2, spark.createDataFrame([(9,)], "m long"))
+    assert carry.before(1)["m"] == 5 and carry.before(3)["m"] == 9 and carry.before(2)["m"] == 5
