@@ -72,37 +72,43 @@ def _keyed(df: DataFrame, key: str, processor, schema: str, out: str, checkpoint
     return _start(rolled.writeStream.format("parquet").option("path", out), checkpoint, trigger)
 
 
-def running_count(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def running_count(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                  slots: int = state.DEFAULT_SLOTS) -> StreamingQuery:
     """Per click: the user's running click count (users exact, null one user)."""
     return _keyed(clicks.select("seq", "user_name"), "user_name", state.RunningCount("user_name", "seq"),
-                  "seq long, user_name string, cnt long", out, checkpoint, trigger)
+                  "seq long, user_name string, cnt long", out, checkpoint, trigger, slots)
 
 
-def running_sum(numbers: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def running_sum(numbers: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                slots: int = state.DEFAULT_SLOTS) -> StreamingQuery:
     """Per number: the running 64-bit total of its shard."""
     return _keyed(numbers.select("num_id", "src_shard", "value"), "src_shard",
                   state.RunningSum("src_shard", "num_id", "value"),
-                  "num_id long, src_shard int, total long", out, checkpoint, trigger)
+                  "num_id long, src_shard int, total long", out, checkpoint, trigger, slots)
 
 
-def running_max(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def running_max(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                slots: int = state.DEFAULT_SLOTS) -> StreamingQuery:
     """Per click: the user's largest event time so far, on the user's first URL."""
     return _keyed(clicks.select("seq", "user_name", "url", "ts_ms"), "user_name",
                   state.RunningMax("user_name", "seq", "ts_ms", "url"),
-                  "seq long, user_name string, url string, ts_ms long", out, checkpoint, trigger)
+                  "seq long, user_name string, url string, ts_ms long", out, checkpoint, trigger, slots)
 
 
-def running_max_by(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def running_max_by(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                   slots: int = state.DEFAULT_SLOTS) -> StreamingQuery:
     """Per click: the user's click with the latest event time so far."""
     return _keyed(clicks.select("seq", "user_name", "url", "ts_ms"), "user_name",
                   state.RunningMaxBy("user_name", "seq", "ts_ms", "url"),
-                  "seq long, user_name string, max_seq long, url string, ts_ms long", out, checkpoint, trigger)
+                  "seq long, user_name string, max_seq long, url string, ts_ms long", out, checkpoint, trigger, slots)
 
 
-def word_occurrences(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def word_occurrences(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                     slots: int = state.DEFAULT_SLOTS) -> StreamingQuery:
     """Per token occurrence: ``(word, count so far)``; a word seen n times yields 1..n."""
     tokens = lines.select(F.explode(split_words(F.col("value"))).alias("word"))
-    return _keyed(tokens, "word", state.RunningCount("word", None), "word string, cnt long", out, checkpoint, trigger)
+    return _keyed(tokens, "word", state.RunningCount("word", None), "word string, cnt long", out, checkpoint,
+                  trigger, slots)
 
 
 # ---------------------------------------------------------------- global rolling state
@@ -224,7 +230,8 @@ def watermark_periodic(clicks: DataFrame, out: str, checkpoint: str, delay_ms: i
     return _start(clicks.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
-def most_active_user(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def most_active_user(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                     slots: int = state.DEFAULT_SLOTS) -> StreamingQuery:
     """Per click: the user with the most clicks so far (newer pair winning ties).
 
     Per-user counts are keyed state; the global leader is a scan of each batch's
@@ -235,7 +242,7 @@ def most_active_user(clicks: DataFrame, out: str, checkpoint: str, trigger: dict
     ship_package(spark)
     enable_state_store(spark)
     carry = BatchCarry(spark, f"{checkpoint}/carry")
-    pairs = state.with_slot(clicks.select("seq", "user_name"), "user_name").groupBy(state.SLOT)
+    pairs = state.with_slot(clicks.select("seq", "user_name"), "user_name", slots).groupBy(state.SLOT)
     pairs = pairs.transformWithStateInPandas(
         statefulProcessor=state.RunningCount("user_name", "seq"), outputStructType="seq long, user_name string, cnt long",
         outputMode="Append", timeMode="None",
