@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, IntegerType, LongType, StringType, StructField, StructType
 
 from streamlens.session import ship_package
 
@@ -85,17 +85,26 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], list], key: str, value_typ
 
 
 def running_reduce(df: DataFrame, key: str, order_by: str, fn: Callable[[dict, dict], dict], schema: StructType,
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None, associative: bool = False) -> DataFrame:
     """Emit the accumulator after every row of a fold of ``fn`` over each key in order.
 
     A key's first row is emitted unchanged; each later row emits
-    ``fn(previous_accumulator, row)``.  ``fn`` may be neither commutative nor
-    associative, so each key is folded in one task: rows are hash-partitioned by key,
-    sorted by ``(key, order_by)`` within partitions and streamed through the fold in
-    Arrow batches, keeping only the current key's accumulator in memory.  The output
-    rows carry ``order_by`` and the accumulator fields of ``schema``.
+    ``fn(previous_accumulator, row)``.  The output rows carry ``order_by`` and the
+    accumulator fields of ``schema``.
+
+    By default ``fn`` may be neither commutative nor associative, so each key is
+    folded in one task: rows are hash-partitioned by key, sorted by ``(key,
+    order_by)`` within partitions and streamed through the fold in Arrow batches,
+    keeping only the current key's accumulator in memory.
+
+    With ``associative=True`` (``fn(fn(a, b), c) == fn(a, fn(b, c))`` on records of
+    ``schema``) hot keys are split like the prefix scan does: each arrival-order chunk
+    of a hot key is folded on its own, the chunk results of each key are folded in
+    order into a carry, and every row's accumulator becomes ``fn(carry, local)``.
     """
     ship_package(df.sparkSession)
+    if associative:
+        return _split_running_reduce(df, key, order_by, fn, schema)
     fields = [f.name for f in schema.fields]
     out_schema = StructType([df.schema[order_by], *[f for f in schema.fields if f.name != order_by]])
     keyed = df.withColumn("__k", F.struct(F.col(key)))
@@ -117,6 +126,84 @@ def running_reduce(df: DataFrame, key: str, order_by: str, fn: Callable[[dict, d
     return ordered.mapInPandas(per_partition, out_schema)
 
 
+def _split_running_reduce(df: DataFrame, key: str, order_by: str, fn: Callable[[dict, dict], dict],
+                          schema: StructType) -> DataFrame:
+    """The associative running fold with hot keys split into arrival-order chunks."""
+    from streamlens.operators.scan import hot_key_threshold, plan_buckets
+
+    acc_fields = [f for f in schema.fields if f.name != order_by]
+    names = [f.name for f in acc_fields]
+    key_type = df.schema[key].dataType
+    out_schema = StructType([df.schema[order_by], *acc_fields])
+
+    buckets = plan_buckets(df, order_by)
+    k = F.struct(F.col(key))
+    hot = (
+        df.groupBy(k.alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > F.lit(hot_key_threshold(buckets)))
+        .select("__k", F.lit(True).alias("__hot"))
+    )
+    # At most MAX_BUCKETS hot keys: a bounded broadcast.
+    keyed = df.withColumn("__k", k).join(F.broadcast(hot), ["__k"], "left")
+    keyed = keyed.withColumn("__hot", F.coalesce(F.col("__hot"), F.lit(False)))
+    keyed = keyed.withColumn("__b", F.when(F.col("__hot"), buckets.of(order_by)).otherwise(F.lit(0).cast("long")))
+    ordered = keyed.repartition("__k", "__b").sortWithinPartitions("__k", "__b", order_by).drop("__k")
+
+    local_schema = StructType([*out_schema.fields, StructField("__key", key_type), StructField("__b", LongType()),
+                               StructField("__hot", BooleanType())])
+
+    def fold_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc = object(), None
+        for batch in batches:
+            out = []
+            for r in _records(batch):
+                chunk = (r[key], r["__b"])
+                if chunk != current:
+                    current, acc = chunk, {f: r.get(f) for f in names}
+                else:
+                    acc = fn(acc, r)
+                out.append({order_by: r[order_by], **{f: acc.get(f) for f in names},
+                            "__key": r[key], "__b": r["__b"], "__hot": r["__hot"]})
+            yield pd.DataFrame(out, columns=[f.name for f in local_schema.fields])
+
+    local = ordered.mapInPandas(fold_chunks, local_schema)
+
+    # Each hot key's chunk results, folded in chunk order into the carry of later chunks.
+    last = local.where(F.col("__hot")).groupBy("__key", "__b").agg(
+        F.max_by(F.struct(*names), F.col(order_by)).alias("__s"))
+    last = last.select("__key", "__b", *[F.col(f"__s.{n}").alias(n) for n in names])
+    carry_schema = StructType([StructField("__key", key_type), StructField("__b", LongType()),
+                               *[StructField(f"__c_{f.name}", f.dataType) for f in acc_fields]])
+
+    def fold_carry(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("__b", kind="stable")
+        recs = _records(pdf[names])
+        chunk_ids = pdf["__b"].tolist()
+        owner = _records(pdf[["__key"]])[0]["__key"]
+        out, acc = [], None
+        for b, r in zip(chunk_ids, recs):
+            if acc is not None:
+                out.append({"__key": owner, "__b": b, **{f"__c_{n}": acc.get(n) for n in names}})
+            acc = dict(r) if acc is None else fn(acc, r)
+        return pd.DataFrame(out, columns=[f.name for f in carry_schema.fields])
+
+    carry = last.groupBy("__key").applyInPandas(fold_carry, carry_schema).withColumnRenamed("__key", "__ck") \
+        .withColumnRenamed("__b", "__cb")
+    joined = local.join(carry, local["__key"].eqNullSafe(carry["__ck"]) & (local["__b"] == carry["__cb"]), "left")
+
+    def apply_carry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for r in _records(batch):
+                acc = {n: r[n] for n in names}
+                if r["__cb"] is not None:
+                    acc = fn({n: r[f"__c_{n}"] for n in names}, acc)
+                out.append({order_by: r[order_by], **{n: acc.get(n) for n in names}})
+            yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
+
+    return joined.mapInPandas(apply_carry, out_schema)
+
+
 def map_with_setup(df: DataFrame, make: Callable[[], object], return_type: DataType, key: str,
                    cols: list[str], out: str = "result", task_col: str = "task") -> DataFrame:
     """Apply ``fn = make()`` per task with setup and teardown, tagging the task index.

@@ -77,10 +77,14 @@ def udtf_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def udaf_running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A caller's reduce folded over each user's ``(user_name, 1)`` pairs in arrival order."""
+    """A caller's reduce folded over each user's ``(user_name, 1)`` pairs in arrival order.
+
+    Adding counts is associative, so the hot user's clicks are folded in parallel
+    chunks and joined by a carry.
+    """
     pairs = _clicks(spark, data_dir).selectExpr("seq", "user_name", "CAST(1 AS BIGINT) AS cnt")
     schema = StructType([StructField("user_name", StringType()), StructField("cnt", LongType())])
-    return udfs.running_reduce(pairs, "user_name", "seq", add_counts, schema)
+    return udfs.running_reduce(pairs, "user_name", "seq", add_counts, schema, associative=True)
 
 
 def udf_rich_map(spark: SparkSession, data_dir: str) -> DataFrame:

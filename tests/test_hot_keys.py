@@ -66,3 +66,20 @@ def test_sessions_with_split_keys(odd):
     b = plan_buckets(timed, "ts_ms", rows_per_bucket=TARGET)
     out = event_time.session_summary(event_time.sessionize(timed, "user_name", buckets=b), "user_name")
     assert_same(out, con, clicks.USER_SESSIONS_SQL)
+
+
+def test_associative_running_reduce_with_split_keys(spark, odd_dir, monkeypatch):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from streamlens.functions import udfs
+    from streamlens.operators import scan
+    from streamlens.plans.udfs import add_counts
+
+    pairs = tables.click_events(spark, odd_dir).selectExpr("seq", "user_name", "CAST(1 AS BIGINT) AS cnt")
+    schema = StructType([StructField("user_name", StringType()), StructField("cnt", LongType())])
+    original = scan.plan_buckets
+    monkeypatch.setattr(scan, "plan_buckets", lambda df, col, *a, **k: original(df, col, rows_per_bucket=TARGET))
+    out = udfs.running_reduce(pairs, "user_name", "seq", add_counts, schema, associative=True)
+    assert_same(out, duck(odd_dir), clicks.RUNNING_COUNT_SQL)
+    sequential = udfs.running_reduce(pairs, "user_name", "seq", add_counts, schema)
+    assert_same(sequential, duck(odd_dir), clicks.RUNNING_COUNT_SQL)
