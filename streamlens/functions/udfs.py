@@ -167,6 +167,9 @@ def _split_running_reduce(df: DataFrame, key: str, order_by: str, fn: Callable[[
             yield pd.DataFrame(out, columns=[f.name for f in local_schema.fields])
 
     local = ordered.mapInPandas(fold_chunks, local_schema)
+    if hot.count() == 0:
+        # No key was split: every chunk is a whole key, so the chunk folds are final.
+        return local.select(*[f.name for f in out_schema.fields])
 
     # Each hot key's chunk results, folded in chunk order into the carry of later chunks.
     last = local.where(F.col("__hot")).groupBy("__key", "__b").agg(
