@@ -136,7 +136,8 @@ def running_aggregate(
 
     ``order_by`` must give a total order of each key's rows; its first column must
     be numeric and non-null, and is the column split into buckets.  Keys are
-    compared null-safely: a null key is one key of its own.
+    compared null-safely: a null key is one key of its own.  ``buckets``, when given,
+    must be planned on the rows of ``df`` (their row count bounds the hot keys).
     """
     partition_by = list(partition_by or [])
     bucket_col = order_by[0]
