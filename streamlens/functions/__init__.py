@@ -1,0 +1,2 @@
+"""Column expressions (tokenising, parsing, rendering) and Arrow-batched wrappers
+for caller-supplied Python functions."""
