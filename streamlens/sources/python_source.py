@@ -47,10 +47,10 @@ class _RangeReader(DataSourceReader):
 
 
 class _RangeStreamReader(DataSourceStreamReader):
-    """Offsets are row counts; each micro-batch reads ``per_batch`` more ids."""
+    """Offsets are row counts; a micro-batch reads every id not read yet."""
 
-    def __init__(self, n: int, parts: int, per_batch: int):
-        self.n, self.parts, self.per_batch = n, parts, per_batch
+    def __init__(self, n: int, parts: int):
+        self.n, self.parts = n, parts
         self.tasks = split_range(0, n, parts)
 
     def initialOffset(self) -> dict:
@@ -91,8 +91,7 @@ class RangeSource(DataSource):
         return _RangeReader(int(self.options.get("n", "0")), int(self.options.get("parts", "4")))
 
     def streamReader(self, schema):
-        n = int(self.options.get("n", "0"))
-        return _RangeStreamReader(n, int(self.options.get("parts", "4")), int(self.options.get("per_batch", str(n))))
+        return _RangeStreamReader(int(self.options.get("n", "0")), int(self.options.get("parts", "4")))
 
 
 def register(spark: SparkSession) -> None:

@@ -140,11 +140,27 @@ def test_rich_map_runs_per_task(spark, odd_dir):
     assert {r["task"] for r in got} <= set(range(n))
 
 
-def test_native_watermark_drops_only_late_rows(spark, odd_dir):
+def test_native_watermark_drops_only_late_rows(spark, odd_dir, tmp_dir):
+    from streamlens import tables
+    from streamlens.streaming import jobs
+
     windows = streams.watermark_native_drop(spark, odd_dir)
     total = windows.agg(F.sum("clicks")).first()[0]
     timed = spark.read.parquet(os.path.join(odd_dir, "click_events.parquet")).where("ts_ms IS NOT NULL").count()
     assert 0 < total <= timed
+    # Made-up clicks in four batches: the watermark set by the first batches discards
+    # the click at 1 s in the third batch, while clicks within the delay are kept.
+    src, out, ck = (os.path.join(tmp_dir, p) for p in ("in", "out", "ck"))
+    batches = [[(1, "u", "/a", 600_000, 1)], [(2, "u", "/a", 1_200_000, 2)],
+               [(3, "u", "/a", 1_000, 3), (4, "u", "/a", 1_199_000, 4)], [(5, "u", "/a", 9_000_000, 5)]]
+    for b, rows in enumerate(batches):
+        spark.createDataFrame(rows, tables.CLICK_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"b{b}"))
+    stream = spark.readStream.schema(tables.CLICK_SCHEMA).option("maxFilesPerTrigger", "1").parquet(
+        os.path.join(src, "*"))
+    jobs.run_to_end(jobs.windowed_counts_with_drop(stream, out, ck, delay_ms=2000, window="1 minute"))
+    got = {r["window_start"].timestamp() * 1000: r["clicks"] for r in spark.read.parquet(out).collect()}
+    assert got.get(0.0) is None  # the late click at 1 s was discarded
+    assert got[600_000.0] == 1 and got[1_140_000.0] == 1 and got[1_200_000.0] == 1
 
 
 def test_text_reader_keeps_inner_carriage_returns(spark, tmp_dir):
