@@ -1,0 +1,88 @@
+"""The slot processors' vectorised folds equal a row-by-row fold, across batches.
+
+The processors run here without Spark, against an in-memory state handle.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from streamlens.streaming import state
+
+
+class _Value:
+    def __init__(self):
+        self.value = None
+
+    def get(self):
+        return self.value
+
+    def update(self, v):
+        self.value = v
+
+
+class _Handle:
+    def __init__(self):
+        self.values = {}
+
+    def getValueState(self, name, schema):
+        return self.values.setdefault(name, _Value())
+
+
+rows = st.lists(
+    st.tuples(st.sampled_from(["a", "b", None, " a"]), st.one_of(st.none(), st.integers(-3, 3)),
+              st.sampled_from(["/x", "/y", None])),
+    min_size=1, max_size=40,
+)
+
+
+def _run(processor, batches):
+    processor.init(_Handle())
+    out = []
+    for batch in batches:
+        # Rows of one batch arrive unordered and in chunks.
+        shuffled = batch.sample(frac=1.0, random_state=1)
+        chunks = [shuffled.iloc[i:i + 7] for i in range(0, len(shuffled), 7)]
+        out.extend(processor.handleInputRows(("slot",), iter(chunks), None))
+    return pd.concat(out, ignore_index=True)
+
+
+def _batches(data, cuts):
+    df = pd.DataFrame(data, columns=["seq", "user_name", "ts_ms", "url"])
+    df["ts_ms"] = df["ts_ms"].astype("Int64")
+    bounds = sorted({0, len(df), *[c % (len(df) + 1) for c in cuts]})
+    return [df.iloc[a:b] for a, b in zip(bounds, bounds[1:]) if b > a]
+
+
+def _norm(v):
+    return None if v is None or v is pd.NA or (isinstance(v, float) and v != v) else v
+
+
+@settings(max_examples=300, deadline=None)
+@given(data=rows, cuts=st.lists(st.integers(0, 40), max_size=3))
+def test_slot_folds_equal_row_fold(data, cuts):
+    data = [(i, k, t, u) for i, (k, t, u) in enumerate(data)]
+    batches = _batches(data, cuts)
+
+    want_cnt, want_max, want_by = {}, {}, {}
+    cnt, first, mx, best = {}, {}, {}, {}
+    for seq, k, t, u in data:
+        cnt[k] = cnt.get(k, 0) + 1
+        want_cnt[seq] = cnt[k]
+        first.setdefault(k, u)
+        if t is not None:
+            mx[k] = t if mx.get(k) is None else max(mx[k], t)
+        want_max[seq] = (first[k], mx.get(k))
+        b = best.get(k)
+        if b is None or (t is not None and (b[2] is None or t > b[2])):
+            best[k] = (seq, u, t)
+        want_by[seq] = best[k]
+
+    got = _run(state.RunningCount("user_name", "seq"), batches)
+    assert {r.seq: r.cnt for r in got.itertuples()} == want_cnt
+    got = _run(state.RunningMax("user_name", "seq", "ts_ms", "url"), batches)
+    assert {r.seq: (_norm(r.url), _norm(r.ts_ms)) for r in got.itertuples()} == want_max
+    got = _run(state.RunningMaxBy("user_name", "seq", "ts_ms", "url"), batches)
+    assert {r.seq: (r.max_seq, _norm(r.url), _norm(r.ts_ms)) for r in got.itertuples()} == want_by
