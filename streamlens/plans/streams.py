@@ -181,6 +181,5 @@ def kafka_clicks_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_line_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed and rendered clicks of the message log; bad messages quarantined."""
     out, ck = _dirs(spark, "click-line-etl")
-    quarantine = out.rsplit("/", 1)[0] + "/quarantine"
-    jobs.run_to_end(jobs.click_line_etl(_messages_stream(spark, data_dir), out, quarantine, ck))
-    return read_batches(spark, out)
+    jobs.run_to_end(jobs.click_line_etl(_messages_stream(spark, data_dir), out, ck))
+    return jobs.read_click_lines(spark, out)

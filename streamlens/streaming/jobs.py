@@ -36,6 +36,7 @@ from streamlens.streaming.carry import (
     literal,
     new_attempt,
     read_attempts,
+    read_batches,
     write_batch,
 )
 
@@ -383,33 +384,41 @@ def click_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def click_line_etl(messages: DataFrame, out: str, quarantine: str, checkpoint: str, publish=None,
-                   dedup_window: str = "1 day", trigger: dict | None = None) -> StreamingQuery:
-    """Parse, render and publish clicks; bad messages go to quarantine with a reason.
+def click_line_etl(messages: DataFrame, out: str, checkpoint: str, publish=None, dedup_window: str = "1 day",
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Parse, render and publish clicks; bad messages are quarantined with a reason.
 
-    ``publish(good_batch, batch_id)`` sends the rendered lines on (for example to a
-    topic with :func:`streamlens.sinks.outputs.write_topic`); the good rows are also
-    kept in ``out`` per batch.
+    Each micro-batch is written once, partitioned by ``status``: ``ok`` rows carry the
+    rendered line, ``quarantined`` rows keep the partition, offset and ``error``.
+    ``publish(good_rows, batch_id)`` then sends the lines on (for example to a topic
+    with :func:`streamlens.sinks.outputs.write_topic`), reading the written rows, so
+    the stateful de-duplication runs once per batch.  See :func:`read_click_lines`.
     """
     enable_state_store(messages.sparkSession)
-    records = click_records(distinct_messages(messages, dedup_window))
+    records = click_records(distinct_messages(messages, dedup_window)).withColumn(
+        "status", F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("quarantined"))
+    )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = new_attempt(f"{checkpoint}/records", batch_id)
-        batch.write.parquet(staged)
-        rows = batch.sparkSession.read.parquet(staged)
-        good = rows.where(F.col("error").isNull()).drop("error")
-        bad = rows.where(F.col("error").isNotNull()).select(
-            "kafka_partition", "kafka_offset", F.col("error").alias("reason")
-        )
-        write_batch(good, out, batch_id)
-        write_batch(bad, quarantine, batch_id)
+        path = new_attempt(out, batch_id)
+        batch.write.partitionBy("status").parquet(path)
         if publish is not None:
-            publish(good, batch_id)
+            # An empty batch (one that only advances the watermark) writes no files.
+            good = batch.sparkSession.read.schema(batch.schema).parquet(path).where(F.col("status") == "ok")
+            publish(good.drop("status", "error"), batch_id)
 
     return _start(records.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
+def read_click_lines(spark: SparkSession, out: str, quarantined: bool = False) -> DataFrame:
+    """The published click lines of :func:`click_line_etl`, or its quarantined messages."""
+    rows = read_batches(spark, out)
+    if quarantined:
+        return rows.where(F.col("status") == "quarantined").select(
+            "kafka_partition", "kafka_offset", F.col("error").alias("reason"))
+    return rows.where(F.col("status") == "ok").drop("status", "error")
+
+
 def copy_lines(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append a line stream to a Parquet table (exactly-once file sink)."""
     return _start(lines.writeStream.format("parquet").option("path", out), checkpoint, trigger)

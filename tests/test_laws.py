@@ -217,3 +217,21 @@ def test_wordcount_stream_from_a_folder(spark, tmp_dir):
     jobs.run_to_end(streams.wordcount_lines_stream(spark, out, ck, folder=src, trigger={"availableNow": True}))
     got = {r["word"]: r["cnt"] for r in jobs.read_upserts(spark, out, "word").collect()}
     assert got == {"a": 2, "b": 2, "c": 1}
+
+
+def test_click_line_etl_quarantines_with_reasons(spark, odd_dir, tmp_dir):
+    from streamlens import tables
+    from streamlens.streaming import jobs
+
+    out, ck = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ck")
+    published = os.path.join(tmp_dir, "published")
+    stream = tables.stream_table(spark, odd_dir, "click_messages", tables.MESSAGE_SCHEMA)
+    jobs.run_to_end(jobs.click_line_etl(stream, out, ck, publish=lambda df, b: df.write.parquet(
+        os.path.join(published, str(b)))))
+    bad = jobs.read_click_lines(spark, out, quarantined=True)
+    good = jobs.read_click_lines(spark, out)
+    distinct = {(m["kafka_partition"], m["kafka_offset"]) for m in _table(odd_dir, "click_messages")}
+    assert good.count() + bad.count() == len(distinct)
+    reasons = {r["reason"] for r in bad.select("reason").distinct().collect()}
+    assert reasons <= {"not_utf8", "null_value", "too_few_fields", "bad_millis", "bad_time"} and reasons
+    assert spark.read.parquet(os.path.join(published, "*")).count() == good.count()
