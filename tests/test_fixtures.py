@@ -169,3 +169,15 @@ def test_wide_column_cells_collapse(spark):
     recs = spark.createDataFrame([("hello",), ("world",), ("hello",), ("",)], "value string")
     cells = sorted(tuple(r) for r in stores.wide_column_cells(recs).collect())
     assert cells == [("rowkey", "info", "", "1"), ("rowkey", "info", "hello", "1"), ("rowkey", "info", "world", "1")]
+
+
+def test_empty_and_all_null_inputs(spark):
+    empty = spark.createDataFrame([], "seq long, user_name string, url string, ts_ms long")
+    assert running.running_count(empty, "user_name", "seq").count() == 0
+    assert event_time.watermark_bounded(empty, 2000).count() == 0
+    assert most_active(empty, "user_name", ["seq"], ["seq"]).count() == 0
+    nulls = from_collection(spark, [("a", None, None), (None, None, None), ("a", "/x", None)], CLICKS)
+    audited = by_seq(event_time.watermark_bounded(nulls, 2000), "wm_ms", "is_late")
+    assert audited == [(None, None)] * 3
+    best = by_seq(running.running_max_by(nulls, "user_name", "ts_ms", "seq", ["url"]), "max_seq", "url", "ts_ms")
+    assert best == [(0, None, None), (1, None, None), (0, None, None)]
