@@ -132,6 +132,19 @@ def write_topic(messages: DataFrame, bootstrap_servers: str, topic: str = "event
     )
 
 
+def topic_publisher(bootstrap_servers: str, topic: str = "events", text: str = "line"):
+    """A ``publish(batch, batch_id)`` callback sending each batch's lines to ``topic``.
+
+    For ``foreachBatch`` jobs such as the click line ETL; delivery is at least once,
+    since a replayed batch is published again.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_topic(topic_messages(batch, text), bootstrap_servers, topic)
+
+    return publish
+
+
 def stream_topic(messages: DataFrame, bootstrap_servers: str, checkpoint: str, topic: str = "events"):
     """Streaming form of :func:`write_topic`; offsets and progress live in the checkpoint."""
     return (
