@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.operators.scan import Buckets, RunningAgg, running_aggregate
+from streamlens.operators.scan import Buckets, RunningAgg, hot_keys, plan_buckets, running_aggregate
 
 
 def assign_event_time(df: DataFrame, ts_ms: str = "ts_ms", out: str = "event_time") -> DataFrame:
@@ -143,12 +143,17 @@ def sessionize(df: DataFrame, key: str, ts_ms: str = "ts_ms", gap_ms: int = 30 *
     """
     timed = df.where(F.col(ts_ms).isNotNull())
     order = [ts_ms, tiebreak]
-    prev = running_aggregate(timed, {"__prev": RunningAgg("max", F.col(ts_ms), exclusive=True)}, order, [key], buckets)
+    if buckets is None:
+        buckets = plan_buckets(timed, ts_ms)
+    # Both scans cover the same rows and keys, so they share the hot keys.
+    hot = hot_keys(timed, [key], buckets)
+    prev = running_aggregate(timed, {"__prev": RunningAgg("max", F.col(ts_ms), exclusive=True)}, order, [key],
+                             buckets, hot=hot)
     starts = prev.withColumn(
         "session_start", F.col("__prev").isNull() | (F.col(ts_ms) - F.col("__prev") > F.lit(int(gap_ms)))
     ).drop("__prev")
     numbered = running_aggregate(
-        starts, {"session": RunningAgg("sum", F.col("session_start").cast("long"))}, order, [key], buckets
+        starts, {"session": RunningAgg("sum", F.col("session_start").cast("long"))}, order, [key], buckets, hot=hot
     )
     return numbered
 

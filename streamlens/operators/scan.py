@@ -102,6 +102,24 @@ def hot_key_threshold(buckets: Buckets) -> int:
     return max(int(buckets.target), math.ceil(buckets.rows / MAX_BUCKETS))
 
 
+def key_column(partition_by: list[Column | str]) -> Column:
+    """The struct key of a scan: a null field stays a value of its own in windows, groups and joins."""
+    return F.struct(*[F.col(c) if isinstance(c, str) else c for c in partition_by])
+
+
+def hot_keys(df: DataFrame, partition_by: list[Column | str], buckets: Buckets) -> DataFrame:
+    """Keys with more rows than :func:`hot_key_threshold`: at most MAX_BUCKETS of them.
+
+    Scans over the same rows and keys can share one such table.
+    """
+    return (
+        df.select(key_column(partition_by).alias(_KEY))
+        .groupBy(_KEY).agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > F.lit(hot_key_threshold(buckets)))
+        .select(_KEY, F.lit(True).alias(_HOT))
+    )
+
+
 def _agg(kind: str, c: Column) -> Column:
     if kind in ("sum", "count"):
         return F.sum(c)
@@ -131,13 +149,15 @@ def running_aggregate(
     partition_by: list[Column | str] | None = None,
     buckets: Buckets | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``aggs`` holding its running value.
 
     ``order_by`` must give a total order of each key's rows; its first column must
     be numeric and non-null, and is the column split into buckets.  Keys are
     compared null-safely: a null key is one key of its own.  ``buckets``, when given,
-    must be planned on the rows of ``df`` (their row count bounds the hot keys).
+    must be planned on the rows of ``df`` (their row count bounds the hot keys), and
+    ``hot``, when given, must come from :func:`hot_keys` over the same rows and keys.
     """
     partition_by = list(partition_by or [])
     bucket_col = order_by[0]
@@ -146,15 +166,10 @@ def running_aggregate(
 
     keys: list[str] = []
     if partition_by:
-        # One struct key: a null field stays a value of its own in windows, groups and joins.
-        keyed = df.withColumn(_KEY, F.struct(*[F.col(c) if isinstance(c, str) else c for c in partition_by]))
+        keyed = df.withColumn(_KEY, key_column(partition_by))
         keys = [_KEY]
-        threshold = hot_key_threshold(buckets)
-        hot = (
-            keyed.groupBy(_KEY).agg(F.count(F.lit(1)).alias("__n"))
-            .where(F.col("__n") > F.lit(threshold))
-            .select(_KEY, F.lit(True).alias(_HOT))
-        )
+        if hot is None:
+            hot = hot_keys(df, partition_by, buckets)
         # At most rows / threshold <= MAX_BUCKETS hot keys: a bounded broadcast.
         keyed = keyed.join(F.broadcast(hot), [_KEY], "left")
         keyed = keyed.withColumn(_BUCKET, F.when(F.col(_HOT), buckets.of(bucket_col)).otherwise(F.lit(0).cast("long")))
