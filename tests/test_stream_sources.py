@@ -68,3 +68,17 @@ def test_rolling_text_stream_and_console(spark, tmp_dir, capfd):
     assert sorted(map(tuple, back.collect())) == [("2026-03-02--10", "a line"), ("2026-03-02--11", "b line")]
     jobs.run_to_end(outputs.stream_console(stream, "line", os.path.join(tmp_dir, "ck2"), "L",
                                            trigger={"availableNow": True}))
+
+
+def test_collection_as_a_stream_keeps_positions(spark, tmp_dir):
+    from streamlens.sources import text as text_source
+
+    # Made-up clicks for the test.
+    rows = [("Mary", "./home", 1000), ("Bob", "./CART", 10), (None, "./pro", None), ("Bob", "./CART", 10)]
+    table = text_source.from_collection(spark, rows, "user_name string, url string, ts_ms long")
+    path = os.path.join(tmp_dir, "collection")
+    table.write.parquet(path)
+    _drain(text_source.stream_collection(spark, path, table.schema), "collection_stream")
+    got = sorted(tuple(r) for r in spark.table("collection_stream").collect())
+    assert got == [(0, "Mary", "./home", 1000), (1, "Bob", "./CART", 10), (2, None, "./pro", None),
+                   (3, "Bob", "./CART", 10)]
