@@ -164,3 +164,48 @@ def test_line_writer_store(spark, tmp_dir):
     write_with(df, lambda: LineFileWriter(os.path.join(tmp_dir, "store")))
     back = spark.read.option("lineSep", "\n").text(os.path.join(tmp_dir, "store"))
     assert sorted(r[0] for r in back.collect()) == sorted(["a\rb", "", "ü"])
+
+
+class _Hooked:
+    """A made-up per-row function that logs its set-up and teardown to a file per task."""
+
+    folder = None
+    fail_on = None
+
+    def open(self, task_index):
+        self.path = os.path.join(self.folder, f"t{task_index}-{uuid.uuid4().hex}.log")
+        with open(self.path, "a") as fh:
+            fh.write("open\n")
+
+    def map(self, row):
+        if row["url"] == self.fail_on:
+            raise ValueError("made-up failure for the test")
+        return len(row["url"])
+
+    def close(self):
+        with open(self.path, "a") as fh:
+            fh.write("close\n")
+
+
+def test_setup_and_teardown_once_per_task(spark, tmp_dir):
+    from pyspark.sql.types import IntegerType
+
+    from streamlens.functions.udfs import map_with_setup
+
+    df = spark.createDataFrame([(i, f"/p{i}") for i in range(10)], "seq long, url string").repartition(2)
+
+    def make(folder=tmp_dir, fail_on=None):
+        h = _Hooked()
+        h.folder, h.fail_on = folder, fail_on
+        return h
+
+    out = map_with_setup(df, make, IntegerType(), "seq", ["url"], out="n").collect()
+    assert len(out) == 10 and {r["task"] for r in out} == {0, 1}
+    logs = [open(p).read().split() for p in glob.glob(os.path.join(tmp_dir, "*.log"))]
+    assert sorted(logs) == [["open", "close"], ["open", "close"]]
+    failing = os.path.join(tmp_dir, "failing")
+    os.makedirs(failing)
+    with pytest.raises(Exception):
+        map_with_setup(df, lambda: make(failing, "/p3"), IntegerType(), "seq", ["url"], out="n").collect()
+    failed_logs = [open(p).read().split() for p in glob.glob(os.path.join(failing, "*.log"))]
+    assert failed_logs and all(log[-1] == "close" for log in failed_logs)
