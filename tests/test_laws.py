@@ -111,6 +111,9 @@ def test_generators_are_reproducible(spark):
     assert sorted(map(tuple, c1.collect())) == sorted(map(tuple, c2.collect()))
     users = Counter(r["user_name"] for r in c1.collect())
     assert set(users) == set(generators.DEFAULT_USERS)
+    urls = Counter(r["url"] for r in c1.collect())
+    assert set(urls) == set(generators.DEFAULT_URLS)
+    assert all(abs(v / 20000 - 1 / 5) < 0.1 / 5 for v in urls.values())
     assert all(abs(v / 20000 - 1 / 3) < 0.1 / 3 for v in users.values())
     assert c1.agg(F.min("ts_ms"), F.max("ts_ms")).first() == (1000, 1000 + 19999 * 1000)
     ints = generators.generate_ints(spark, 4000, seed=1, shards=2).collect()
