@@ -4,7 +4,7 @@ A gear rolling hash over the last 32 bytes decides where a chunk ends, so an ins
 the borders near it and later chunks are the same again.  Chunks are compared by digest; the
 first occurrence by document id and position stays.
 
-Null and empty texts have no chunks.  Rows should have unique ids.
+Null and empty texts have no chunks.  Ids should be unique; rows without one are left out.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.session import checkpoint_root, ship_package
+from streamlens.session import ship_package
 from streamlens.tables import read_table
 
 #: Bytes of a chunk: at least, at most, and on average beyond the least.
@@ -91,7 +91,7 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Each document's ``kept`` bytes, with ``n_bytes``, ``n_removed`` and the ``n_spans`` taken out."""
-    checkpoint_root(docs.sparkSession)
+    docs = docs.where("doc_id IS NOT NULL")
     removed = repeated_chunks(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("removed"))
     slim = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
 

@@ -189,4 +189,5 @@ def take_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents of the mix, with the number of copies that training should see."""
     mixed = mix_documents(docs.select("doc_id", "source", word_count("text").alias("size")))
     taken = mixed.where("copies > 0").select("doc_id", F.col("copies").alias("copies_in_mix"))
-    return docs.join(taken, "doc_id").select(*docs.columns, "copies_in_mix")
+    kept = [F.col(f"d.`{c}`") for c in docs.columns if c != "copies_in_mix"]
+    return docs.alias("d").join(taken.alias("t"), F.col("d.doc_id") == F.col("t.doc_id")).select(*kept, "t.copies_in_mix")

@@ -167,22 +167,18 @@ def train(docs: DataFrame, labels: DataFrame, *, rows: int = TRAINING_ROWS) -> F
     return fit_forest(stats, known["label"].to_numpy(dtype=float))
 
 
-def score(docs: DataFrame, forest: Forest, *, text: str = "text", column: str = "score") -> DataFrame:
-    """All columns of ``docs`` and the probability that the text is good, as ``column``.
-
-    A column of ``docs`` that already has that name is replaced.
-    """
-    spark = docs.sparkSession
+def quality_score(spark: SparkSession, forest: Forest, text: str = "text") -> F.Column:
+    """The probability that a text is good, computed for whole Arrow batches."""
     ship_package(spark)
     model = spark.sparkContext.broadcast(forest)
 
     @F.pandas_udf("double")
-    def quality(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             stats = np.array([statistics(t) for t in batch], dtype=float).reshape(-1, len(STATISTICS))
             yield pd.Series(model.value.score(stats))
 
-    return docs.withColumn(column, quality(F.col(text).cast("binary")))
+    return score(F.col(text).cast("binary"))
 
 
 def held_out() -> F.Column:
@@ -195,7 +191,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~held_out())
     forest = train(docs, labels.select("doc_id", F.col("quality").alias("label")))
-    scored = score(docs.select("doc_id", "text"), forest)
+    scored = docs.select("doc_id", quality_score(spark, forest).alias("score"))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"))
 
@@ -204,6 +200,4 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop the documents whose quality score is below ``KEEP_FROM``."""
     labels = read_table(spark, data_dir, "labels").where(~held_out())
     forest = train(docs, labels.select("doc_id", F.col("quality").alias("label")))
-    columns = docs.columns
-    scored = score(docs, forest, column="quality_score_of_text")
-    return scored.where(F.col("quality_score_of_text") >= KEEP_FROM).select(*columns)
+    return docs.where(quality_score(spark, forest) >= KEEP_FROM)

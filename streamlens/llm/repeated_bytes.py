@@ -9,8 +9,8 @@ are exchanged to find them.  Their phrases make up the dictionary.  It is dealt
 its 50-byte strings are sorted, and each run of equal ones gets its smallest document id.
 Exact copies of a text are settled beforehand by digest.
 
-Texts travel in compressed blocks, so that memory and shuffles stay small.  Null and empty texts
-have no bytes.  Rows should have unique ids.
+Texts travel in compressed blocks, so that memory and shuffles stay small.  Null and empty texts have
+no bytes.  Ids should be unique; rows without one are left out.
 """
 
 from __future__ import annotations
@@ -229,13 +229,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ship_package(spark)
     checkpoint_root(spark)
     whole = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    keyed = docs.select("doc_id", F.octet_length(whole).cast("long").alias("n_bytes"), F.unhex(F.sha2(whole, 256)).alias("digest"))
+    docs = docs.where("doc_id IS NOT NULL")
+    size = F.octet_length(whole).cast("long")
+    keyed = docs.select("doc_id", size.alias("n_bytes"), F.unhex(F.sha2(whole, 256)).alias("digest"),
+                        F.when(size < LENGTH, whole).otherwise(F.lit(b"")).alias("kept"))
     firsts = keyed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = keyed.join(firsts, "digest").where(F.col("doc_id") > F.col("first")).select("doc_id", "n_bytes").checkpoint()
+    copies = keyed.join(firsts, "digest").where(F.col("doc_id") > F.col("first")).select("doc_id", "n_bytes", "kept").checkpoint()
 
     blocks = pack_blocks(docs.join(copies.select("doc_id"), "doc_id", "left_anti")).checkpoint()
-    size = keyed.agg(F.sum("n_bytes")).first()[0] or 0
-    parts = max(8, size // PART_BYTES)
+    parts = max(8, (keyed.agg(F.sum("n_bytes")).first()[0] or 0) // PART_BYTES)
     entries = dictionary(blocks, shared_triggers(blocks, parts), parts)
     runs = entries.groupBy("part").applyInArrow(_repeats, "block long, runs binary")
     by_block = runs.groupBy("block").agg(F.collect_list("runs").alias("runs"))
@@ -263,11 +265,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     kept = blocks.join(by_block, "block", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     # An earlier copy covers a whole text, unless it is shorter than the strings that count.
-    gone = copies.where(F.col("n_bytes") >= LENGTH).select(
-        "doc_id", "n_bytes", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept"))
-    short = docs.join(copies.where(F.col("n_bytes") < LENGTH), "doc_id").select(
-        "doc_id", "n_bytes", F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), whole.alias("kept"))
-    return kept.unionByName(gone).unionByName(short)
+    covered = F.col("n_bytes") >= LENGTH
+    settled = copies.select("doc_id", "n_bytes", F.when(covered, F.col("n_bytes")).otherwise(0).alias("n_removed"),
+                            covered.cast("long").alias("n_spans"), "kept")
+    return kept.unionByName(settled)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

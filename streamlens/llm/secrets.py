@@ -146,11 +146,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
             F.max("end").alias("last_end"),
             F.sort_array(F.collect_list(F.when(F.col("start") >= F.col("kept_from"), F.struct("kept_from", "start")))).alias("kept"))
     )
-    text = F.col("text")
-    pieces = F.transform("kept", lambda k: F.substring(text, k["kept_from"] + 1, k["start"] - k["kept_from"]))
-    tail = F.substring(text, F.col("last_end") + 1, F.length(text))
-    clean = F.when(F.col("kept").isNull(), text).otherwise(F.array_join(F.concat(pieces, F.array(tail)), MARK))
-    joined = docs.join(cuts, "doc_id", "left").withColumn("text", clean)
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return joined.select(*docs.columns)
+    text = F.col("d.text")
+    pieces = F.transform("c.kept", lambda k: F.substring(text, k["kept_from"] + 1, k["start"] - k["kept_from"]))
+    tail = F.substring(text, F.col("c.last_end") + 1, F.length(text))
+    clean = F.array_join(F.concat(pieces, F.array(tail)), MARK)
+    changed = {"text": clean, "n_chars": F.length(clean).cast("long")}
+    columns = [
+        F.when(F.col("c.kept").isNotNull(), changed[c]).otherwise(F.col(f"d.{c}")).alias(c) if c in changed else F.col(f"d.`{c}`")
+        for c in docs.columns]
+    return docs.alias("d").join(cuts.alias("c"), F.col("d.doc_id") == F.col("c.doc_id"), "left").select(*columns)
