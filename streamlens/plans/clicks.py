@@ -201,7 +201,8 @@ def most_active(pairs_src: DataFrame, key: str, order_by: list[str], keep: list[
     counted = running_aggregate(pairs_src, {"cnt": RunningAgg("count", F.lit(1))}, order_by, [key], buckets)
     pair = F.struct(F.col("cnt").alias("c"), *[F.col(c).alias(f"o{i}") for i, c in enumerate(order_by)],
                     F.col(key).alias("k"))
-    led = running_aggregate(counted, {"__lead": RunningAgg("max", pair)}, order_by, None, buckets)
+    # The count orders rows that are equal otherwise as the first step numbered them.
+    led = running_aggregate(counted, {"__lead": RunningAgg("max", pair)}, [*order_by, "cnt"], None, buckets)
     return led.select(*keep, F.col("__lead.k").alias("user_name"), F.col("__lead.c").alias("cnt"))
 
 

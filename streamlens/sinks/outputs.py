@@ -75,6 +75,12 @@ def records_per_file(target_bytes: int = GIB, avg_line_bytes: int = 128) -> int:
     return max(1, int(target_bytes) // max(1, int(avg_line_bytes)))
 
 
+def _one_line(line: str) -> Column:
+    """The line itself; an error if it holds a newline, which would split it."""
+    broken = F.raise_error(F.concat(F.lit("a line holds a newline: "), F.substring(line, 1, 200)))
+    return F.when(F.contains(line, F.lit("\n")), broken).otherwise(F.col(line))
+
+
 def write_rolling_text(lines: DataFrame, path: str, line: str = "line", bucket: str = "bucket",
                        target_bytes: int = GIB, avg_line_bytes: int = 128) -> None:
     """Write text lines into one folder per ``bucket``, starting a new part file at the cap.
@@ -84,9 +90,10 @@ def write_rolling_text(lines: DataFrame, path: str, line: str = "line", bucket:
     cannot carry.
     """
     (
-        lines.select(F.col(line).alias("value"), F.col(bucket).alias("bucket"))
+        lines.select(_one_line(line).alias("value"), F.col(bucket).alias("bucket"))
         .write.mode("append")
         .partitionBy("bucket")
+        .option("lineSep", "\n")
         .option("maxRecordsPerFile", records_per_file(target_bytes, avg_line_bytes))
         .text(path)
     )
@@ -96,9 +103,10 @@ def stream_rolling_text(lines: DataFrame, path: str, checkpoint: str, line: str
                         roll_interval: str = "15 minutes", target_bytes: int = GIB, avg_line_bytes: int = 128):
     """Streaming form: each trigger (the roll interval) commits new part files per folder."""
     return (
-        lines.select(F.col(line).alias("value"), F.col(bucket).alias("bucket"))
+        lines.select(_one_line(line).alias("value"), F.col(bucket).alias("bucket"))
         .writeStream.format("text")
         .partitionBy("bucket")
+        .option("lineSep", "\n")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .option("maxRecordsPerFile", records_per_file(target_bytes, avg_line_bytes))
@@ -110,7 +118,7 @@ def stream_rolling_text(lines: DataFrame, path: str, checkpoint: str, line: str
 def read_rolling_text(spark: SparkSession, path: str) -> DataFrame:
     """Read the written folders back: ``bucket`` and ``line``."""
     schema = StructType([StructField("value", StringType()), StructField("bucket", StringType())])
-    return spark.read.schema(schema).text(path).select("bucket", F.col("value").alias("line"))
+    return spark.read.schema(schema).option("lineSep", "\n").text(path).select("bucket", F.col("value").alias("line"))
 
 
 # ---------------------------------------------------------------- message topic

@@ -99,19 +99,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructTy
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table of ``data_dir`` as a file stream.
 
-    A file stream needs a folder, so the folder is read with a filter on the
-    table's file name; new files of that name in sub-folders are not picked up.
+    A table stored as a folder of part files is read as it is.  For a table that is one
+    file, its folder is read with a filter on the file's name, as a stream needs a folder.
     """
     if schema is None:
         schema = read_table(spark, data_dir, name).schema
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(data_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").option("recursiveFileLookup", "false").parquet(data_dir)
 
 
 def events_as_clicks(ev: DataFrame) -> DataFrame:

@@ -17,14 +17,14 @@ from streamlens.sources.text import from_collection
 CLICKS = "user_name string, url string, ts_ms long"
 
 EIGHT = [
-    ("Mary", "./home", 1000),
-    ("Bob", "./cart", 2000),
-    ("Alice", "./pro?id=100", 3000),
-    ("Bob", "./pro?id=1", 3300),
-    ("Bob", "./home", 3500),
-    ("Alice", "./pro?id=200", 3200),
-    ("Bob", "./pro?id=2", 3800),
-    ("Bob", "./pro??id=3", 4200),
+    ("Nina", "./start", 5000),
+    ("Omar", "./list", 6000),
+    ("Pia", "./item?id=7", 9000),
+    ("Omar", "./item?id=8", 8500),
+    ("Omar", "./start", 9500),
+    ("Pia", "./help", 8000),
+    ("Nina", "./list", 9500),
+    ("Omar", "./pay?x=1", 12000),
 ]
 
 
@@ -40,24 +40,24 @@ def by_seq(df, *cols):
 def test_running_max_keeps_first_record(spark):
     out = running.running_max(eight(spark), "user_name", "ts_ms", "seq", ["url"])
     assert [r[0] for r in by_seq(out, "url")] == [
-        "./home", "./cart", "./pro?id=100", "./cart", "./cart", "./pro?id=100", "./cart", "./cart"]
+        "./start", "./list", "./item?id=7", "./list", "./list", "./item?id=7", "./start", "./list"]
 
 
 def test_watermarks_of_eight_clicks(spark):
     df = eight(spark)
     assert [r[0] for r in by_seq(event_time.watermark_monotonic(df), "wm_ms")] == [
-        999, 1999, 2999, 3299, 3499, 3499, 3799, 4199]
+        4999, 5999, 8999, 8999, 9499, 9499, 9499, 11999]
     bounded = by_seq(event_time.watermark_bounded(df, 2000), "wm_ms", "is_late")
-    assert [r[0] for r in bounded] == [-1001, -1, 999, 1299, 1499, 1499, 1799, 2199]
+    assert [r[0] for r in bounded] == [2999, 3999, 6999, 6999, 7499, 7499, 7499, 9999]
     assert not any(r[1] for r in bounded)
     late = [r[0] for r in by_seq(event_time.watermark_monotonic(df), "is_late")]
-    assert late == [False] * 5 + [True] + [False] * 2
+    assert late == [False, False, False, True, False, True, False, False]
     tick = F.floor((F.col("seq") - 1) / 3)
     periodic = by_seq(event_time.watermark_periodic(df, tick, 5000), "wm_ms", "is_late")
-    assert [r[0] for r in periodic] == [None, None, None, -2001, -2001, -2001, -1501, -1501]
+    assert [r[0] for r in periodic] == [None, None, None, 3999, 3999, 3999, 4499, 4499]
     assert not any(r[1] for r in periodic)
-    punct = by_seq(event_time.watermark_punctuated(df, F.col("user_name") == "Mary"), "wm_ms", "is_late")
-    assert [r[0] for r in punct] == [999] * 8
+    punct = by_seq(event_time.watermark_punctuated(df, F.col("user_name") == "Nina"), "wm_ms", "is_late")
+    assert [r[0] for r in punct] == [4999] * 6 + [9499] * 2
     assert not any(r[1] for r in punct)
     assert by_seq(event_time.watermark_from_source(df), "wm_ms") == by_seq(event_time.watermark_monotonic(df), "wm_ms")
 
@@ -65,24 +65,29 @@ def test_watermarks_of_eight_clicks(spark):
 def test_render_and_latest_url(spark):
     df = eight(spark)
     line = df.where("seq = 4").select(event_line("user_name", "url", "ts_ms")).first()[0]
-    assert line == "Event{user='Bob', url='./pro?id=1', timestamp=1970-01-01 00:00:03.3}"
+    assert line == "Event{user='Omar', url='./item?id=8', timestamp=1970-01-01 00:00:08.5}"
     hashed = {r["user_name"]: r["url"] for r in stores.latest_url_hash(df).collect()}
-    assert hashed == {"Mary": "./home", "Alice": "./pro?id=200", "Bob": "./pro??id=3"}
+    assert hashed == {"Nina": "./list", "Pia": "./help", "Omar": "./pay?x=1"}
     docs = stores.search_documents(df).orderBy("doc_id").first()
-    assert docs["body"] == '{"Mary":"./home"}'
+    assert docs["body"] == '{"Nina":"./start"}'
 
 
 def test_most_active_user_ties_go_to_newer_pair(spark):
-    reduce_order = [EIGHT[i] for i in (0, 1, 2, 3, 5, 4, 6, 7)]
-    df = from_collection(spark, reduce_order, CLICKS)
+    df = from_collection(spark, list("kmkmmtttt"), "user_name string")
     out = most_active(df, "user_name", ["seq"], ["seq"])
     assert by_seq(out, "user_name", "cnt") == [
-        ("Mary", 1), ("Bob", 1), ("Alice", 1), ("Bob", 2), ("Alice", 2), ("Bob", 3), ("Bob", 4), ("Bob", 5)]
+        ("k", 1), ("m", 1), ("k", 2), ("m", 2), ("m", 3), ("m", 3), ("m", 3), ("t", 3), ("t", 4)]
     small = from_collection(spark, ["a", "a", "b", "b", "c"], "user_name string")
     assert by_seq(most_active(small, "user_name", ["seq"], ["seq"]), "user_name", "cnt") == [
         ("a", 1), ("a", 2), ("a", 2), ("b", 2), ("b", 2)]
 
 
+def test_most_active_user_counts_equal_rows_one_by_one(spark):
+    same = spark.range(8000).select(F.lit("u").alias("user_name"), F.lit(5).cast("long").alias("seq"))
+    counts = [r["cnt"] for r in most_active(same, "user_name", ["seq"], ["seq"]).collect()]
+    assert sorted(counts) == list(range(1, 8001))
+
+
 def test_running_max_and_max_by_on_ties(spark):
     df = from_collection(spark, [("u", "/a", 100), ("u", "/b", 300), ("u", "/c", 300), ("u", "/d", 200)], CLICKS)
     mx = running.running_max(df, "user_name", "ts_ms", "seq", ["url"])
@@ -97,7 +102,7 @@ def test_bounded_watermark_edge(spark):
     out = by_seq(event_time.watermark_bounded(df, 2000), "ts_ms", "is_late")
     assert [r[0] for r in out if r[1]] == [7999]
     none = from_collection(spark, [("x", 5), ("y", 6)], "user_name string, ts_ms long")
-    punct = by_seq(event_time.watermark_punctuated(none, F.col("user_name") == "Mary"), "wm_ms", "is_late")
+    punct = by_seq(event_time.watermark_punctuated(none, F.col("user_name") == "Nina"), "wm_ms", "is_late")
     assert punct == [(None, False), (None, False)]
 
 
@@ -142,7 +147,7 @@ def test_small_transforms(spark):
     cond = transforms.flatmap_conditional(three, "cy", "ann").orderBy("seq", "pos").collect()
     assert [r["value"] for r in cond] == ["ann", "./home", "1000", "./pro"]
     lens = transforms.url_length(from_collection(spark, EIGHT[:3], CLICKS)).orderBy("seq").collect()
-    assert [r["url_len"] for r in lens] == [6, 6, 12]
+    assert [r["url_len"] for r in lens] == [7, 6, 11]
 
 
 def test_collection_keeps_order_and_duplicates(spark):

@@ -74,11 +74,21 @@ def test_collection_as_a_stream_keeps_positions(spark, tmp_dir):
     from streamlens.sources import text as text_source
 
     # Made-up clicks for the test.
-    rows = [("Mary", "./home", 1000), ("Bob", "./CART", 10), (None, "./pro", None), ("Bob", "./CART", 10)]
+    rows = [("Ines", "./faq", 70), ("Tariq", "./Map", 4), (None, "./blog", None), ("Tariq", "./Map", 4)]
     table = text_source.from_collection(spark, rows, "user_name string, url string, ts_ms long")
     path = os.path.join(tmp_dir, "collection")
     table.write.parquet(path)
     _drain(text_source.stream_collection(spark, path, table.schema), "collection_stream")
     got = sorted(tuple(r) for r in spark.table("collection_stream").collect())
-    assert got == [(0, "Mary", "./home", 1000), (1, "Bob", "./CART", 10), (2, None, "./pro", None),
-                   (3, "Bob", "./CART", 10)]
+    assert got == [(0, "Ines", "./faq", 70), (1, "Tariq", "./Map", 4), (2, None, "./blog", None),
+                   (3, "Tariq", "./Map", 4)]
+
+
+def test_table_stored_as_a_folder_streams_in_full(spark, sf0001, tmp_dir):
+    from streamlens.plans import streams
+
+    parts = spark.read.parquet(f"{sf0001}/click_events.parquet").repartitionByRange(4, "seq").sortWithinPartitions("seq")
+    parts.write.parquet(os.path.join(tmp_dir, "click_events.parquet"))
+    want = {r["user_name"]: r["count"] for r in parts.groupBy("user_name").count().collect()}
+    got = {r["user_name"]: r[1] for r in streams.user_click_totals_stream(spark, tmp_dir).collect()}
+    assert got == want
