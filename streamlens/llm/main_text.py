@@ -119,8 +119,7 @@ def block_inputs(blocks: list[Block]) -> np.ndarray:
         for name in block.path:
             row[_slot(name, PATH_SLOTS)] = 1
         words = block.text.lower().split()
-        for word in words:
-            row[PATH_SLOTS + _slot(word, WORD_SLOTS)] += 1 / len(words)
+        row[PATH_SLOTS:-MEASURES] = np.bincount([_slot(w, WORD_SLOTS) for w in words], minlength=WORD_SLOTS) / len(words)
         size = len(block.text)
         row[-MEASURES:] = np.log1p(size) / 6, block.linked / size, np.log1p(len(words)) / 4, block.text[-1] in ".!?"
     return rows
@@ -261,13 +260,23 @@ def train_labeller(steps: int = STEPS, pages: int = PAGES, seed: int = 3) -> Lab
     return model
 
 
-def main_text(html: str | None, model: Labeller) -> str:
-    """The article's blocks in page order, joined by spaces."""
-    blocks = page_blocks(html)
-    if not blocks:
-        return ""
-    scores = model.scores(block_inputs(blocks)[:, None, :])[:, 0]
-    return " ".join(block.text for block, score in zip(blocks, scores) if score >= 0.5)
+def main_texts(pages: list[str | None], model: Labeller) -> list[str]:
+    """For each page, the article's blocks in page order, joined by spaces.
+
+    Pages with equally many blocks are read side by side, so none needs padding.
+    """
+    parsed, texts = [page_blocks(html) for html in pages], [""] * len(pages)
+    alike: dict[int, list[int]] = {}
+    for k, blocks in enumerate(parsed):
+        alike.setdefault(len(blocks), []).append(k)
+    alike.pop(0, None)
+    for members in alike.values():
+        for at in range(0, len(members), 64):
+            some = members[at:at + 64]
+            scores = model.scores(np.stack([block_inputs(parsed[k]) for k in some], axis=1))
+            for k, own in zip(some, scores.T):
+                texts[k] = " ".join(block.text for block, score in zip(parsed[k], own) if score >= 0.5)
+    return texts
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -278,7 +287,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html, model.value) for html in batch.column("html").to_pylist()]
+            texts = main_texts(batch.column("html").to_pylist(), model.value)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                  pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
