@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -108,21 +109,32 @@ def page_blocks(html: str | None) -> list[Block]:
 
 
 @lru_cache(maxsize=65_536)
-def _slot(name: str, slots: int) -> int:
-    return zlib.crc32(name.encode("utf-8", "replace")) % slots
+def path_slots(path: tuple[str, ...]) -> list[int]:
+    """The distinct input slots of a tag path's names."""
+    return sorted({zlib.crc32(name.encode("utf-8", "replace")) % PATH_SLOTS for name in path})
+
+
+def content_inputs(blocks: list[Block]) -> np.ndarray:
+    """Shares of hashed words and measures, one row for each block."""
+    words = [list(map(zlib.crc32, block.text.lower().encode("utf-8", "replace").split())) for block in blocks]
+    counts, sizes = np.array([len(w) for w in words]), np.array([len(block.text) for block in blocks])
+    slots = np.fromiter(chain.from_iterable(words), dtype=np.int64, count=counts.sum()) % WORD_SLOTS
+    rows = np.empty((len(blocks), WORD_SLOTS + MEASURES), dtype=np.float32)
+    cells = np.repeat(np.arange(len(blocks)) * WORD_SLOTS, counts) + slots
+    rows[:, :WORD_SLOTS] = np.bincount(cells, minlength=len(blocks) * WORD_SLOTS).reshape(-1, WORD_SLOTS) / counts[:, None]
+    rows[:, WORD_SLOTS] = np.log1p(sizes) / 6
+    rows[:, WORD_SLOTS + 1] = np.array([block.linked for block in blocks]) / sizes
+    rows[:, WORD_SLOTS + 2] = np.log1p(counts) / 4
+    rows[:, WORD_SLOTS + 3] = [block.text[-1] in ".!?" for block in blocks]
+    return rows
 
 
 def block_inputs(blocks: list[Block]) -> np.ndarray:
     """One row of inputs for each block."""
-    rows = np.zeros((len(blocks), INPUTS), dtype=np.float32)
-    for row, block in zip(rows, blocks):
-        for name in block.path:
-            row[_slot(name, PATH_SLOTS)] = 1
-        words = block.text.lower().split()
-        row[PATH_SLOTS:-MEASURES] = np.bincount([_slot(w, WORD_SLOTS) for w in words], minlength=WORD_SLOTS) / len(words)
-        size = len(block.text)
-        row[-MEASURES:] = np.log1p(size) / 6, block.linked / size, np.log1p(len(words)) / 4, block.text[-1] in ".!?"
-    return rows
+    paths = np.zeros((len(blocks), PATH_SLOTS), dtype=np.float32)
+    for row, block in zip(paths, blocks):
+        row[path_slots(block.path)] = 1
+    return np.concatenate([paths, content_inputs(blocks)], axis=1)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -142,15 +154,15 @@ class Labeller:
         self.weights["out"] = rng.normal(0, 0.2, 2 * HIDDEN)
         self.weights["out_bias"] = np.zeros(1)
 
-    def _read(self, way: str, x: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after each step over ``x`` (steps, pages, inputs), and what training needs."""
-        w, steps = self.weights, []
-        gates_in = x @ w[f"{way}_in"] + w[f"{way}_bias"]
-        h = c = np.zeros((x.shape[1], HIDDEN))
-        states = np.empty((*x.shape[:2], HIDDEN))
-        for t in range(len(x)):
-            gates = gates_in[t] + h @ w[f"{way}_state"]
-            i, f, o = (_sigmoid(gates[:, k * HIDDEN:(k + 1) * HIDDEN]) for k in range(3))
+    def _read(self, way: str, gates_in: np.ndarray) -> tuple[np.ndarray, list]:
+        """States after each step, and what training needs; ``gates_in`` has (steps, pages, gates)."""
+        state_weights, steps = self.weights[f"{way}_state"], []
+        h = c = np.zeros((gates_in.shape[1], HIDDEN))
+        states = np.empty((*gates_in.shape[:2], HIDDEN))
+        for t in range(len(gates_in)):
+            gates = gates_in[t] + h @ state_weights
+            opened = _sigmoid(gates[:, :3 * HIDDEN])
+            i, f, o = (opened[:, k * HIDDEN:(k + 1) * HIDDEN] for k in range(3))
             g = np.tanh(gates[:, 3 * HIDDEN:])
             before_h, before_c = h, c
             c = f * c + i * g
@@ -159,13 +171,27 @@ class Labeller:
             steps.append((i, f, o, g, c, before_h, before_c))
         return states, steps
 
-    def scores(self, x: np.ndarray) -> np.ndarray:
-        on, back = self._read("on", x)[0], self._read("back", x[::-1])[0][::-1]
-        return _sigmoid(np.concatenate([on, back], axis=2) @ self.weights["out"] + self.weights["out_bias"])
+    def _gates(self, way: str, x: np.ndarray) -> np.ndarray:
+        return x @ self.weights[f"{way}_in"] + self.weights[f"{way}_bias"]
+
+    def scores(self, pages: list[list[Block]]) -> np.ndarray:
+        """The score of every block (blocks, pages) of pages with equally many blocks.
+
+        Few tag paths occur, so each one's part of the gates is summed once.
+        """
+        blocks = [page[t] for t in range(len(pages[0])) for page in pages]
+        numbers = {path: k for k, path in enumerate(dict.fromkeys(block.path for block in blocks))}
+        at, content, states = [numbers[block.path] for block in blocks], content_inputs(blocks), []
+        for way, turn in (("on", 1), ("back", -1)):
+            weights = self.weights[f"{way}_in"]
+            by_path = np.stack([weights[path_slots(path)].sum(axis=0) for path in numbers])
+            gates = by_path[at] + content @ weights[PATH_SLOTS:] + self.weights[f"{way}_bias"]
+            states.append(self._read(way, gates.reshape(-1, len(pages), 4 * HIDDEN)[::turn])[0][::turn])
+        return _sigmoid(np.concatenate(states, axis=2) @ self.weights["out"] + self.weights["out_bias"])
 
     def gradients(self, x: np.ndarray, wanted: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
         """Slopes of the mean log loss over the blocks that ``counts`` marks."""
-        runs = {"on": self._read("on", x), "back": self._read("back", x[::-1])}
+        runs = {"on": self._read("on", self._gates("on", x)), "back": self._read("back", self._gates("back", x[::-1]))}
         both = np.concatenate([runs["on"][0], runs["back"][0][::-1]], axis=2)
         error = (_sigmoid(both @ self.weights["out"] + self.weights["out_bias"]) - wanted) * counts / counts.sum()
         slopes = {"out": np.einsum("tp,tph->h", error, both), "out_bias": error.sum(keepdims=True).reshape(1)}
@@ -273,7 +299,7 @@ def main_texts(pages: list[str | None], model: Labeller) -> list[str]:
     for members in alike.values():
         for at in range(0, len(members), 64):
             some = members[at:at + 64]
-            scores = model.scores(np.stack([block_inputs(parsed[k]) for k in some], axis=1))
+            scores = model.scores([parsed[k] for k in some])
             for k, own in zip(some, scores.T):
                 texts[k] = " ".join(block.text for block, score in zip(parsed[k], own) if score >= 0.5)
     return texts

@@ -32,6 +32,8 @@ SHINGLE, PERCENT = 5, 80
 BANDS, BAND_HASHES = 9, 3
 #: Documents that are compared with each other at a time, from each of two blocks.
 BLOCK = 384
+#: Slots that the copies of one text are dealt into.
+CLASS_SLOTS = 16
 _STEP = 4096
 _MULTIPLIERS = np.random.default_rng(71).integers(1, 2**63, 2 * BANDS * BAND_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -153,9 +155,13 @@ def near_duplicates(docs: DataFrame, *, width: int = SHINGLE, percent: int = PER
     docs = docs.where("doc_id IS NOT NULL")
     sketches = sketch(docs, width).checkpoint()
     same = ["n_shingles", "sum_a", "sum_b"]
-    classes = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
+    classes = sketches.where("n_shingles > 0").groupBy(*same).agg(
+        F.min("doc_id").alias("id"), F.max("doc_id").alias("last")).where("id < last").drop("last")
+    # Copies look up their class in one of several slots, so that a large class is not one task's work.
+    slots = classes.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(CLASS_SLOTS - 1))))
+    dealt = sketches.select("doc_id", *same, F.pmod(F.xxhash64("doc_id"), F.lit(CLASS_SLOTS)).cast("int").alias("slot"))
     # A class's smallest id has its bands, too; equal sets have equal bands.
-    members = sketches.select("doc_id", *same).join(classes, same, "left").select(
+    members = dealt.join(slots, [*same, "slot"], "left").select(
         "doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("id")).checkpoint()
     heads = members.where("doc_id = id AND n_shingles > 0").select("id", "n_shingles")
     cells = shared_cells(heads.join(sketches.select(F.col("doc_id").alias("id"), "bands"), "id")).checkpoint()

@@ -26,7 +26,7 @@ def test_labeller_on_unseen_layouts():
     right = total = 0
     for _ in range(150):
         blocks, labels = main_text.generated_page(rng)
-        scores = model.scores(main_text.block_inputs(blocks)[:, None, :])[:, 0]
+        scores = model.scores([blocks])[:, 0]
         right, total = right + ((scores >= 0.5) == np.array(labels)).sum(), total + len(labels)
     assert right / total > 0.97
 
