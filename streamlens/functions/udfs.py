@@ -17,8 +17,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, DataType, IntegerType, LongType, StringType, StructField, StructType
 
 from streamlens.session import ship_package
@@ -70,18 +72,17 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], list], key: str, value_typ
     )
     needed = list(dict.fromkeys([key, *cols]))
 
-    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    arrow_schema = to_arrow_schema(schema)
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow keeps whole numbers exact beside nulls; pandas would turn them into floats.
         for batch in batches:
-            keys, poss, vals = [], [], []
-            for r in _records(batch):
-                for i, v in enumerate(fn({c: r[c] for c in cols}) or []):
-                    keys.append(r[key])
-                    poss.append(i)
-                    vals.append(v)
-            yield pd.DataFrame({key: pd.Series(keys, dtype=object), "pos": pd.Series(poss, dtype="int32"),
-                                "value": pd.Series(vals, dtype=object)})
-
-    return df.select(*needed).mapInPandas(per_batch, schema)
+            rows = [(r[key], i, v) for r in batch.to_pylist() for i, v in enumerate(fn({c: r[c] for c in cols}) or [])]
+            columns = list(zip(*rows)) or [[], [], []]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, f.type) for c, f in zip(columns, arrow_schema)], schema=arrow_schema)
+
+    return df.select(*needed).mapInArrow(per_batch, schema)
 
 
 def running_reduce(df: DataFrame, key: str, order_by: str, fn: Callable[[dict, dict], dict], schema: StructType,

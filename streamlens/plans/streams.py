@@ -175,7 +175,7 @@ def kafka_clicks_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct message of the clicks log landed as text in a table."""
     out, ck = _dirs(spark, "clicks-ingest")
     jobs.run_to_end(jobs.ingest_messages(_messages_stream(spark, data_dir), out, ck))
-    return _file_sink(spark, out)
+    return jobs.read_batches(spark, out)
 
 
 def click_line_etl(spark: SparkSession, data_dir: str) -> DataFrame:

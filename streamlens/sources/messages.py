@@ -41,14 +41,8 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str = "clicks
     )
 
 
-def distinct_messages(messages: DataFrame, dedup_window: str = "1 day") -> DataFrame:
-    """Keep one copy of each message.
-
-    On a stream the copies are matched within ``dedup_window`` of broker time, which
-    bounds the state kept; a batch table is deduplicated outright.
-    """
-    if messages.isStreaming:
-        return messages.withWatermark("kafka_ts", dedup_window).dropDuplicatesWithinWatermark(MESSAGE_ID)
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """Keep one copy of each message of a batch table."""
     return messages.dropDuplicates(MESSAGE_ID)
 
 

@@ -15,6 +15,8 @@ Every function returns the started ``StreamingQuery``; pass
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,10 +30,11 @@ from streamlens.functions.text import (
 )
 from streamlens.operators.scan import RunningAgg, plan_buckets, running_aggregate
 from streamlens.session import enable_state_store, ship_package
-from streamlens.sources.messages import distinct_messages, message_lines
+from streamlens.sources.messages import MESSAGE_ID, distinct_messages, message_lines
 from streamlens.streaming import state
 from streamlens.streaming.carry import (
     BatchCarry,
+    committed_attempt,
     committed_batches,
     literal,
     new_attempt,
@@ -354,12 +357,48 @@ def read_upserts(spark: SparkSession, folder: str, key: str, newest_by: str = "b
 
 # ---------------------------------------------------------------- message ingest and ETL
 
-def ingest_messages(messages: DataFrame, out: str, checkpoint: str, dedup_window: str = "1 day",
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Land each distinct message's text in a Parquet table (exactly-once file sink)."""
-    enable_state_store(messages.sparkSession)
-    lines = message_lines(distinct_messages(messages, dedup_window))
-    return _start(lines.writeStream.format("parquet").option("path", out), checkpoint, trigger)
+def _highest_offsets(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
+    """The highest offset of each topic partition in the batches before ``before``."""
+    path = committed_attempt(spark, folder, before - 1) if before > 0 else None
+    return None if path is None else spark.read.parquet(path)
+
+
+def _land_messages(messages: DataFrame, shape: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
+                   trigger: dict | None, partition_by: list[str], after: Callable[[str, int], None] | None = None) -> StreamingQuery:
+    """Write ``shape(new messages)`` of every micro-batch to ``out``, each message once.
+
+    A message above the highest landed offset of its topic partition is new, however late
+    its partition runs.  Only lower ones are looked up among the landed messages, whose
+    offsets are read from the lowest one in question on.
+    """
+    highs = f"{checkpoint.rstrip('/')}/highest-offsets"
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = distinct_messages(batch)
+        offsets = batch.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("highest"))
+        known = _highest_offsets(spark, highs, batch_id)
+        if known is not None:
+            again = batch.join(known, "kafka_partition").where("kafka_offset <= highest")
+            lowest = again.agg(F.min("kafka_offset")).first()[0]
+            earlier = {k: path for k, path in committed_batches(spark, out).items() if k < batch_id}
+            if lowest is not None and earlier:
+                landed = spark.read.schema("kafka_partition int, kafka_offset long").option("basePath", out) \
+                    .parquet(*earlier.values()).where(F.col("kafka_offset") >= lowest)
+                fresh = fresh.join(landed.select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
+            offsets = offsets.unionByName(known).groupBy("kafka_partition").agg(F.max("highest").alias("highest"))
+        path = new_attempt(out, batch_id)
+        shape(fresh).write.partitionBy(*partition_by).parquet(path)
+        if after is not None:
+            after(path, batch_id)
+        offsets.write.parquet(new_attempt(highs, batch_id))
+
+    return _start(messages.writeStream.foreachBatch(per_batch), checkpoint, trigger)
+
+
+def ingest_messages(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Land each distinct message's text in a table; read it with ``read_batches``."""
+    return _land_messages(messages, message_lines, out, checkpoint, trigger, [])
 
 
 def click_records(messages: DataFrame) -> DataFrame:
@@ -384,30 +423,28 @@ def click_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def click_line_etl(messages: DataFrame, out: str, checkpoint: str, publish=None, dedup_window: str = "1 day",
+def click_line_etl(messages: DataFrame, out: str, checkpoint: str, publish=None,
                    trigger: dict | None = None) -> StreamingQuery:
     """Parse, render and publish clicks; bad messages are quarantined with a reason.
 
     Each micro-batch is written once, partitioned by ``status``: ``ok`` rows carry the
     rendered line, ``quarantined`` rows keep the partition, offset and ``error``.
     ``publish(good_rows, batch_id)`` then sends the lines on (for example to a topic
-    with :func:`streamlens.sinks.outputs.write_topic`), reading the written rows, so
-    the stateful de-duplication runs once per batch.  See :func:`read_click_lines`.
+    with :func:`streamlens.sinks.outputs.write_topic`), reading the written rows.
+    See :func:`read_click_lines`.
     """
-    enable_state_store(messages.sparkSession)
-    records = click_records(distinct_messages(messages, dedup_window)).withColumn(
-        "status", F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("quarantined"))
-    )
+    spark = messages.sparkSession
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        path = new_attempt(out, batch_id)
-        batch.write.partitionBy("status").parquet(path)
-        if publish is not None:
-            # An empty batch (one that only advances the watermark) writes no files.
-            good = batch.sparkSession.read.schema(batch.schema).parquet(path).where(F.col("status") == "ok")
-            publish(good.drop("status", "error"), batch_id)
+    def records(batch: DataFrame) -> DataFrame:
+        status = F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("quarantined"))
+        return click_records(batch).withColumn("status", status)
+
+    def send(path: str, batch_id: int) -> None:
+        # A batch without new messages writes no files, so the columns are named here.
+        good = spark.read.schema(records(messages).schema).parquet(path).where(F.col("status") == "ok")
+        publish(good.drop("status", "error"), batch_id)
 
-    return _start(records.writeStream.foreachBatch(per_batch), checkpoint, trigger)
+    return _land_messages(messages, records, out, checkpoint, trigger, ["status"], send if publish else None)
 
 
 def read_click_lines(spark: SparkSession, out: str, quarantined: bool = False) -> DataFrame:
