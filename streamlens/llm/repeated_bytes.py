@@ -34,6 +34,8 @@ LENGTH, TRIGGER = 50, 20
 BLOCK_BYTES = 2 << 20
 #: Bytes of text for each part that triggers are dealt into.
 PART_BYTES = 16 << 20
+#: Slots that the copies of one text are dealt into.
+COPY_SLOTS = 16
 _ODD = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(23).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -234,7 +236,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", size.alias("n_bytes"), F.unhex(F.sha2(whole, 256)).alias("digest"),
                         F.when(size < LENGTH, whole).otherwise(F.lit(b"")).alias("kept"))
     firsts = keyed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = keyed.join(firsts, "digest").where(F.col("doc_id") > F.col("first")).select("doc_id", "n_bytes", "kept").checkpoint()
+    # Copies look up their first in one of several slots, so that a large group is not one task's work.
+    slots = firsts.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(COPY_SLOTS - 1))))
+    dealt = keyed.withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_SLOTS)).cast("int"))
+    copies = dealt.join(slots, ["digest", "slot"]).where(F.col("doc_id") > F.col("first")) \
+        .select("doc_id", "n_bytes", "kept").checkpoint()
 
     blocks = pack_blocks(docs.join(copies.select("doc_id"), "doc_id", "left_anti")).checkpoint()
     parts = max(8, (keyed.agg(F.sum("n_bytes")).first()[0] or 0) // PART_BYTES)
