@@ -157,7 +157,9 @@ def shared_triggers(blocks: DataFrame, parts: int) -> DataFrame:
                   for s, b in zip(table.column("shared").to_pylist(), bits)]
         everything = np.sort(np.concatenate(bits))
         several = np.unique(everything[1:][everything[1:] == everything[:-1]])
-        flags = [np.packbits(s | np.isin(b, several)).tobytes() for s, b in zip(shared, bits)]
+        # A last value that no search goes past; searching costs a block only its own triggers.
+        fence = np.append(several.astype(np.uint64), np.uint64(2**32))
+        flags = [np.packbits(s | (fence[np.searchsorted(several, b)] == b)).tobytes() for s, b in zip(shared, bits)]
         return pa.table({"block": table.column("block"), "part": table.column("part"), "shared": pa.array(flags, pa.binary())})
 
     sent = blocks.mapInArrow(send, "part int, block long, bits binary, shared binary")
