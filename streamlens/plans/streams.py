@@ -24,19 +24,19 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.stream_table(spark, data_dir, "click_events", tables.CLICK_SCHEMA, max_files_per_trigger=1)
+    return tables.stream_table(spark, data_dir, "click_events", tables.CLICK_SCHEMA)
 
 
 def _numbers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.stream_table(spark, data_dir, "number_feed", tables.NUMBER_SCHEMA, max_files_per_trigger=1)
+    return tables.stream_table(spark, data_dir, "number_feed", tables.NUMBER_SCHEMA)
 
 
 def _lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.stream_table(spark, data_dir, "text_lines", tables.TEXT_LINE_SCHEMA, max_files_per_trigger=1)
+    return tables.stream_table(spark, data_dir, "text_lines", tables.TEXT_LINE_SCHEMA)
 
 
 def _messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.stream_table(spark, data_dir, "click_messages", tables.MESSAGE_SCHEMA, max_files_per_trigger=1)
+    return tables.stream_table(spark, data_dir, "click_messages", tables.MESSAGE_SCHEMA)
 
 
 def _file_sink(spark: SparkSession, out: str) -> DataFrame:
@@ -47,28 +47,28 @@ def running_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's running click count over a click stream, one row per click."""
     out, ck = _dirs(spark, "running-count-stream")
     jobs.run_to_end(jobs.running_count(_clicks_stream(spark, data_dir), out, ck))
-    return _file_sink(spark, out)
+    return read_batches(spark, out)
 
 
 def running_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total per shard over an integer stream, one row per number."""
     out, ck = _dirs(spark, "running-sum-stream")
     jobs.run_to_end(jobs.running_sum(_numbers_stream(spark, data_dir), out, ck))
-    return _file_sink(spark, out)
+    return read_batches(spark, out)
 
 
 def running_max_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per click, the user's largest event time so far on the user's first URL."""
     out, ck = _dirs(spark, "running-max-stream")
     jobs.run_to_end(jobs.running_max(_clicks_stream(spark, data_dir), out, ck))
-    return _file_sink(spark, out)
+    return read_batches(spark, out)
 
 
 def running_max_by_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per click, the user's click with the latest event time so far."""
     out, ck = _dirs(spark, "running-max-by-stream")
     jobs.run_to_end(jobs.running_max_by(_clicks_stream(spark, data_dir), out, ck))
-    return _file_sink(spark, out)
+    return read_batches(spark, out)
 
 
 def running_leader_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def wordcount_bounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running count per word emitted at every occurrence, over a finite line stream."""
     out, ck = _dirs(spark, "wordcount-bounded-stream")
     jobs.run_to_end(jobs.word_occurrences(_lines_stream(spark, data_dir).select("value"), out, ck))
-    return _file_sink(spark, out)
+    return read_batches(spark, out)
 
 
 def user_window_counts_stream(spark: SparkSession, data_dir: str, delay_ms: int = 2000) -> DataFrame:

@@ -1,8 +1,7 @@
 """Streaming jobs: each starts a checkpointed query from a streaming DataFrame.
 
-* Keyed rolling aggregates run ``transformWithStateInPandas`` (state per key) and
-  append to a Parquet file sink, whose commit log makes output exactly-once
-  across restarts.
+* Keyed rolling aggregates run the prefix scan on every micro-batch and keep each
+  key's values between batches (:mod:`streamlens.streaming.rolling`).
 * Global rolling aggregates and audits run in ``foreachBatch`` over the prefix
   scan with a one-row carry between batches (:mod:`streamlens.streaming.carry`).
 * Keyed tables (totals, latest values) are maintained as upsert logs: each
@@ -31,7 +30,6 @@ from streamlens.functions.text import (
 from streamlens.operators.scan import RunningAgg, plan_buckets, running_aggregate
 from streamlens.session import enable_state_store, ship_package
 from streamlens.sources.messages import MESSAGE_ID, distinct_messages, message_lines
-from streamlens.streaming import state
 from streamlens.streaming.carry import (
     BatchCarry,
     committed_attempt,
@@ -42,6 +40,7 @@ from streamlens.streaming.carry import (
     read_batches,
     write_batch,
 )
+from streamlens.streaming.rolling import count_up, roll
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -63,56 +62,58 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-# ---------------------------------------------------------------- keyed rolling state
+# ---------------------------------------------------------------- keyed rolling values
 
-def _keyed(df: DataFrame, key: str, processor, schema: str, out: str, checkpoint: str,
-           trigger: dict | None, slots: int = state.DEFAULT_SLOTS) -> StreamingQuery:
-    """Group rows by the state slot of ``key`` and append the processor's rows to ``out``."""
-    ship_package(df.sparkSession)
-    enable_state_store(df.sparkSession)
-    rolled = state.with_slot(df, key, slots).groupBy(state.SLOT).transformWithStateInPandas(
-        statefulProcessor=processor, outputStructType=schema, outputMode="Append", timeMode="None"
-    )
-    return _start(rolled.writeStream.format("parquet").option("path", out), checkpoint, trigger)
+def _keyed(df: DataFrame, key: str, order: str, values: dict, out: str, checkpoint: str, trigger: dict | None,
+           columns: list) -> StreamingQuery:
+    """Write ``columns`` of every row, with its key's running ``values``; read them with ``read_batches``."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        rows = roll(batch, batch_id, key, order, values, f"{checkpoint.rstrip('/')}/rolling")
+        write_batch(rows.select(*columns), out, batch_id)
+        batch.unpersist()
+
+    return _start(df.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
-def running_count(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                  slots: int = state.DEFAULT_SLOTS) -> StreamingQuery:
+def running_count(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per click: the user's running click count (users exact, null one user)."""
-    return _keyed(clicks.select("seq", "user_name"), "user_name", state.RunningCount("user_name", "seq"),
-                  "seq long, user_name string, cnt long", out, checkpoint, trigger, slots)
+    values = {"cnt": ("sum", F.lit(1).cast("long"))}
+    return _keyed(clicks.select("seq", "user_name"), "user_name", "seq", values, out, checkpoint, trigger,
+                  ["seq", "user_name", "cnt"])
 
 
-def running_sum(numbers: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                slots: int = state.DEFAULT_SLOTS) -> StreamingQuery:
+def running_sum(numbers: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per number: the running 64-bit total of its shard."""
-    return _keyed(numbers.select("num_id", "src_shard", "value"), "src_shard",
-                  state.RunningSum("src_shard", "num_id", "value"),
-                  "num_id long, src_shard int, total long", out, checkpoint, trigger, slots)
+    values = {"total": ("sum", F.col("value").cast("long"))}
+    return _keyed(numbers.select("num_id", "src_shard", "value"), "src_shard", "num_id", values, out, checkpoint,
+                  trigger, ["num_id", "src_shard", "total"])
 
 
-def running_max(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                slots: int = state.DEFAULT_SLOTS) -> StreamingQuery:
+def running_max(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per click: the user's largest event time so far, on the user's first URL."""
-    return _keyed(clicks.select("seq", "user_name", "url", "ts_ms"), "user_name",
-                  state.RunningMax("user_name", "seq", "ts_ms", "url"),
-                  "seq long, user_name string, url string, ts_ms long", out, checkpoint, trigger, slots)
+    values = {"first": ("min", F.struct("seq", "url")), "latest": ("max", F.col("ts_ms"))}
+    return _keyed(clicks.select("seq", "user_name", "url", "ts_ms"), "user_name", "seq", values, out, checkpoint,
+                  trigger, ["seq", "user_name", F.col("first.url").alias("url"), F.col("latest").alias("ts_ms")])
 
 
-def running_max_by(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                   slots: int = state.DEFAULT_SLOTS) -> StreamingQuery:
-    """Per click: the user's click with the latest event time so far."""
-    return _keyed(clicks.select("seq", "user_name", "url", "ts_ms"), "user_name",
-                  state.RunningMaxBy("user_name", "seq", "ts_ms", "url"),
-                  "seq long, user_name string, max_seq long, url string, ts_ms long", out, checkpoint, trigger, slots)
+def running_max_by(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per click: the user's click with the latest event time so far, the earlier one on a tie."""
+    best = F.struct("ts_ms", (-F.col("seq")).alias("back"), "url")
+    return _keyed(clicks.select("seq", "user_name", "url", "ts_ms"), "user_name", "seq", {"best": ("max", best)}, out,
+                  checkpoint, trigger, ["seq", "user_name", (-F.col("best.back")).alias("max_seq"),
+                                        F.col("best.url").alias("url"), F.col("best.ts_ms").alias("ts_ms")])
 
 
-def word_occurrences(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                     slots: int = state.DEFAULT_SLOTS) -> StreamingQuery:
+def word_occurrences(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per token occurrence: ``(word, count so far)``; a word seen n times yields 1..n."""
     tokens = lines.select(F.explode(split_words(F.col("value"))).alias("word"))
-    return _keyed(tokens, "word", state.RunningCount("word", None), "word string, cnt long", out, checkpoint,
-                  trigger, slots)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(count_up(batch, batch_id, "word", "cnt", f"{checkpoint.rstrip('/')}/rolling"), out, batch_id)
+
+    return _start(tokens.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- global rolling state
@@ -234,35 +235,27 @@ def watermark_periodic(clicks: DataFrame, out: str, checkpoint: str, delay_ms: i
     return _start(clicks.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
-def most_active_user(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                     slots: int = state.DEFAULT_SLOTS) -> StreamingQuery:
+def most_active_user(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per click: the user with the most clicks so far (newer pair winning ties).
 
-    Per-user counts are keyed state; the global leader is a scan of each batch's
-    pairs with the previous leader carried in.  The pairs of a batch are first
-    written under the checkpoint, so the scan never re-runs the stateful step.
+    The pairs of user and count of a batch are first written under the checkpoint; the
+    global leader is a scan over them with the previous leader carried in.
     """
     spark = clicks.sparkSession
-    ship_package(spark)
-    enable_state_store(spark)
     carry = BatchCarry(spark, f"{checkpoint}/carry")
-    pairs = state.with_slot(clicks.select("seq", "user_name"), "user_name", slots).groupBy(state.SLOT)
-    pairs = pairs.transformWithStateInPandas(
-        statefulProcessor=state.RunningCount("user_name", "seq"), outputStructType="seq long, user_name string, cnt long",
-        outputMode="Append", timeMode="None",
-    )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = new_attempt(f"{checkpoint}/pairs", batch_id)
-        batch.write.parquet(staged)
-        rows = spark.read.parquet(staged)
+        batch = batch.persist()
+        counted = roll(batch, batch_id, "user_name", "seq", {"cnt": ("sum", F.lit(1).cast("long"))}, f"{checkpoint}/rolling")
+        rows = spark.read.parquet(write_batch(counted, f"{checkpoint}/pairs", batch_id))
+        batch.unpersist()
         best = F.struct(F.col("cnt").alias("c"), F.col("seq").alias("s"), F.col("user_name").alias("u"))
         rows = rows.select("seq", best.alias("__pair"))
         merged, prev = _global_scan(spark, rows, batch_id, carry, "seq", {"lead": RunningAgg("max", F.col("__pair"))})
         write_batch(merged.select("seq", F.col("lead.u").alias("user_name"), F.col("lead.c").alias("cnt")), out, batch_id)
         _save_carry(spark, rows, batch_id, carry, prev, {"lead": ("max", "__pair")})
 
-    return _start(pairs.writeStream.foreachBatch(per_batch), checkpoint, trigger)
+    return _start(clicks.select("seq", "user_name").writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- keyed tables (upsert logs)

@@ -95,8 +95,12 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "events")
 
 
+#: Bytes of files in one micro-batch.
+BATCH_BYTES = 8 << 30
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Read one table of ``data_dir`` as a file stream.
 
     A table stored as a folder of part files is read as it is.  For a table that is one
@@ -104,9 +108,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructTy
     """
     if schema is None:
         schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if files.exists(path) and files.getFileStatus(path).isDirectory():

@@ -187,7 +187,7 @@ def test_package_is_shipped_to_workers(spark):
     session.ship_package(spark)
     archive = spark.sparkContext.environment["PYTHONPATH"].split(os.pathsep)[0]
     names = zipfile.ZipFile(archive).namelist()
-    assert "streamlens/__init__.py" in names and "streamlens/streaming/state.py" in names
+    assert "streamlens/__init__.py" in names and "streamlens/streaming/jobs.py" in names
     assert not any("__pycache__" in n for n in names)
 
 

@@ -43,14 +43,14 @@ def test_keyed_running_streams_survive_restarts(spark, odd_dir, odd_clicks, tmp_
     out = os.path.join(tmp_dir, "out")
     _run_in_groups(spark, _groups(odd_clicks, "seq"), tables.CLICK_SCHEMA, tmp_dir,
                    lambda s, ck: jobs.running_count(s, out, ck))
-    assert spark_rows(spark.read.parquet(out)) == spark_rows(clicks.running_count(spark, odd_dir))
+    assert spark_rows(read_batches(spark, out)) == spark_rows(clicks.running_count(spark, odd_dir))
 
 
 def test_max_by_stream_survives_restarts(spark, odd_dir, odd_clicks, tmp_dir):
     out = os.path.join(tmp_dir, "out")
     _run_in_groups(spark, _groups(odd_clicks, "seq"), tables.CLICK_SCHEMA, tmp_dir,
                    lambda s, ck: jobs.running_max_by(s, out, ck))
-    assert spark_rows(spark.read.parquet(out)) == spark_rows(clicks.running_max_by(spark, odd_dir))
+    assert spark_rows(read_batches(spark, out)) == spark_rows(clicks.running_max_by(spark, odd_dir))
 
 
 def test_most_active_user_stream_survives_restarts(spark, odd_dir, odd_clicks, tmp_dir):
