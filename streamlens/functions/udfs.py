@@ -1,7 +1,7 @@
 """Caller-supplied Python functions applied to DataFrames, Arrow-batched.
 
-* :func:`map_rows`      -- one-to-one function with a declared result type (pandas UDF)
-* :func:`filter_rows`   -- predicate; false or null drops the row (pandas UDF)
+* :func:`map_rows`      -- one-to-one function with a declared result type
+* :func:`filter_rows`   -- predicate; false or null drops the row
 * :func:`flat_map_rows` -- one-to-many function, zero or more values per row
 * :func:`running_reduce` -- fold of a reduce function over each key's rows in order
 * :func:`map_with_setup` -- per-row function with per-task ``open``/``close`` hooks and
@@ -16,43 +16,41 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import BooleanType, DataType, IntegerType, LongType, StringType, StructField, StructType
 
 from streamlens.session import ship_package
 
 
-def _records(pdf: pd.DataFrame) -> list[dict]:
-    """Rows of a pandas batch as dicts with None for missing values."""
-    clean = pdf.astype(object).where(pdf.notna(), None)
-    return clean.to_dict("records")
+def _batch(rows: list[dict], schema: StructType) -> pa.RecordBatch:
+    """Rows as an Arrow batch; Arrow keeps whole numbers exact beside nulls, unlike pandas."""
+    return pa.RecordBatch.from_pylist(rows, schema=to_arrow_schema(schema))
+
+
+def _row_function(fn: Callable[[dict], object], return_type: DataType | str, cols: list[str]) -> Column:
+    """A column of ``fn(row)`` over the ``cols`` values."""
+    result_type = to_arrow_type(DataType.fromDDL(return_type) if isinstance(return_type, str) else return_type)
+
+    @F.arrow_udf(return_type)
+    def apply(rows: pa.Array) -> pa.Array:
+        return pa.array([fn(r) for r in rows.to_pylist()], result_type)
+
+    return apply(F.struct(*[F.col(c) for c in cols]))
 
 
 def map_rows(df: DataFrame, fn: Callable[[dict], object], return_type: DataType | str, cols: list[str],
              out: str = "result", keep: list[str] | None = None) -> DataFrame:
     """Add ``out = fn(row)`` for each row, ``row`` holding the ``cols`` values."""
     ship_package(df.sparkSession)
-
-    @F.pandas_udf(return_type)
-    def apply(batch: pd.DataFrame) -> pd.Series:
-        return pd.Series([fn(r) for r in _records(batch)], index=batch.index)
-
-    result = apply(F.struct(*[F.col(c) for c in cols])).alias(out)
-    return df.select(*(keep if keep is not None else df.columns), result)
+    return df.select(*(keep if keep is not None else df.columns), _row_function(fn, return_type, cols).alias(out))
 
 
 def predicate_column(fn: Callable[[dict], bool], cols: list[str]) -> Column:
     """A boolean column of ``fn(row)`` over the ``cols`` values."""
-
-    @F.pandas_udf("boolean")
-    def apply(batch: pd.DataFrame) -> pd.Series:
-        return pd.Series([fn(r) for r in _records(batch)], index=batch.index, dtype="boolean")
-
-    return apply(F.struct(*[F.col(c) for c in cols]))
+    return _row_function(fn, "boolean", cols)
 
 
 def filter_rows(df: DataFrame, fn: Callable[[dict], bool], cols: list[str]) -> DataFrame:
@@ -112,19 +110,19 @@ def running_reduce(df: DataFrame, key: str, order_by: str, fn: Callable[[dict, d
     parts = keyed.repartition(num_partitions, "__k") if num_partitions else keyed.repartition("__k")
     ordered = parts.sortWithinPartitions("__k", order_by).drop("__k")
 
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_key, acc = object(), None
         for batch in batches:
             out = []
-            for r in _records(batch):
+            for r in batch.to_pylist():
                 if r[key] != current_key:
                     current_key, acc = r[key], {f: r.get(f) for f in fields}
                 else:
                     acc = fn(acc, r)
                 out.append({order_by: r[order_by], **{f: acc.get(f) for f in fields if f != order_by}})
-            yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
+            yield _batch(out, out_schema)
 
-    return ordered.mapInPandas(per_partition, out_schema)
+    return ordered.mapInArrow(per_partition, out_schema)
 
 
 def _split_running_reduce(df: DataFrame, key: str, order_by: str, fn: Callable[[dict, dict], dict],
@@ -148,16 +146,14 @@ def _split_running_reduce(df: DataFrame, key: str, order_by: str, fn: Callable[[
     keyed = df.withColumn("__k", k).join(F.broadcast(hot), ["__k"], "left")
     keyed = keyed.withColumn("__hot", F.coalesce(F.col("__hot"), F.lit(False)))
     keyed = keyed.withColumn("__b", F.when(F.col("__hot"), buckets.of(order_by)).otherwise(F.lit(0).cast("long")))
-    ordered = keyed.repartition("__k", "__b").sortWithinPartitions("__k", "__b", order_by).drop("__k")
-
     local_schema = StructType([*out_schema.fields, StructField("__key", key_type), StructField("__b", LongType()),
                                StructField("__hot", BooleanType())])
 
-    def fold_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, acc = object(), None
         for batch in batches:
             out = []
-            for r in _records(batch):
+            for r in batch.to_pylist():
                 chunk = (r[key], r["__b"])
                 if chunk != current:
                     current, acc = chunk, {f: r.get(f) for f in names}
@@ -165,47 +161,44 @@ def _split_running_reduce(df: DataFrame, key: str, order_by: str, fn: Callable[[
                     acc = fn(acc, r)
                 out.append({order_by: r[order_by], **{f: acc.get(f) for f in names},
                             "__key": r[key], "__b": r["__b"], "__hot": r["__hot"]})
-            yield pd.DataFrame(out, columns=[f.name for f in local_schema.fields])
+            yield _batch(out, local_schema)
 
-    local = ordered.mapInPandas(fold_chunks, local_schema)
-    if hot.count() == 0:
-        # No key was split: every chunk is a whole key, so the chunk folds are final.
-        return local.select(*[f.name for f in out_schema.fields])
+    def fold(rows: DataFrame) -> DataFrame:
+        ordered = rows.repartition("__k", "__b").sortWithinPartitions("__k", "__b", order_by).drop("__k")
+        return ordered.mapInArrow(fold_chunks, local_schema)
 
+    local = fold(keyed)
     # Each hot key's chunk results, folded in chunk order into the carry of later chunks.
-    last = local.where(F.col("__hot")).groupBy("__key", "__b").agg(
+    last = fold(keyed.where("__hot")).groupBy("__key", "__b").agg(
         F.max_by(F.struct(*names), F.col(order_by)).alias("__s"))
     last = last.select("__key", "__b", *[F.col(f"__s.{n}").alias(n) for n in names])
     carry_schema = StructType([StructField("__key", key_type), StructField("__b", LongType()),
                                *[StructField(f"__c_{f.name}", f.dataType) for f in acc_fields]])
 
-    def fold_carry(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("__b", kind="stable")
-        recs = _records(pdf[names])
-        chunk_ids = pdf["__b"].tolist()
-        owner = _records(pdf[["__key"]])[0]["__key"]
+    def fold_carry(chunks: pa.Table) -> pa.Table:
         out, acc = [], None
-        for b, r in zip(chunk_ids, recs):
+        for chunk in chunks.sort_by("__b").to_pylist():
+            r = {n: chunk[n] for n in names}
             if acc is not None:
-                out.append({"__key": owner, "__b": b, **{f"__c_{n}": acc.get(n) for n in names}})
-            acc = dict(r) if acc is None else fn(acc, r)
-        return pd.DataFrame(out, columns=[f.name for f in carry_schema.fields])
+                out.append({"__key": chunk["__key"], "__b": chunk["__b"], **{f"__c_{n}": acc.get(n) for n in names}})
+            acc = r if acc is None else fn(acc, r)
+        return pa.Table.from_batches([_batch(out, carry_schema)])
 
-    carry = last.groupBy("__key").applyInPandas(fold_carry, carry_schema).withColumnRenamed("__key", "__ck") \
+    carry = last.groupBy("__key").applyInArrow(fold_carry, carry_schema).withColumnRenamed("__key", "__ck") \
         .withColumnRenamed("__b", "__cb")
     joined = local.join(carry, local["__key"].eqNullSafe(carry["__ck"]) & (local["__b"] == carry["__cb"]), "left")
 
-    def apply_carry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def apply_carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for r in _records(batch):
+            for r in batch.to_pylist():
                 acc = {n: r[n] for n in names}
                 if r["__cb"] is not None:
                     acc = fn({n: r[f"__c_{n}"] for n in names}, acc)
                 out.append({order_by: r[order_by], **{n: acc.get(n) for n in names}})
-            yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
+            yield _batch(out, out_schema)
 
-    return joined.mapInPandas(apply_carry, out_schema)
+    return joined.mapInArrow(apply_carry, out_schema)
 
 
 def map_with_setup(df: DataFrame, make: Callable[[], object], return_type: DataType, key: str,
@@ -222,7 +215,7 @@ def map_with_setup(df: DataFrame, make: Callable[[], object], return_type: DataT
     )
     needed = list(dict.fromkeys([key, *cols]))
 
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
@@ -232,17 +225,11 @@ def map_with_setup(df: DataFrame, make: Callable[[], object], return_type: DataT
             fn.open(index)
         try:
             for batch in batches:
-                recs = _records(batch)
-                yield pd.DataFrame(
-                    {
-                        key: batch[key],
-                        out: pd.Series([fn.map({c: r[c] for c in cols}) for r in recs], dtype=object),
-                        task_col: pd.Series([index] * len(recs), dtype="int32"),
-                    }
-                )
+                yield _batch([{key: r[key], out: fn.map({c: r[c] for c in cols}), task_col: index}
+                              for r in batch.to_pylist()], schema)
         finally:
             if hasattr(fn, "close"):
                 fn.close()
 
-    return df.select(*needed).mapInPandas(per_partition, schema)
+    return df.select(*needed).mapInArrow(per_partition, schema)
 
