@@ -55,6 +55,12 @@ def _start(writer, checkpoint: str, trigger: dict | None):
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
+def start_batches(df: DataFrame, per_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Call ``per_batch(batch, batch_id)`` for every micro-batch."""
+    return _start(df.writeStream.foreachBatch(per_batch), checkpoint, trigger)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish, re-raising its failure."""
     query.awaitTermination()
@@ -286,19 +292,24 @@ def word_counts(lines: DataFrame, out: str, checkpoint: str, trigger: dict | Non
 
 
 def latest_by_order(df: DataFrame, key: str, value: str, order: str, out: str, checkpoint: str,
-                    trigger: dict | None = None, compact_every: int = 0) -> StreamingQuery:
+                    trigger: dict | None = None, compact_every: int = 0,
+                    deliver: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
     """Per key, ``value`` of the row with the largest ``order``, merged from every batch.
 
     Stateless per batch: each batch's per-key winner is appended to its own
     sub-folder, and the table is the winner over all batches, so batches may come
-    in any order and replays change nothing.
+    in any order and replays change nothing.  ``deliver`` is called after each batch with
+    the table's rows of the batch's keys.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         winners = batch.where(F.col(key).isNotNull() & F.col(value).isNotNull()).groupBy(key).agg(
             F.max(order).alias(order), F.max_by(value, order).alias(value)
         )
-        write_batch(winners, out, batch_id)
-        _maybe_compact(batch.sparkSession, out, key, order, batch_id, compact_every)
+        spark = batch.sparkSession
+        path = write_batch(winners, out, batch_id)
+        _maybe_compact(spark, out, key, order, batch_id, compact_every)
+        if deliver is not None:
+            deliver(read_upserts(spark, out, key, newest_by=order).join(spark.read.parquet(path), key, "left_semi"))
 
     return _start(df.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
