@@ -482,6 +482,20 @@ def windowed_counts_with_drop(clicks: DataFrame, out: str, checkpoint: str, dela
     return _start(counted.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, trigger)
 
 
+def with_discarded(kept: DataFrame, clicks: DataFrame, window: str = "1 minute") -> DataFrame:
+    """Add ``discarded`` to the windows of :func:`windowed_counts_with_drop`, from all ``clicks`` of the stream.
+
+    A closed window whose clicks all came too late has none in ``clicks``.
+    """
+    arrived = clicks.where(F.col("ts_ms").isNotNull()).groupBy(F.window(F.timestamp_millis("ts_ms"), window).alias("w")) \
+        .agg(F.count(F.lit(1)).alias("arrived"))
+    arrived = arrived.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "arrived")
+    closed = arrived.join(F.broadcast(kept.agg(F.max("window_end").alias("closed"))), F.col("window_end") <= F.col("closed"))
+    counted = F.coalesce(F.col("clicks"), F.lit(0).cast("long"))
+    return closed.join(kept, ["window_start", "window_end"], "left").select(
+        "window_start", "window_end", counted.alias("clicks"), (F.col("arrived") - counted).alias("discarded"))
+
+
 def windowed_user_counts(clicks: DataFrame, out: str, checkpoint: str, delay_ms: int = 2000,
                          window: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
     """Clicks per user and tumbling event-time window, each window emitted once final.
