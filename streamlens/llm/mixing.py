@@ -3,7 +3,7 @@
 Each source gets a target number of words.  Whole passes over a source are taken first;
 the rest of its target is a subset-sum problem over the exact document lengths.  Documents
 are counted by length, a share of every length is taken so that the mix looks like the
-source, and a bounded knapsack over the documents left fills the last few thousand words.
+source, and a bounded knapsack over the documents left fills the rest as far as any mix can.
 Which documents of a length are taken follows from a seeded hash of the document id.
 
 Null texts have no words.  A null source is a source of its own, ordered last.  Equal rows
@@ -25,7 +25,7 @@ from streamlens.tables import read_table
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Words of the mix as a share of all words, and copies of a document at most.
 SHARE, MOST_COPIES = 1.5, 2
-#: Words left for the knapsack to fit.
+#: Words that the knapsack fits at first, at least.
 FIT_WORDS = 2048
 
 
@@ -71,52 +71,70 @@ def source_targets(sources: DataFrame, weights: Sequence[float], share: float, m
     return weighted.select("source", "source_size", F.least(full, F.col("weight") * level).alias("target"))
 
 
-def fit_counts(sizes: np.ndarray, counts: np.ndarray, budget: int, fit_words: int = FIT_WORDS) -> np.ndarray:
-    """How many documents of each length to take so that their words come close to ``budget``.
-
-    ``sizes`` are distinct and positive.  From the longest length down, a proportional share
-    is taken while keeping ``fit_words`` back; the knapsack then finds the largest
-    reachable sum, up to what is left, with the documents not taken yet.
-    """
-    order = np.argsort(-sizes)
-    sizes, counts = sizes[order], counts[order]
-    words = sizes * counts
-    taken = np.zeros(len(sizes), dtype=np.int64)
-    budget = int(min(budget, words.sum()))
-    rate = max(0, budget - fit_words) / max(1, int(words.sum()))
-    goal = used = 0.0
-    for k, size in enumerate(sizes):
+def _share(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """A proportional share of every length, from the longest down, of at most ``budget`` words."""
+    words, taken = sizes * counts, np.zeros(len(sizes), dtype=np.int64)
+    rate, goal, used = max(0, budget) / max(1, int(words.sum())), 0.0, 0
+    for k, size in enumerate(sizes.tolist()):
         goal += rate * words[k]
         taken[k] = min(counts[k], max(0, int((goal - used) // size)))
-        used += taken[k] * size
-    left = int(budget - (taken * sizes).sum())
+        used += int(taken[k]) * size
+    return taken
 
-    # made_by[s]: the length whose copy completes sum s, of which copies[s] were used in a row.
-    free = counts - taken
+
+def _fill(sizes: np.ndarray, free: np.ndarray, left: int) -> tuple[np.ndarray, int]:
+    """Bounded knapsack: documents with the largest reachable sum up to ``left``, and what it misses."""
     reached = np.zeros(left + 1, dtype=bool)
     reached[0] = True
-    made_by = np.full(left + 1, -1, dtype=np.int64)
+    made_by = np.full(left + 1, -1, dtype=np.int32)  # the length whose copy completes a sum
     for k in np.flatnonzero((sizes <= left) & (free > 0)):
         if reached[left]:
             break
         size, most = int(sizes[k]), int(min(free[k], left // sizes[k]))
-        front, step = reached.copy(), 0
-        while step < most:
-            moved = np.zeros_like(front)
-            moved[size:] = front[:-size]
-            front = moved & ~reached
-            if not front.any():
-                break
-            made_by[front] = k
-            reached |= front
-            step += 1
-    at = int(np.flatnonzero(reached)[-1])
+        now, copies = reached.copy(), 0
+        while copies < most:
+            more = min(copies + 1, most - copies)
+            now[more * size:] |= now[:-more * size]
+            copies += more
+        made_by[now & ~reached] = k
+        reached = now
+    at = left - int(reached[::-1].argmax())
+    missed, chosen = left - at, np.zeros(len(sizes), dtype=np.int64)
     while at:
-        taken[made_by[at]] += 1
+        chosen[made_by[at]] += 1
         at -= int(sizes[made_by[at]])
-    back = np.empty_like(taken)
-    back[order] = taken
-    return back
+    return chosen, missed
+
+
+def fit_counts(sizes: np.ndarray, counts: np.ndarray, budget: int, fit_words: int = FIT_WORDS) -> np.ndarray:
+    """How many documents of each length to take for the largest sum of words up to ``budget``.
+
+    ``sizes`` are distinct and positive.  A proportional share of every length is taken, and the
+    knapsack fills the words kept back: at first ``fit_words`` or the longest document, then
+    twice as many each time, until it meets the budget or no mix can come closer.
+
+    The share misses the budget by less than the longest length L.  Put in the right order, the
+    changes from it to the best mix keep their running sum within 2L values; a value met twice
+    encloses changes that can be left out.  So fewer than 2L documents of a length need to change.
+    """
+    if not len(sizes):
+        return np.zeros(0, dtype=np.int64)
+    order = np.argsort(-sizes)
+    unit = int(np.gcd.reduce(sizes))
+    sizes, counts = sizes[order] // unit, counts[order]
+    budget = int(min(max(0, budget) // unit, (sizes * counts).sum()))
+    share, longest = _share(sizes, counts, budget), int(sizes[0])
+    settled = np.maximum(0, share - 2 * longest)
+    back = max(fit_words // unit, longest)
+    while True:
+        taken = np.clip(_share(sizes, counts, budget - back), settled, share)
+        chosen, missed = _fill(sizes, counts - taken, budget - int((taken * sizes).sum()))
+        if not missed or (taken == settled).all():
+            break
+        back *= 2
+    result = np.empty_like(taken)
+    result[order] = taken + chosen
+    return result
 
 
 def mix_documents(sized: DataFrame, *, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
