@@ -9,6 +9,9 @@ are exchanged to find them.  Their phrases make up the dictionary.  It is dealt
 its 50-byte strings are sorted, and each run of equal ones gets its smallest document id.
 Exact copies of a text are settled beforehand by digest.
 
+A trigger with very many phrases would outgrow a task.  Each block sends such a trigger's strings
+once, with their smallest document id; the least id of each string then returns to the blocks.
+
 Texts travel in compressed blocks, so that memory and shuffles stay small.  Null and empty texts have
 no bytes.  Ids should be unique; rows without one are left out.
 """
@@ -34,6 +37,8 @@ LENGTH, TRIGGER = 50, 20
 BLOCK_BYTES = 2 << 20
 #: Bytes of text for each part that triggers are dealt into.
 PART_BYTES = 16 << 20
+#: Phrases of one trigger that a part takes; the strings of a trigger with more are compared one by one.
+CROWD = 1 << 15
 #: Slots that the copies of one text are dealt into.
 COPY_SLOTS = 16
 _ODD = 0x9E3779B97F4A7C15
@@ -138,8 +143,12 @@ def _known_triggers(starts: np.ndarray, hashes: np.ndarray, ends: np.ndarray, pa
             yield k, chosen, distinct, at, low < high
 
 
-def shared_triggers(blocks: DataFrame, parts: int) -> DataFrame:
-    """For each block and part, a bit for each distinct trigger: whether several texts have it."""
+def shared_triggers(blocks: DataFrame, parts: int, crowd: int = CROWD) -> DataFrame:
+    """For each block and part, a bit for each distinct trigger: whether several texts have it.
+
+    Triggers with more than ``crowd`` phrases in several blocks have their bit in ``crowded``
+    instead, which is null where there are none.
+    """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -149,7 +158,9 @@ def shared_triggers(blocks: DataFrame, parts: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array([f[0] for f in found], pa.int32()), pa.array([row["block"]] * len(found), pa.int64()),
                     pa.array([f[2].tobytes() for f in found], pa.binary()),
-                    pa.array([np.packbits(f[4]).tobytes() for f in found], pa.binary())], ["part", "block", "bits", "shared"])
+                    pa.array([np.packbits(f[4]).tobytes() for f in found], pa.binary()),
+                    pa.array([np.bincount(f[3]).astype(np.uint32).tobytes() for f in found], pa.binary())],
+                    ["part", "block", "bits", "shared", "phrases"])
 
     def meet(table: pa.Table) -> pa.Table:
         bits = [np.frombuffer(b, dtype=np.uint32) for b in table.column("bits").to_pylist()]
@@ -159,11 +170,17 @@ def shared_triggers(blocks: DataFrame, parts: int) -> DataFrame:
         several = np.unique(everything[1:][everything[1:] == everything[:-1]])
         # A last value that no search goes past; searching costs a block only its own triggers.
         fence = np.append(several.astype(np.uint64), np.uint64(2**32))
-        flags = [np.packbits(s | (fence[np.searchsorted(several, b)] == b)).tobytes() for s, b in zip(shared, bits)]
-        return pa.table({"block": table.column("block"), "part": table.column("part"), "shared": pa.array(flags, pa.binary())})
+        places, total = [np.searchsorted(several, b) for b in bits], np.zeros(len(fence), dtype=np.int64)
+        met = [fence[at] == b for at, b in zip(places, bits)]
+        for at, m, phrases_of in zip(places, met, table.column("phrases").to_pylist()):
+            total[at[m]] += np.frombuffer(phrases_of, dtype=np.uint32)[m]
+        crowded = [m & (total[at] > crowd) for at, m in zip(places, met)]
+        flags = [np.packbits((s | m) & ~c).tobytes() for s, m, c in zip(shared, met, crowded)]
+        return pa.table({"block": table.column("block"), "part": table.column("part"), "shared": pa.array(flags, pa.binary()),
+                         "crowded": pa.array([np.packbits(c).tobytes() if c.any() else None for c in crowded], pa.binary())})
 
-    sent = blocks.mapInArrow(send, "part int, block long, bits binary, shared binary")
-    return sent.groupBy("part").applyInArrow(meet, "block long, part int, shared binary")
+    sent = blocks.mapInArrow(send, "part int, block long, bits binary, shared binary, phrases binary")
+    return sent.groupBy("part").applyInArrow(meet, "block long, part int, shared binary, crowded binary")
 
 
 def dictionary(blocks: DataFrame, shared: DataFrame, parts: int) -> DataFrame:
@@ -196,6 +213,59 @@ def dictionary(blocks: DataFrame, shared: DataFrame, parts: int) -> DataFrame:
         run, "part int, block long, data binary, strings binary, starts binary, owners binary")
 
 
+def _runs(places: np.ndarray) -> bytes:
+    """Sorted places with neighbours stored as one run: the first place and the number."""
+    cut = np.flatnonzero(np.diff(places, prepend=-2) != 1)
+    return zlib.compress(np.stack([places[cut], np.diff(np.append(cut, len(places)))]).tobytes(), 1)
+
+
+def crowded_repeats(blocks: DataFrame, shared: DataFrame, parts: int) -> DataFrame:
+    """Runs of the strings with crowded triggers that a smaller document id has, too."""
+    flags = shared.where("crowded IS NOT NULL").groupBy("block").agg(F.collect_list(F.struct("part", "crowded")).alias("flags"))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                texts, ends = _unpack(row)
+                data, ids = np.frombuffer(texts, dtype=np.uint8), np.frombuffer(row["ids"], dtype=np.int64)
+                starts, strings, hashes = phrases(data, ends)
+                flagged = {f["part"]: np.frombuffer(f["crowded"], dtype=np.uint8) for f in row["flags"]}
+                keep = np.concatenate([
+                    chosen[np.unpackbits(flagged[part], count=len(distinct)).astype(bool)[at]]
+                    for part, chosen, distinct, at, _ in _known_triggers(starts, hashes, ends, parts) if part in flagged])
+                size = strings[keep]
+                places = np.arange(size.sum()) + np.repeat(starts[keep] - np.cumsum(size) + size, size)
+                every = window_hashes(data, LENGTH)[places].view(np.int64)
+                owner = np.repeat(ids[np.searchsorted(ends, starts[keep], side="right")], size)
+                order = np.argsort(every, kind="stable")
+                heads = np.flatnonzero(np.concatenate(([True], np.diff(every[order]) != 0)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(heads), row["block"])), pa.array(every[order][heads]),
+                     pa.array(np.minimum.reduceat(owner[order], heads)), pa.array(np.maximum.reduceat(owner[order], heads))],
+                    ["block", "string", "first", "last"])
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                texts, ends = _unpack(row)
+                ids, known = np.frombuffer(row["ids"], dtype=np.int64), np.array(row["strings"], dtype=np.int64)
+                order = np.argsort(known)
+                known, least = known[order], np.array(row["leasts"], dtype=np.int64)[order]
+                every = window_hashes(np.frombuffer(texts, dtype=np.uint8), LENGTH).view(np.int64)
+                at = np.minimum(np.searchsorted(known, every), len(known) - 1)
+                places = np.flatnonzero(known[at] == every)
+                text = np.searchsorted(ends, places, side="right")
+                places = places[(places + LENGTH <= ends[text]) & (ids[text] > least[at[places]])]
+                yield pa.RecordBatch.from_pydict({"block": [row["block"]], "runs": [_runs(places)]})
+
+    strings = blocks.join(flags, "block").mapInArrow(send, "block long, string long, first long, last long").checkpoint()
+    leasts = strings.groupBy("string").agg(F.min("first").alias("least"))
+    marks = strings.join(leasts, "string").where("least < last") \
+        .groupBy("block").agg(F.collect_list(F.struct("string", "least")).alias("marks")) \
+        .select("block", F.col("marks.string").alias("strings"), F.col("marks.least").alias("leasts"))
+    return blocks.join(marks, "block").mapInArrow(mark, "block long, runs binary")
+
+
 def _repeats(table: pa.Table) -> pa.Table:
     """Sort the strings of one part and find those that a smaller document id has, too."""
     blocks, hashes, owners, starts = [], [], [], []
@@ -220,14 +290,11 @@ def _repeats(table: pa.Table) -> pa.Table:
     for place in starts:
         places = np.sort(place[repeated[at:at + len(place)]])
         at += len(place)
-        # Neighbouring places are stored as one run: the first place and the number.
-        cut = np.flatnonzero(np.diff(places, prepend=-2) != 1)
-        runs = np.stack([places[cut], np.diff(np.append(cut, len(places)))])
-        found.append(zlib.compress(runs.tobytes(), 1))
+        found.append(_runs(places))
     return pa.table({"block": pa.array(blocks, pa.int64()), "runs": pa.array(found, pa.binary())})
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of every document."""
     spark = docs.sparkSession
     ship_package(spark)
@@ -246,8 +313,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     blocks = pack_blocks(docs.join(copies.select("doc_id"), "doc_id", "left_anti")).checkpoint()
     parts = max(8, (keyed.agg(F.sum("n_bytes")).first()[0] or 0) // PART_BYTES)
-    entries = dictionary(blocks, shared_triggers(blocks, parts), parts)
-    runs = entries.groupBy("part").applyInArrow(_repeats, "block long, runs binary")
+    shared = shared_triggers(blocks, parts, crowd).checkpoint()
+    runs = dictionary(blocks, shared, parts).groupBy("part").applyInArrow(_repeats, "block long, runs binary")
+    if not shared.where("crowded IS NOT NULL").isEmpty():
+        runs = runs.unionByName(crowded_repeats(blocks, shared, parts))
     by_block = runs.groupBy("block").agg(F.collect_list("runs").alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
