@@ -35,7 +35,9 @@ PAGES, STEPS = 24, 160
 _BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section select summary table tbody td
 tfoot th thead tr ul""".split())
-_SILENT = {"script", "style", "template", "noscript", "head", "title", "textarea", "svg", "iframe", "button"}
+#: Elements whose text isn't the page's, and those of them that stand in a page's head.
+_SILENT = {"script", "style", "template", "noscript", "title", "textarea", "svg", "iframe", "button"}
+_HEAD = {"script", "style", "template", "noscript", "title"}
 _LEAVES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dd", "dt", "option"}
 _EMPTY = {"br", "hr", "img", "input", "meta", "link", "source", "wbr", "area", "base", "col", "embed", "track"}
 
@@ -47,15 +49,33 @@ class Block:
     linked: int = 0  # characters inside links
 
 
+@dataclass
+class Silent:
+    """An open silent element, and what had been read when it began."""
+
+    tag: str
+    depth: int
+    blocks: int
+    pieces: list[str]  # with what follows; the first ``before`` stood there
+    before: int
+    linked: int
+    in_link: bool
+
+
 class BlockParser(HTMLParser):
-    """Collects the text blocks of a page; unclosed and misplaced tags are tolerated."""
+    """Collects the text blocks of a page; unclosed and misplaced tags are tolerated.
+
+    What a silent element holds is dropped when its end tag comes.  If an enclosing block or the
+    page ends first, the end tag is missing and the text is kept.  Only an unclosed script or style
+    takes the rest of the page, as in browsers: what follows can't be told from code.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []
         self.pieces: list[str] = []
-        self.silent: list[str] = []
+        self.silent: list[Silent] = []
         self.in_link, self.linked = False, 0
 
     def end_block(self) -> None:
@@ -65,11 +85,23 @@ class BlockParser(HTMLParser):
             self.blocks.append(Block(path, text, self.linked))
         self.pieces, self.linked = [], 0
 
+    def drop_silent(self, at: int) -> None:
+        """Go back to where the silent element at ``at`` began."""
+        began = self.silent[at]
+        del self.silent[at:], self.blocks[began.blocks:], self.open[began.depth:], began.pieces[began.before:]
+        self.pieces, self.linked, self.in_link = began.pieces, began.linked, began.in_link
+
+    def end_head(self) -> None:
+        """The head ends unclosed elements in it, such as a title."""
+        if self.silent and self.silent[0].tag in _HEAD and len(self.blocks) == self.silent[0].blocks:
+            self.drop_silent(0)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "body":
-            self.silent.clear()
+            self.end_head()
         if tag in _SILENT:
-            self.silent.append(tag)
+            self.silent.append(Silent(
+                tag, len(self.open), len(self.blocks), self.pieces, len(self.pieces), self.linked, self.in_link))
         elif tag == "br":
             self.pieces.append(" ")
         elif tag == "a":
@@ -77,15 +109,20 @@ class BlockParser(HTMLParser):
         elif tag in _BLOCKS:
             self.end_block()
             self.in_link = False
-            if self.open and self.open[-1][0] in _LEAVES and (tag in _LEAVES or self.open[-1][0] == "p"):
+            outside = self.silent[-1].depth if self.silent else 0
+            if len(self.open) > outside and self.open[-1][0] in _LEAVES and (tag in _LEAVES or self.open[-1][0] == "p"):
                 self.open.pop()
             if tag not in _EMPTY:
                 named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
                 self.open.append((tag, (tag, *re.findall(r"[^\W\d_]+", named))))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self.silent:
-            del self.silent[self.silent.index(tag):]
+        if tag == "head":
+            self.end_head()
+        elif tag in _SILENT:
+            at = next((k for k in range(len(self.silent) - 1, -1, -1) if self.silent[k].tag == tag), None)
+            if at is not None:
+                self.drop_silent(at)
         elif tag == "a":
             self.in_link = False
         elif tag in _BLOCKS:
@@ -93,9 +130,11 @@ class BlockParser(HTMLParser):
             at = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag), None)
             if at is not None:
                 del self.open[at:]
+                while self.silent and self.silent[-1].depth > at:
+                    self.silent.pop()
 
     def handle_data(self, data: str) -> None:
-        if not self.silent:
+        if self.cdata_elem is None:
             self.pieces.append(data)
             self.linked += len(data) * self.in_link
 

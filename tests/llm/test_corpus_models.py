@@ -40,6 +40,23 @@ def test_page_texts_of_odd_pages(spark):
     assert {r["page_id"]: (r["text"], r["n_chars"]) for r in got} == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+def test_unclosed_tags_lose_no_text():
+    def texts(html):
+        return [block.text for block in main_text.page_blocks(html)]
+
+    assert texts("<html><head><title>T</title><p>One.<p>Two.") == ["One.", "Two."]
+    assert texts("<head><title>T</title><meta charset=x>One.") == ["One."]
+    assert texts("<head><title>T</head><p>One.") == texts("<head><title>T<body><p>One.") == ["One."]
+    for tag in ("button", "svg", "iframe", "textarea", "noscript", "template"):
+        assert texts(f"<div><{tag}></div><p>One.</p><{tag}>x</{tag}><p>Two.") == ["One.", "Two."]
+        assert texts(f"<article><p>One.</p><{tag}><p>Two.</p><p>Three.</p></article>Four.") == ["One.", "Two.", "Three.", "Four."]
+        assert texts(f"<p>One <{tag}><div>x</div></{tag}>two.</p>") == ["One two."]
+    model = main_text.train_labeller()
+    body = "".join(f"<p>Sentence number {k} of the article says a little more.</p>" for k in range(4))
+    whole, cut = main_text.main_texts([f"<html><head><title>T</title>{end}<article>{body}</article>" for end in ("</head><body>", "")], model)
+    assert "number 3" in whole and "number 0" in cut and "number 3" in cut
+
+
 def test_url_rules_and_spread_distrust(spark):
     link = '<a href="https://Bad.example.com/x">'
     rows = [(k, f"http://bad.example.com/de/{k}", None) for k in range(40)]
