@@ -3,6 +3,8 @@
 Pages that a rule allows or blocks are evidence about their host.  Trust walks from allowed
 pages along links (personalised PageRank); distrust walks from blocked pages against the links,
 to the hosts that link to them.  A host whose distrust prevails is blocked where no rule decides.
+Evidence and links count as shares of their host's, so verdicts don't depend on how many of a
+host's pages were crawled.
 
 A null URL, or one without ``://``, has an empty host and path.  Hosts without evidence are
 allowed.  Null pages have no links.  Repeated rows are each judged.
@@ -27,8 +29,9 @@ RULES = (
     ("block", "com/de/"),
 )
 DAMPING, STEPS = 0.85, 12
-#: A host is blocked from this share of distrust on; PRIOR pages' worth of trust is assumed.
-BLOCK_FROM, PRIOR = 0.8, 5.0
+#: A host is blocked from this share of distrust on.  Less evidence than LEAST, where a host whose
+#: pages are ruled has 1, is filled up with doubt, so that one bad link among many blocks no host.
+BLOCK_FROM, LEAST = 0.8, 0.5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""href\s*=\s*["']?(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
@@ -71,21 +74,21 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread_trust(links: DataFrame, seeds: DataFrame, *, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
     """Walk ``trust`` along links and ``distrust`` against them from the seed hosts.
 
-    ``seeds`` has ``host``, ``trust`` and ``distrust``; so has the result, for every host that a
-    walk reaches.  Each step is one join and one sum per host, written to the shared
-    checkpoint folder.
+    ``seeds`` has ``host``, ``trust`` and ``distrust``, from 0 to 1; so has the result, for every
+    host that a walk reaches.  A host hands on its trust by the shares of its links, and takes
+    the distrust of the hosts it links to by the same shares.  Each step is one join and one sum
+    per host, written to the shared checkpoint folder.
     """
     checkpoint_root(links.sparkSession)
     links, seeds = links.checkpoint(), seeds.checkpoint()
     if links.isEmpty():
         return seeds
     out = links.groupBy("src").agg(F.sum("links").alias("all_out"))
-    into = links.groupBy("dst").agg(F.sum("links").alias("all_in"))
-    shares = links.join(out, "src").join(into, "dst")
+    shares = links.join(out, "src").select("src", "dst", (F.col("links") / F.col("all_out")).alias("share"))
     steps_of = shares.select(F.col("src").alias("host"), F.col("dst").alias("next"),
-                             (F.col("links") / F.col("all_out")).alias("onward"), F.lit(0.0).alias("back"))
+                             F.col("share").alias("onward"), F.lit(0.0).alias("back"))
     back = shares.select(F.col("dst").alias("host"), F.col("src").alias("next"),
-                         F.lit(0.0).alias("onward"), (F.col("links") / F.col("all_in")).alias("back"))
+                         F.lit(0.0).alias("onward"), F.col("share").alias("back"))
     edges = steps_of.unionByName(back).checkpoint()
     rank = seeds
     for _ in range(steps):
@@ -93,20 +96,20 @@ def spread_trust(links: DataFrame, seeds: DataFrame, *, damping: float = DAMPING
             F.col("next").alias("host"), (F.col("onward") * F.col("trust") * damping).alias("trust"),
             (F.col("back") * F.col("distrust") * damping).alias("distrust"))
         rank = moved.unionByName(seeds).groupBy("host").agg(
-            F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")).checkpoint()
+            *(F.least(F.lit(1.0), F.sum(c)).alias(c) for c in ("trust", "distrust"))).checkpoint()
     return rank
 
 
 def judge_pages(pages: DataFrame, *, rules: Sequence[tuple[str, str]] = RULES,
-                block_from: float = BLOCK_FROM, prior: float = PRIOR) -> DataFrame:
+                block_from: float = BLOCK_FROM, least: float = LEAST) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every page, with its host's ``distrust``."""
     placed = pages.select("page_id", "html", url_host("url").alias("host"), url_path("url").alias("path"))
     ruled = placed.withColumn("ruling", longest_rule(F.col("host"), F.col("path"), rules))
     seeds = ruled.where("ruling IS NOT NULL").groupBy("host").agg(
-        F.sum(F.when(F.col("ruling.verdict") == "allow", 1.0).otherwise(0.0)).alias("trust"),
-        F.sum(F.when(F.col("ruling.verdict") == "block", 1.0).otherwise(0.0)).alias("distrust"))
+        *(F.avg(F.when(F.col("ruling.verdict") == verdict, 1.0).otherwise(0.0)).alias(name)
+          for verdict, name in (("allow", "trust"), ("block", "distrust"))))
     hosts = spread_trust(host_links(placed), seeds).select(
-        "host", (F.col("distrust") / (F.col("trust") + F.col("distrust") + prior)).alias("distrust"))
+        "host", (F.col("distrust") / F.greatest(F.col("trust") + F.col("distrust"), F.lit(least))).alias("distrust"))
     by_host = F.when(F.col("distrust") >= block_from, "block").otherwise("allow")
     return ruled.drop("html").join(hosts, "host", "left").select(
         "page_id", "host", "path", F.col("ruling.rule").alias("rule"),

@@ -74,6 +74,27 @@ def test_url_rules_and_spread_distrust(spark):
     assert url_trust.judge_pages(pages.limit(0)).count() == 0
 
 
+def test_url_verdicts_do_not_depend_on_crawl_depth(spark):
+    def link(host):
+        return f"<a href='//{host}/'>"
+
+    def site(name, times):
+        """Two blocked pages and one that no rule decides, and a host that links only there."""
+        bad, farm = f"{name}.com", f"{name}-farm.net"
+        return [(f"http://{bad}/de/", None), (f"http://{bad}/de/x", None), (f"http://{bad}/en/", None),
+                (f"http://{farm}/", link(bad))] * times
+
+    some = [("http://mixed.com/de/", None), ("http://mixed.com/fr/", None), ("http://mixed.com/en/", None)]
+    portal = [("http://portal.net/", link("small.com") + "".join(link(f"other{k}.net") for k in range(9)))]
+    rows = site("small", 1) + site("large", 30) + some + portal
+    pages = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "page_id long, url string, html string")
+    got = {(r["host"], r["path"]): (r["verdict"], round(r["distrust"], 9)) for r in url_trust.judge_pages(pages).collect()}
+    for host, path in (("{}.com", "/en/"), ("{}-farm.net", "/")):
+        assert got[host.format("small"), path] == got[host.format("large"), path]
+        assert got[host.format("small"), path][0] == "block"
+    assert got["mixed.com", "/en/"][0] == got["portal.net", "/"][0] == "allow"
+
+
 def test_pipeline_keeps_columns_and_takes_effect(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     mixed = corpus_pipeline.run(spark, sf0001)
