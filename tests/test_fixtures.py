@@ -16,60 +16,47 @@ from streamlens.sources.text import from_collection
 
 CLICKS = "user_name string, url string, ts_ms long"
 
-EIGHT = [
-    ("Nina", "./start", 5000),
-    ("Omar", "./list", 6000),
-    ("Pia", "./item?id=7", 9000),
-    ("Omar", "./item?id=8", 8500),
-    ("Omar", "./start", 9500),
-    ("Pia", "./help", 8000),
-    ("Nina", "./list", 9500),
-    ("Omar", "./pay?x=1", 12000),
+# A late click, one much later still, a tie for the largest time and a missing URL.
+MIXED = [
+    ("zoe", "/maps", 700),
+    ("zoe", "/rates", 650),
+    ("kim", None, 90),
+    ("zoe", "/maps?z=3", 700),
+    ("kim", "/faq", 4100),
+    ("zoe", "/exit", 7200),
 ]
 
 
-def eight(spark):
-    # Positions 1..8, as the seq of the fixture.
-    return from_collection(spark, EIGHT, CLICKS).withColumn("seq", F.col("seq") + 1)
-
-
 def by_seq(df, *cols):
     return [tuple(r[c] for c in cols) for r in df.orderBy("seq").collect()]
 
 
 def test_running_max_keeps_first_record(spark):
-    out = running.running_max(eight(spark), "user_name", "ts_ms", "seq", ["url"])
-    assert [r[0] for r in by_seq(out, "url")] == [
-        "./start", "./list", "./item?id=7", "./list", "./list", "./item?id=7", "./start", "./list"]
-
-
-def test_watermarks_of_eight_clicks(spark):
-    df = eight(spark)
-    assert [r[0] for r in by_seq(event_time.watermark_monotonic(df), "wm_ms")] == [
-        4999, 5999, 8999, 8999, 9499, 9499, 9499, 11999]
-    bounded = by_seq(event_time.watermark_bounded(df, 2000), "wm_ms", "is_late")
-    assert [r[0] for r in bounded] == [2999, 3999, 6999, 6999, 7499, 7499, 7499, 9999]
-    assert not any(r[1] for r in bounded)
-    late = [r[0] for r in by_seq(event_time.watermark_monotonic(df), "is_late")]
-    assert late == [False, False, False, True, False, True, False, False]
-    tick = F.floor((F.col("seq") - 1) / 3)
-    periodic = by_seq(event_time.watermark_periodic(df, tick, 5000), "wm_ms", "is_late")
-    assert [r[0] for r in periodic] == [None, None, None, 3999, 3999, 3999, 4499, 4499]
-    assert not any(r[1] for r in periodic)
-    punct = by_seq(event_time.watermark_punctuated(df, F.col("user_name") == "Nina"), "wm_ms", "is_late")
-    assert [r[0] for r in punct] == [4999] * 6 + [9499] * 2
-    assert not any(r[1] for r in punct)
-    assert by_seq(event_time.watermark_from_source(df), "wm_ms") == by_seq(event_time.watermark_monotonic(df), "wm_ms")
+    out = running.running_max(from_collection(spark, MIXED, CLICKS), "user_name", "ts_ms", "seq", ["url"])
+    assert by_seq(out, "url", "ts_ms") == [
+        ("/maps", 700), ("/maps", 700), (None, 90), ("/maps", 700), (None, 4100), ("/maps", 7200)]
+
+
+def test_watermarks_of_mixed_clicks(spark):
+    df = from_collection(spark, MIXED, CLICKS)
+    monotonic = by_seq(event_time.watermark_monotonic(df), "wm_ms", "is_late")
+    assert monotonic == [(699, False), (699, True), (699, True), (699, False), (4099, False), (7199, False)]
+    assert by_seq(event_time.watermark_from_source(df), "wm_ms", "is_late") == monotonic
+    assert by_seq(event_time.watermark_bounded(df, 500), "wm_ms", "is_late") == [
+        (199, False), (199, False), (199, True), (199, False), (3599, False), (6699, False)]
+    periodic = by_seq(event_time.watermark_periodic(df, F.floor(F.col("seq") / 2), 100), "wm_ms", "is_late")
+    assert periodic == [(None, False), (None, False), (599, True), (599, False), (599, False), (599, False)]
+    punctuated = by_seq(event_time.watermark_punctuated(df, F.col("user_name") == "kim"), "wm_ms", "is_late")
+    assert punctuated == [(None, False), (None, False), (89, False), (89, False), (4099, False), (4099, False)]
 
 
 def test_render_and_latest_url(spark):
-    df = eight(spark)
-    line = df.where("seq = 4").select(event_line("user_name", "url", "ts_ms")).first()[0]
-    assert line == "Event{user='Omar', url='./item?id=8', timestamp=1970-01-01 00:00:08.5}"
+    df = from_collection(spark, MIXED, CLICKS)
+    line = df.where("seq = 3").select(event_line("user_name", "url", "ts_ms")).first()[0]
+    assert line == "Event{user='zoe', url='/maps?z=3', timestamp=1970-01-01 00:00:00.7}"
     hashed = {r["user_name"]: r["url"] for r in stores.latest_url_hash(df).collect()}
-    assert hashed == {"Nina": "./list", "Pia": "./help", "Omar": "./pay?x=1"}
-    docs = stores.search_documents(df).orderBy("doc_id").first()
-    assert docs["body"] == '{"Nina":"./start"}'
+    assert hashed == {"zoe": "/exit", "kim": "/faq"}
+    assert [r["body"] for r in stores.search_documents(df).orderBy("doc_id").collect()][1:3] == ['{"zoe":"/rates"}', '{"kim":null}']
 
 
 def test_most_active_user_ties_go_to_newer_pair(spark):
@@ -139,20 +126,18 @@ def test_time_text_and_utf16_length(spark):
 
 
 def test_small_transforms(spark):
-    three = from_collection(spark, [("ann", "./home", 1000), ("ben", "./cart", 2000),
-                                    ("cy", "./pro", 3000)], CLICKS)
-    assert [r[0] for r in transforms.map_project(three).collect()] == ["ann", "ben", "cy"]
-    assert transforms.filter_equals(three, "user_name", "ben").count() == 1
-    assert transforms.flatmap_fields(three).count() == 9
-    cond = transforms.flatmap_conditional(three, "cy", "ann").orderBy("seq", "pos").collect()
-    assert [r["value"] for r in cond] == ["ann", "./home", "1000", "./pro"]
-    lens = transforms.url_length(from_collection(spark, EIGHT[:3], CLICKS)).orderBy("seq").collect()
-    assert [r["url_len"] for r in lens] == [7, 6, 11]
+    rows = from_collection(spark, [("ulla", "/a b", 5), ("bo", None, 60), ("ulla", "", 7_000_000)], CLICKS)
+    assert [r[0] for r in transforms.map_project(rows).collect()] == ["ulla", "bo", "ulla"]
+    assert transforms.filter_equals(rows, "user_name", "bo").count() == 1
+    assert transforms.flatmap_fields(rows).count() == 9
+    some = transforms.flatmap_conditional(rows, "bo", "ulla").orderBy("seq", "pos").collect()
+    assert [r["value"] for r in some] == ["ulla", "/a b", "5", None, "ulla", "", "7000000"]
+    assert by_seq(transforms.url_length(rows), "url_len") == [(4,), (None,), (0,)]
 
 
 def test_collection_keeps_order_and_duplicates(spark):
-    ints = from_collection(spark, [2, 5, 7, 5, None], "value int")
-    assert [tuple(r) for r in ints.orderBy("seq").collect()] == [(0, 2), (1, 5), (2, 7), (3, 5), (4, None)]
+    ints = from_collection(spark, [8, -1, None, 8], "value int")
+    assert [tuple(r) for r in ints.orderBy("seq").collect()] == [(0, 8), (1, -1), (2, None), (3, 8)]
 
 
 def test_partition_placement(spark):
