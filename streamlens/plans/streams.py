@@ -1,21 +1,26 @@
 """Streaming jobs over the tables, each a function of ``(spark, data_dir)``.
 
-Each job reads its table as a file stream, runs the checkpointed streaming query
-until the input present is consumed (``availableNow``), and returns what its sink
-holds.  Checkpoints and sinks go to fresh folders under the session's checkpoint
-folder.  A restart with new input resumes from the same checkpoint; the tests
-exercise that with input split over several runs.
+Each job reads its table as a file stream, runs the checkpointed streaming query until
+the input present is consumed (``availableNow``), and returns what its sink holds.
+Jobs whose result depends on the order of rows read the table's files in that order.
+Checkpoints and sinks go to fresh folders under the session's checkpoint folder.  A
+restart with new input resumes from the same checkpoint; the tests exercise that with
+input split over several runs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from streamlens import session, tables
 from streamlens.plans.clicks import HOT_USER
 from streamlens.streaming import jobs
 from streamlens.streaming.carry import read_batches
+from streamlens.streaming.replay import replay
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -23,12 +28,16 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def _clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.stream_table(spark, data_dir, "click_events", tables.CLICK_SCHEMA)
+def _in_order(spark: SparkSession, data_dir: str, name: str, order: str, job: Callable[[DataFrame, str, str], StreamingQuery],
+              batch_bytes: int) -> DataFrame:
+    """What ``job`` writes when it is given a table in micro-batches that follow ``order``."""
+    out, ck = _dirs(spark, job.__name__.replace("_", "-"))
+    replay(tables.read_table(spark, data_dir, name), order, lambda rows: job(rows, out, ck), ck, batch_bytes)
+    return read_batches(spark, out)
 
 
-def _numbers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.stream_table(spark, data_dir, "number_feed", tables.NUMBER_SCHEMA)
+def _clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.stream_table(spark, data_dir, "click_events", tables.CLICK_SCHEMA)
 
 
 def _lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,70 +52,66 @@ def _file_sink(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def running_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_count_stream(spark: SparkSession, data_dir: str, batch_bytes: int = tables.BATCH_BYTES) -> DataFrame:
     """Each user's running click count over a click stream, one row per click."""
-    out, ck = _dirs(spark, "running-count-stream")
-    jobs.run_to_end(jobs.running_count(_clicks_stream(spark, data_dir), out, ck))
-    return read_batches(spark, out)
+    return _in_order(spark, data_dir, "click_events", "seq", jobs.running_count, batch_bytes)
 
 
-def running_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_sum_stream(spark: SparkSession, data_dir: str, batch_bytes: int = tables.BATCH_BYTES) -> DataFrame:
     """Running total per shard over an integer stream, one row per number."""
-    out, ck = _dirs(spark, "running-sum-stream")
-    jobs.run_to_end(jobs.running_sum(_numbers_stream(spark, data_dir), out, ck))
-    return read_batches(spark, out)
+    return _in_order(spark, data_dir, "number_feed", "num_id", jobs.running_sum, batch_bytes)
 
 
-def running_max_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_max_stream(spark: SparkSession, data_dir: str, batch_bytes: int = tables.BATCH_BYTES) -> DataFrame:
     """Per click, the user's largest event time so far on the user's first URL."""
-    out, ck = _dirs(spark, "running-max-stream")
-    jobs.run_to_end(jobs.running_max(_clicks_stream(spark, data_dir), out, ck))
-    return read_batches(spark, out)
+    return _in_order(spark, data_dir, "click_events", "seq", jobs.running_max, batch_bytes)
 
 
-def running_max_by_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_max_by_stream(spark: SparkSession, data_dir: str, batch_bytes: int = tables.BATCH_BYTES) -> DataFrame:
     """Per click, the user's click with the latest event time so far."""
-    out, ck = _dirs(spark, "running-max-by-stream")
-    jobs.run_to_end(jobs.running_max_by(_clicks_stream(spark, data_dir), out, ck))
-    return read_batches(spark, out)
+    return _in_order(spark, data_dir, "click_events", "seq", jobs.running_max_by, batch_bytes)
 
 
-def running_leader_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_leader_stream(spark: SparkSession, data_dir: str, batch_bytes: int = tables.BATCH_BYTES) -> DataFrame:
     """Global running top-1 over an integer stream, one row per number."""
-    out, ck = _dirs(spark, "running-leader-stream")
-    jobs.run_to_end(jobs.running_leader(_numbers_stream(spark, data_dir), out, ck))
-    return read_batches(spark, out)
+    return _in_order(spark, data_dir, "number_feed", "num_id", jobs.running_leader, batch_bytes)
 
 
-def most_active_user_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_active_user_stream(spark: SparkSession, data_dir: str, batch_bytes: int = tables.BATCH_BYTES) -> DataFrame:
     """The most-active-user report over a click stream, one leader row per click."""
-    out, ck = _dirs(spark, "most-active-user-stream")
-    jobs.run_to_end(jobs.most_active_user(_clicks_stream(spark, data_dir), out, ck))
-    return read_batches(spark, out)
+    return _in_order(spark, data_dir, "click_events", "seq", jobs.most_active_user, batch_bytes)
 
 
-def watermark_bounded_stream(spark: SparkSession, data_dir: str, delay_ms: int = 2000) -> DataFrame:
+def watermark_bounded_stream(spark: SparkSession, data_dir: str, delay_ms: int = 2000,
+                             batch_bytes: int = tables.BATCH_BYTES) -> DataFrame:
     """Bounded-delay lateness audit over a click stream."""
-    out, ck = _dirs(spark, "watermark-bounded-stream")
     declared = F.col("ts_ms") - F.lit(int(delay_ms)) - F.lit(1)
-    jobs.run_to_end(jobs.watermark_audit(_clicks_stream(spark, data_dir), declared, out, ck))
-    return read_batches(spark, out)
 
+    def watermark_bounded(rows: DataFrame, out: str, ck: str) -> StreamingQuery:
+        return jobs.watermark_audit(rows, declared, out, ck)
+
+    return _in_order(spark, data_dir, "click_events", "seq", watermark_bounded, batch_bytes)
 
-def watermark_punctuated_stream(spark: SparkSession, data_dir: str, marker: str = HOT_USER) -> DataFrame:
+
+def watermark_punctuated_stream(spark: SparkSession, data_dir: str, marker: str = HOT_USER,
+                                batch_bytes: int = tables.BATCH_BYTES) -> DataFrame:
     """Marker-driven lateness audit over a click stream."""
-    out, ck = _dirs(spark, "watermark-punctuated-stream")
     declared = F.when(F.col("user_name") == F.lit(marker), F.col("ts_ms") - F.lit(1))
-    jobs.run_to_end(jobs.watermark_audit(_clicks_stream(spark, data_dir), declared, out, ck))
-    return read_batches(spark, out)
+
+    def watermark_punctuated(rows: DataFrame, out: str, ck: str) -> StreamingQuery:
+        return jobs.watermark_audit(rows, declared, out, ck)
+
+    return _in_order(spark, data_dir, "click_events", "seq", watermark_punctuated, batch_bytes)
 
 
 def watermark_periodic_stream(spark: SparkSession, data_dir: str, delay_ms: int = 5000,
-                              period_ms: int = 200) -> DataFrame:
+                              period_ms: int = 200, batch_bytes: int = tables.BATCH_BYTES) -> DataFrame:
     """The periodic watermark published at every tick of the ingest clock of a click stream."""
-    out, ck = _dirs(spark, "watermark-periodic-stream")
-    jobs.run_to_end(jobs.watermark_periodic(_clicks_stream(spark, data_dir), out, ck, delay_ms, period_ms))
-    return read_batches(spark, out)
+
+    def watermark_periodic(rows: DataFrame, out: str, ck: str) -> StreamingQuery:
+        return jobs.watermark_periodic(rows, out, ck, delay_ms, period_ms)
+
+    return _in_order(spark, data_dir, "click_events", "seq", watermark_periodic, batch_bytes)
 
 
 def watermark_native_drop(spark: SparkSession, data_dir: str, delay_ms: int = 2000) -> DataFrame:

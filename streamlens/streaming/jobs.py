@@ -40,7 +40,7 @@ from streamlens.streaming.carry import (
     read_batches,
     write_batch,
 )
-from streamlens.streaming.rolling import count_up, roll
+from streamlens.streaming.rolling import check_order, count_up, roll
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -164,6 +164,7 @@ def running_leader(numbers: DataFrame, out: str, checkpoint: str, trigger: dict
     carry = BatchCarry(spark, f"{checkpoint}/carry")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        check_order(batch, batch_id, "num_id", f"{checkpoint}/order")
         best = F.struct(F.col("value").alias("v"), F.col("num_id").alias("o"))
         rows = batch.select("num_id", "value", best.alias("__best"))
         merged, prev = _global_scan(spark, rows, batch_id, carry, "num_id", {"lead": RunningAgg("max", F.col("__best"))})
@@ -181,6 +182,7 @@ def watermark_audit(clicks: DataFrame, declared, out: str, checkpoint: str,
     carry = BatchCarry(spark, f"{checkpoint}/carry")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        check_order(batch, batch_id, "seq", f"{checkpoint}/order")
         rows = batch.select("seq", "ts_ms", declared.alias("__decl"))
         aggs = {"wm_ms": RunningAgg("max", F.col("__decl")),
                 "wm_before": RunningAgg("max", F.col("__decl"), exclusive=True)}
@@ -211,6 +213,7 @@ def watermark_periodic(clicks: DataFrame, out: str, checkpoint: str, delay_ms: i
     carry = BatchCarry(spark, f"{checkpoint}/carry")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        check_order(batch, batch_id, "seq", f"{checkpoint}/order")
         prev = carry.before(batch_id)
         ticked = batch.withColumn("__tick", F.floor(F.col("arrival_ms") / F.lit(int(period_ms))).cast("long"))
         per_tick = ticked.groupBy("__tick").agg(F.max("ts_ms").alias("__mx"))
@@ -385,8 +388,8 @@ def _land_messages(messages: DataFrame, shape: Callable[[DataFrame], DataFrame],
         if known is not None:
             again = batch.join(known, "kafka_partition").where("kafka_offset <= highest")
             lowest = again.agg(F.min("kafka_offset")).first()[0]
-            earlier = {k: path for k, path in committed_batches(spark, out).items() if k < batch_id}
-            if lowest is not None and earlier:
+            earlier = {} if lowest is None else {k: path for k, path in committed_batches(spark, out).items() if k < batch_id}
+            if earlier:
                 landed = spark.read.schema("kafka_partition int, kafka_offset long").option("basePath", out) \
                     .parquet(*earlier.values()).where(F.col("kafka_offset") >= lowest)
                 fresh = fresh.join(landed.select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
