@@ -47,6 +47,11 @@ def split_lines(text: Column | str) -> Column:
     return F.split(_c(text), "\n", -1)
 
 
+def page_of(url: Column | str) -> Column:
+    """A URL up to, not including, its first question mark."""
+    return F.substring_index(_c(url), "?", 1)
+
+
 def java_trim(s: Column | str) -> Column:
     """Strip every character from U+0000 to U+0020 at both ends."""
     return F.regexp_replace(_c(s), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")

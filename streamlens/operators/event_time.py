@@ -27,7 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.operators.scan import Buckets, RunningAgg, hot_keys, plan_buckets, running_aggregate
+from streamlens.operators.scan import Buckets, RunningAgg, balance, hot_keys, plan_buckets, running_aggregate
+from streamlens.session import checkpoint_root
 
 
 def assign_event_time(df: DataFrame, ts_ms: str = "ts_ms", out: str = "event_time") -> DataFrame:
@@ -120,6 +121,32 @@ def watermark_periodic(df: DataFrame, tick: Column, delay_ms: int = 5000, ts_ms:
     return ticked.join(published, tick_order, "left").select(*df.columns, "wm_ms", is_late.alias("is_late"))
 
 
+def delays_for_shares(df: DataFrame, per_mille: list[int], order_by: str = "seq", ts_ms: str = "ts_ms") -> DataFrame:
+    """For each allowed number of late rows per thousand, the smallest delay of :func:`watermark_bounded` that keeps it.
+
+    A row is late under a delay if it lies further than that behind the largest time before it, so one audit gives
+    the answer for all delays: its rows are counted by how far they lie behind, and the counts are added up.
+    Returns ``per_mille``, ``delay_ms``, ``late`` and ``clicks``; rows without a time are left out.
+    """
+    checkpoint_root(df.sparkSession)
+    timed = df.where(F.col(ts_ms).isNotNull()).select(order_by, ts_ms)
+    seen = running_aggregate(timed, {"seen": RunningAgg("max", F.col(ts_ms), exclusive=True)}, [order_by])
+    behind = F.greatest(F.lit(0).cast("long"), F.col("seen") - F.col(ts_ms)).alias("behind")
+    # A delay of 0 can always be chosen, even if no row is in time.
+    none = df.sparkSession.range(1).select(F.col("id").alias("behind"), F.lit(0).cast("long").alias("n"))
+    counts = seen.groupBy(behind).agg(F.count(F.lit(1)).alias("n")).unionByName(none).groupBy("behind").agg(F.sum("n").alias("n"))
+    counts = counts.checkpoint()
+    total = counts.agg(F.sum("n")).first()[0]
+    later = running_aggregate(counts, {"upto": RunningAgg("sum", F.col("n"))}, ["behind"])
+    late = F.lit(total) - F.col("upto")
+    best = later.agg(*[F.min(F.when(late * 1000 <= F.lit(share * total), F.struct("behind", late.alias("late")))).alias(f"d{k}")
+                       for k, share in enumerate(per_mille)])
+    rows = F.array(*[F.struct(F.lit(share).cast("int").alias("per_mille"), F.col(f"d{k}.behind").alias("delay_ms"),
+                              F.col(f"d{k}.late").alias("late"), F.lit(total).cast("long").alias("clicks"))
+                     for k, share in enumerate(per_mille)])
+    return best.select(F.inline(rows))
+
+
 def late_by_hour(audited: DataFrame, ts_ms: str = "ts_ms") -> DataFrame:
     """Clicks and late clicks per UTC event-time hour of an audited table."""
     hour_ms = F.floor(F.col(ts_ms) / F.lit(3600000)) * F.lit(3600000)
@@ -144,7 +171,8 @@ def sessionize(df: DataFrame, key: str, ts_ms: str = "ts_ms", gap_ms: int = 30 *
     timed = df.where(F.col(ts_ms).isNotNull())
     order = [ts_ms, tiebreak]
     if buckets is None:
-        buckets = plan_buckets(timed, ts_ms)
+        # Event times come from clients: one far in the past or future must not crowd the others.
+        buckets = balance(timed, ts_ms, plan_buckets(timed, ts_ms))
     # Both scans cover the same rows and keys, so they share the hot keys.
     hot = hot_keys(timed, [key], buckets)
     prev = running_aggregate(timed, {"__prev": RunningAgg("max", F.col(ts_ms), exclusive=True)}, order, [key],

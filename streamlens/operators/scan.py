@@ -30,7 +30,8 @@ once, so it must be deterministic.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,21 +59,37 @@ class RunningAgg:
 
 @dataclass(frozen=True)
 class Buckets:
-    """Equal-width ranges of a numeric order column: ``floor((c - lo) / width)``."""
+    """Equal-width ranges of a numeric order column: ``floor((c - lo) / width)``.
+
+    With ``pieces``, each given by its first value, width and number of ranges, every piece has its own
+    width; see :func:`balance`.
+    """
 
     lo: int
     width: int
     count: int
     rows: int = 0
     target: int = ROWS_PER_BUCKET
+    pieces: tuple[tuple[int, int, int], ...] = ()
 
     def of(self, col: Column | str) -> Column:
         """The bucket number, by exact integer division (monotone in ``col``)."""
-        c = F.col(col) if isinstance(col, str) else col
-        offset = c.cast("long") - F.lit(self.lo)
-        width = F.lit(self.width)
-        # offset - remainder is an exact multiple of width, so the rounded quotient is exact.
-        return F.round((offset - F.pmod(offset, width)) / width).cast("long")
+        c = (F.col(col) if isinstance(col, str) else col).cast("long")
+
+        def number(lo: int, width: int, before: int) -> Column:
+            offset = c - F.lit(lo)
+            # offset - remainder is an exact multiple of width, so the rounded quotient is exact.
+            return F.round((offset - F.pmod(offset, F.lit(width))) / F.lit(width)).cast("long") + F.lit(before)
+
+        def search(pieces: list[tuple[int, int, int]]) -> Column:
+            if len(pieces) == 1:
+                return number(*pieces[0])
+            half = len(pieces) // 2
+            return F.when(c < F.lit(pieces[half][0]), search(pieces[:half])).otherwise(search(pieces[half:]))
+
+        before = accumulate((count for _, _, count in self.pieces), initial=0)
+        placed = [(lo, width, done) for (lo, width, _), done in zip(self.pieces, before)]
+        return search(placed or [(self.lo, self.width, 0)])
 
 
 def plan_buckets(df: DataFrame, col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
@@ -97,6 +114,39 @@ def plan_buckets(df: DataFrame, col: str, rows_per_bucket: int = ROWS_PER_BUCKET
     return Buckets(int(lo), width, math.ceil(span / width), int(n), int(rows_per_bucket))
 
 
+def balance(df: DataFrame, col: str, buckets: Buckets, most: int = 4) -> Buckets:
+    """Split ranges that hold over ``most`` times their share of rows, as they do beside a far outlier.
+
+    Each pass counts the rows of every range and cuts the crowded ones between their own smallest and largest value.
+    Only crowded ranges come to the driver, fewer than a ``most``-th of all.  Equal values stay together.
+    """
+    share = max(1, math.ceil(buckets.rows / buckets.count))
+    while True:
+        crowded = (
+            df.groupBy(buckets.of(col).alias("bucket")).agg(F.count(col).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi"))
+            .where((F.col("n") > F.lit(most * share)) & (F.col("lo") < F.col("hi"))).orderBy("bucket").collect()
+        )
+        if not crowded:
+            return buckets
+        pieces: list[tuple[int, int, int]] = []
+        before = 0
+        for lo, width, count in buckets.pieces or ((buckets.lo, buckets.width, buckets.count),):
+            done = 0
+            for row in crowded:
+                place = row["bucket"] - before
+                if 0 <= place < count:
+                    if place > done:
+                        pieces.append((lo + done * width, width, place - done))
+                    span = int(row["hi"]) - int(row["lo"]) + 1
+                    fine = math.ceil(span / math.ceil(row["n"] / share))
+                    pieces.append((int(row["lo"]), fine, math.ceil(span / fine)))
+                    done = place + 1
+            if done < count:
+                pieces.append((lo + done * width, width, count - done))
+            before += count
+        buckets = replace(buckets, pieces=tuple(pieces), count=sum(count for _, _, count in pieces))
+
+
 def hot_key_threshold(buckets: Buckets) -> int:
     """Keys with more rows than this are split into buckets; at most MAX_BUCKETS keys can be."""
     return max(int(buckets.target), math.ceil(buckets.rows / MAX_BUCKETS))

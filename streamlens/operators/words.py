@@ -8,7 +8,7 @@ shuffle and never concentrate raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import split_lines, split_words
@@ -36,3 +36,38 @@ def running_word_counts(counts: DataFrame) -> DataFrame:
     those rows depends only on each word's total, not on arrival order.
     """
     return counts.select("word", F.explode(F.sequence(F.lit(1).cast("long"), F.col("cnt"))).alias("cnt"))
+
+
+def word_places(lines: DataFrame, text: str = "value", file: str = "doc_path", line_no: str = "line_no") -> DataFrame:
+    """Per word and file: ``word``, ``doc_path``, ``cnt`` and the ``lines`` that hold it, each once, ascending.
+
+    Words are counted per line first, so that a frequent word's occurrences don't travel.
+    """
+    found = lines.select(F.explode(split_words(F.col(text))).alias("word"), F.col(file).alias("doc_path"), F.col(line_no).alias("line_no"))
+    by_line = found.groupBy("word", "doc_path", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    return by_line.groupBy("word", "doc_path").agg(F.sum("n").alias("cnt"), F.array_sort(F.collect_list("line_no")).alias("lines"))
+
+
+#: Folders of a word index; choose more for a large collection, as a look-up reads one.
+INDEX_BUCKETS = 64
+
+
+def _bucket(word: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
+
+
+def write_word_index(places: DataFrame, path: str, buckets: int = INDEX_BUCKETS) -> None:
+    """Write the places of words as a table for :func:`look_up`.
+
+    Words are dealt into folders by hash and sorted, so a reader skips all other folders and most of its own.
+    Rows are spread by range, which splits a word that very many files hold.
+    """
+    order = ["bucket", "word", "doc_path"]
+    placed = places.withColumn("bucket", _bucket(F.col("word"), buckets))
+    placed.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("bucket").parquet(path)
+
+
+def look_up(spark: SparkSession, path: str, word: str, buckets: int = INDEX_BUCKETS) -> DataFrame:
+    """The files and lines that hold ``word``; ``buckets`` is the number that the index was written with."""
+    index = spark.read.parquet(path)
+    return index.where((F.col("bucket") == _bucket(F.lit(word), buckets)) & (F.col("word") == word)).drop("bucket")

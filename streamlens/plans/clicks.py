@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens import tables
-from streamlens.operators import event_time, running, transforms
+from streamlens.operators import event_time, running, transforms, visitors
 from streamlens.operators.scan import RunningAgg, plan_buckets, running_aggregate
 
 HOT_USER = "mika_r7"
@@ -362,7 +362,7 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 30 * 60 * 10
     clicks, first and last event time."""
     clicks = _clicks(spark, data_dir).select("seq", "user_name", "ts_ms")
     timed = clicks.where(F.col("ts_ms").isNotNull())
-    sessions = event_time.sessionize(timed, "user_name", "ts_ms", gap_ms, buckets=plan_buckets(timed, "ts_ms"))
+    sessions = event_time.sessionize(timed, "user_name", "ts_ms", gap_ms)
     return event_time.session_summary(sessions, "user_name")
 
 
@@ -430,3 +430,60 @@ SELECT user_name, make_timestamp((ts_ms // 60000) * 60000 * 1000) AS window_star
        make_timestamp((ts_ms // 60000 + 1) * 60000 * 1000) AS window_end, count(*) AS clicks
 FROM click_events, m WHERE ts_ms IS NOT NULL AND (ts_ms // 60000 + 1) * 60000 <= wm GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- visitors
+
+ALLOWED_PER_MILLE = (100, 50, 10, 5, 1, 0)
+
+
+def choose_watermark_delay(spark: SparkSession, data_dir: str, per_mille: tuple[int, ...] = ALLOWED_PER_MILLE) -> DataFrame:
+    """How long a watermark must wait so that at most so many clicks per thousand come late."""
+    return event_time.delays_for_shares(_audit_input(spark, data_dir), list(per_mille))
+
+
+CHOOSE_WATERMARK_DELAY_SQL = """
+WITH c AS (SELECT greatest(0, coalesce(max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - ts_ms, 0)) AS behind
+           FROM click_events WHERE ts_ms IS NOT NULL),
+h AS (SELECT behind, count(*) AS n FROM c GROUP BY behind UNION ALL SELECT 0, 0),
+l AS (SELECT behind, (SELECT count(*) FROM c) - sum(n) OVER (ORDER BY behind) AS late FROM h),
+p AS (SELECT unnest([100, 50, 10, 5, 1, 0])::INTEGER AS per_mille)
+SELECT per_mille, min(behind)::BIGINT AS delay_ms, max(late)::BIGINT AS late, (SELECT count(*) FROM c) AS clicks
+FROM p, l WHERE late * 1000 <= per_mille * (SELECT count(*) FROM c) GROUP BY per_mille
+"""
+
+FUNNEL = ("./prod", "./cart", "./checkout")
+
+
+def checkout_funnel(spark: SparkSession, data_dir: str, pages: tuple[str, ...] = FUNNEL) -> DataFrame:
+    """Per UTC day and step, the users who clicked the funnel's pages up to that step in order."""
+    return visitors.funnel(_clicks(spark, data_dir).select("seq", "user_name", "url", "ts_ms"), list(pages))
+
+
+CHECKOUT_FUNNEL_SQL = """
+WITH c AS (SELECT user_name, string_split(url, '?')[1] AS page, struct_pack(t := ts_ms, s := seq) AS moment,
+                  CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day
+           FROM click_events WHERE user_name IS NOT NULL AND url IS NOT NULL AND ts_ms IS NOT NULL),
+s1 AS (SELECT day, user_name, min(moment) AS moment FROM c WHERE page = './prod' GROUP BY ALL),
+s2 AS (SELECT c.day, c.user_name, min(c.moment) AS moment FROM c JOIN s1 USING (day, user_name) WHERE page = './cart' AND c.moment > s1.moment GROUP BY ALL),
+s3 AS (SELECT c.day, c.user_name, min(c.moment) AS moment FROM c JOIN s2 USING (day, user_name) WHERE page = './checkout' AND c.moment > s2.moment GROUP BY ALL),
+r AS (SELECT day, 1 AS step FROM s1 UNION ALL SELECT day, 2 FROM s2 UNION ALL SELECT day, 3 FROM s3),
+p AS (SELECT unnest([1, 2, 3]) AS step, unnest(['./prod', './cart', './checkout']) AS page)
+SELECT d.day, p.step, p.page, (SELECT count(*) FROM r WHERE r.day = d.day AND r.step = p.step) AS users
+FROM (SELECT DISTINCT day FROM c) d, p
+"""
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the users who first clicked on each UTC day, how many clicked again so many days later."""
+    return visitors.retention(_clicks(spark, data_dir).select("user_name", "ts_ms"))
+
+
+USER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_name, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day FROM click_events
+           WHERE user_name IS NOT NULL AND ts_ms IS NOT NULL),
+f AS (SELECT *, min(day) OVER (PARTITION BY user_name) AS first_day FROM d)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_after, count(*) AS users,
+       (SELECT count(DISTINCT user_name) FROM f g WHERE g.first_day = f.first_day) AS new_users
+FROM f GROUP BY first_day, day
+"""

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamlens import session, tables
-from streamlens.plans.clicks import HOT_USER
-from streamlens.streaming import jobs
+from streamlens.plans.clicks import FORMAT_CLICK_LINES_SQL, HOT_USER
+from streamlens.streaming import jobs, stores
 from streamlens.streaming.carry import read_batches
 from streamlens.streaming.replay import replay
+from streamlens.streaming.traffic import page_traffic, read_page_traffic
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -188,3 +189,61 @@ def click_line_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "click-line-etl")
     jobs.run_to_end(jobs.click_line_etl(_messages_stream(spark, data_dir), out, ck))
     return jobs.read_click_lines(spark, out)
+
+
+def topic_page_traffic(spark: SparkSession, data_dir: str, batch_bytes: int = tables.BATCH_BYTES) -> DataFrame:
+    """Clicks and distinct users per UTC hour and page, kept current from the raw clicks topic."""
+    out, ck = _dirs(spark, "topic-page-traffic")
+    messages = tables.stream_table(spark, data_dir, "click_messages", tables.MESSAGE_SCHEMA, batch_bytes)
+    jobs.run_to_end(page_traffic(messages, out, ck))
+    return read_page_traffic(spark, out)
+
+
+TOPIC_PAGE_TRAFFIC_SQL = r"""
+WITH texts AS (
+  SELECT DISTINCT kafka_partition, kafka_offset, topic, value FROM click_messages
+  WHERE value IS NOT NULL AND regexp_full_match(hex(value), '([0-7][0-9A-F]|(C[2-9A-F]|D.)[89AB].|E.([89AB].){2}|F.([89AB].){3})*')),
+fields AS (SELECT string_split(decode(value), ',') AS f FROM texts),
+clicks AS (
+  SELECT trim(f[1], ' ' || chr(9) || chr(13)) AS user_name, trim(f[2], ' ' || chr(9) || chr(13)) AS url,
+         TRY_CAST(regexp_extract(trim(f[3], ' ' || chr(9) || chr(13)), '^[+-]?[0-9]+$') AS BIGINT) AS ts_ms
+  FROM fields WHERE len(f) >= 3)
+SELECT make_timestamp((ts_ms // 3600000) * 3600000 * 1000) AS hour, string_split(url, '?')[1] AS page,
+       count(*) AS clicks, count(DISTINCT user_name) AS users
+FROM clicks WHERE ts_ms IS NOT NULL GROUP BY ALL
+"""
+
+
+def user_window_counts_late_stream(spark: SparkSession, data_dir: str, delay_ms: int = 2000,
+                                   batch_bytes: int = tables.BATCH_BYTES) -> DataFrame:
+    """Clicks per user and event-time minute, and those discarded because their minute had closed before them."""
+    out, ck = _dirs(spark, "user-window-counts-late")
+    clicks = tables.click_events(spark, data_dir)
+    replay(clicks, "seq", lambda rows: jobs.windowed_counts_with_discards(rows, out, ck, delay_ms), ck, batch_bytes)
+    return jobs.read_counts_with_discards(spark, out).withColumnRenamed("window_start", "minute")
+
+
+USER_WINDOW_COUNTS_LATE_SQL = """
+WITH c AS (SELECT user_name, ts_ms, (ts_ms // 60000) * 60000 AS start,
+                  max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM click_events)
+SELECT user_name, make_timestamp(start * 1000) AS minute,
+       count(*) FILTER (WHERE before IS NULL OR before < start + 62000) AS cnt,
+       count(*) FILTER (WHERE before >= start + 62000) AS discarded
+FROM c WHERE ts_ms IS NOT NULL GROUP BY user_name, start
+"""
+
+
+def click_stores_stream(spark: SparkSession, data_dir: str, batch_bytes: int = tables.BATCH_BYTES) -> DataFrame:
+    """What a key-value hash, a search index and a wide-column table hold after a click stream was delivered to all three."""
+    out, ck = _dirs(spark, "click-stores")
+    clicks = tables.stream_table(spark, data_dir, "click_events", tables.CLICK_SCHEMA, batch_bytes)
+    jobs.run_to_end(stores.stream_click_stores(clicks, stores.table_stores(out), ck))
+    return stores.read_table_stores(spark, out)
+
+
+CLICK_STORES_SQL = f"""
+SELECT 'hash' AS store, 'clicks' AS id, user_name AS name, max(struct_pack(s := seq, u := url)).u AS value
+FROM click_events WHERE user_name IS NOT NULL AND url IS NOT NULL GROUP BY user_name
+UNION ALL SELECT 'index', CAST(seq AS VARCHAR), user_name, url FROM click_events WHERE user_name IS NOT NULL
+UNION ALL SELECT DISTINCT 'wide', 'rowkey', line, '1' FROM ({FORMAT_CLICK_LINES_SQL}) WHERE line IS NOT NULL
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens import tables
+from streamlens import session, tables
 from streamlens.operators import transforms, words
 from streamlens.sources import text as text_source
 
@@ -34,6 +34,19 @@ SELECT w AS word, count(*) AS cnt FROM (SELECT unnest({WORD_SPLIT_SQL.format(s='
 """
 
 
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files and lines hold each word, written as a table for look-ups by word and read back."""
+    path = session.scratch_dir(spark, "word-index")
+    words.write_word_index(words.word_places(tables.text_lines(spark, data_dir)), path)
+    return spark.read.parquet(path).drop("bucket")
+
+
+WORD_INDEX_SQL = f"""
+WITH w AS (SELECT doc_path, line_no, unnest({WORD_SPLIT_SQL.format(s='value')}) AS word FROM text_lines)
+SELECT word, doc_path, count(*) AS cnt, list_sort(list(DISTINCT line_no)) AS lines FROM w GROUP BY word, doc_path
+"""
+
+
 WORDCOUNT_BOUNDED_SQL = f"""
 WITH c AS ({WORDCOUNT_BATCH_SQL}) SELECT word, i AS cnt FROM c, range(1, cnt + 1) r(i)
 """

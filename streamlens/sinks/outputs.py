@@ -6,10 +6,13 @@ writer built on Spark's own connectors.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from streamlens.operators.scan import RunningAgg, running_aggregate
 from streamlens.session import ship_package
 
 GIB = 1 << 30
@@ -81,27 +84,51 @@ def _one_line(line: str) -> Column:
     return F.when(F.contains(line, F.lit("\n")), broken).otherwise(F.col(line))
 
 
-def write_rolling_text(lines: DataFrame, path: str, line: str = "line", bucket: str = "bucket",
-                       target_bytes: int = GIB, avg_line_bytes: int = 128) -> None:
-    """Write text lines into one folder per ``bucket``, starting a new part file at the cap.
+def part_files(lines: DataFrame, line: str, bucket: str, order: str, target_bytes: int) -> tuple[DataFrame, int]:
+    """Add ``__file``, the number of the part file that each line belongs to; also how many files there are.
 
-    Spark commits part files only when the job commits, so readers never see a
-    half-written file.  Lines must not contain a newline, which a line format
-    cannot carry.
+    The running sum of a bucket's bytes decides where a file ends.  A file may start with a line that crosses
+    the cut before it, so cuts leave room for the longest line, and a file has at most ``target_bytes`` unless a
+    single line has more.
+    """
+    sized = lines.withColumn("__bytes", F.octet_length(line).cast("long") + 1)
+    longest = sized.agg(F.max("__bytes")).first()[0] or 0
+    cut = target_bytes - longest if longest < target_bytes else target_bytes
+    summed = running_aggregate(sized, {"__upto": RunningAgg("sum", F.col("__bytes"))}, [order], [bucket])
+    placed = summed.withColumn("__part", F.floor((F.col("__upto") - 1) / F.lit(cut)))
+    # A row for each bucket, that is, for each hour.
+    counts = placed.groupBy(bucket).agg(F.max("__part").alias("last")).orderBy(bucket).collect()
+    before = list(accumulate((row["last"] + 1 for row in counts), initial=0))
+    firsts = lines.sparkSession.createDataFrame([(row[0], n) for row, n in zip(counts, before)], "__bucket string, __first long")
+    numbered = placed.join(F.broadcast(firsts), F.col(bucket).eqNullSafe(F.col("__bucket")))
+    return numbered.select(*lines.columns, (F.col("__first") + F.col("__part")).cast("int").alias("__file")), before[-1]
+
+
+def write_rolling_text(lines: DataFrame, path: str, line: str = "line", bucket: str = "bucket", order: str = "seq",
+                       target_bytes: int = GIB) -> None:
+    """Write text lines into one folder per ``bucket``, in part files of at most ``target_bytes``.
+
+    ``order`` is a numeric column that tells the lines of a bucket apart.  Spark commits part files only when
+    the job commits, so readers never see a half-written file.  Lines must not contain a newline, which a
+    line format cannot carry.
     """
+    filed, n_files = part_files(lines, line, bucket, order, target_bytes)
     (
-        lines.select(_one_line(line).alias("value"), F.col(bucket).alias("bucket"))
+        filed.repartitionById(max(1, n_files), "__file")
+        .select(_one_line(line).alias("value"), F.col(bucket).alias("bucket"))
         .write.mode("append")
         .partitionBy("bucket")
         .option("lineSep", "\n")
-        .option("maxRecordsPerFile", records_per_file(target_bytes, avg_line_bytes))
         .text(path)
     )
 
 
 def stream_rolling_text(lines: DataFrame, path: str, checkpoint: str, line: str = "line", bucket: str = "bucket",
                         roll_interval: str = "15 minutes", target_bytes: int = GIB, avg_line_bytes: int = 128):
-    """Streaming form: each trigger (the roll interval) commits new part files per folder."""
+    """Streaming form: each trigger (the roll interval) commits new part files per folder.
+
+    Here a file's size is estimated from the typical length of a line.
+    """
     return (
         lines.select(_one_line(line).alias("value"), F.col(bucket).alias("bucket"))
         .writeStream.format("text")

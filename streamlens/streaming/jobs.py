@@ -305,18 +305,24 @@ def latest_by_order(df: DataFrame, key: str, value: str, order: str, out: str, c
     the table's rows of the batch's keys.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        winners = batch.where(F.col(key).isNotNull() & F.col(value).isNotNull()).groupBy(key).agg(
-            F.max(order).alias(order), F.max_by(value, order).alias(value)
-        )
-        spark = batch.sparkSession
-        path = write_batch(winners, out, batch_id)
-        _maybe_compact(spark, out, key, order, batch_id, compact_every)
+        newest = update_latest(batch, batch_id, key, value, order, out, compact_every)
         if deliver is not None:
-            deliver(read_upserts(spark, out, key, newest_by=order).join(spark.read.parquet(path), key, "left_semi"))
+            deliver(newest)
 
     return _start(df.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
+def update_latest(batch: DataFrame, batch_id: int, key: str, value: str, order: str, out: str, compact_every: int = 0) -> DataFrame:
+    """Add a micro-batch to the log of :func:`latest_by_order`; the table's rows of the batch's keys."""
+    winners = batch.where(F.col(key).isNotNull() & F.col(value).isNotNull()).groupBy(key).agg(
+        F.max(order).alias(order), F.max_by(value, order).alias(value)
+    )
+    spark = batch.sparkSession
+    path = write_batch(winners, out, batch_id)
+    _maybe_compact(spark, out, key, order, batch_id, compact_every)
+    return read_upserts(spark, out, key, newest_by=order).join(spark.read.parquet(path), key, "left_semi")
+
+
 SNAPSHOTS = "_snapshots"
 
 
@@ -517,3 +523,37 @@ def windowed_user_counts(clicks: DataFrame, out: str, checkpoint: str, delay_ms:
         .select("user_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "clicks")
     )
     return _start(counted.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, trigger)
+
+
+def windowed_counts_with_discards(clicks: DataFrame, out: str, checkpoint: str, delay_ms: int = 2000, window_ms: int = 60_000,
+                                  trigger: dict | None = None) -> StreamingQuery:
+    """Clicks per user and event-time window, and those discarded because their window had closed.
+
+    A window closes at the click that brings the largest event time so far to its end plus ``delay_ms``.  Each click is
+    held against the clicks before it, not against those of earlier batches, so the cut of batches doesn't matter.
+    Batches must follow ``seq``.  Read the counts with :func:`read_counts_with_discards`.
+    """
+    carry = BatchCarry(clicks.sparkSession, f"{checkpoint}/carry")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        check_order(batch, batch_id, "seq", f"{checkpoint}/order")
+        rows = batch.where("ts_ms IS NOT NULL").select("seq", "user_name", "ts_ms")
+        before = {"before": RunningAgg("max", F.col("ts_ms"), exclusive=True)}
+        prev = carry.before(batch_id)
+        scanned = running_aggregate(rows, before, ["seq"], None, plan_buckets(rows, "seq"))
+        reached = F.greatest(literal(prev["latest"] if prev is not None else None, "long"), F.col("before"))
+        start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(window_ms))
+        closed = F.coalesce(reached >= start + window_ms + delay_ms, F.lit(False))
+        counts = scanned.groupBy("user_name", start.alias("start")).agg(
+            F.count_if(~closed).alias("cnt"), F.count_if(closed).alias("discarded"))
+        write_batch(counts, out, batch_id)
+        _save_carry(spark, rows, batch_id, carry, prev, {"latest": ("max", "ts_ms")})
+
+    return _start(clicks.writeStream.foreachBatch(per_batch), checkpoint, trigger)
+
+
+def read_counts_with_discards(spark: SparkSession, out: str) -> DataFrame:
+    """The windows of :func:`windowed_counts_with_discards`, open ones included; batches add up."""
+    sums = read_batches(spark, out).groupBy("user_name", "start").agg(F.sum("cnt").alias("cnt"), F.sum("discarded").alias("discarded"))
+    return sums.select("user_name", F.timestamp_millis("start").alias("window_start"), "cnt", "discarded")

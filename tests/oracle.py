@@ -33,7 +33,7 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
-    if hasattr(v, "asDict"):
+    if hasattr(v, "asDict") or isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, bool):
         return bool(v)

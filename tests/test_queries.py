@@ -39,6 +39,9 @@ CASES = [
     (clicks.dedup_clicks, clicks.DEDUP_CLICKS_SQL),
     (clicks.top_urls, clicks.TOP_URLS_SQL),
     (clicks.hourly_active_users, clicks.HOURLY_ACTIVE_USERS_SQL),
+    (clicks.choose_watermark_delay, clicks.CHOOSE_WATERMARK_DELAY_SQL),
+    (clicks.checkout_funnel, clicks.CHECKOUT_FUNNEL_SQL),
+    (clicks.user_retention, clicks.USER_RETENTION_SQL),
     (numbers.group_sum, numbers.GROUP_SUM_SQL),
     (numbers.running_sum, numbers.RUNNING_SUM_SQL),
     (numbers.running_leader, numbers.RUNNING_LEADER_SQL),
@@ -49,6 +52,7 @@ CASES = [
     (text.tokenize_words, text.TOKENIZE_WORDS_SQL),
     (text.wordcount_batch, text.WORDCOUNT_BATCH_SQL),
     (text.wordcount_documents, text.WORDCOUNT_DOCUMENTS_SQL),
+    (text.word_index, text.WORD_INDEX_SQL),
     (exports.clicks_to_redis_hash, exports.CLICKS_TO_REDIS_HASH_SQL),
     (exports.clicks_to_jdbc, exports.CLICKS_TO_JDBC_SQL),
     (exports.strings_to_wide_column, exports.STRINGS_TO_WIDE_COLUMN_SQL),
@@ -70,6 +74,9 @@ CASES = [
     (streams.wordcount_unbounded_stream, text.WORDCOUNT_BATCH_SQL),
     (streams.wordcount_bounded_stream, text.WORDCOUNT_BOUNDED_SQL),
     (streams.user_window_counts_stream, clicks.USER_WINDOW_COUNTS_SQL),
+    (streams.user_window_counts_late_stream, streams.USER_WINDOW_COUNTS_LATE_SQL),
+    (streams.topic_page_traffic, streams.TOPIC_PAGE_TRAFFIC_SQL),
+    (streams.click_stores_stream, streams.CLICK_STORES_SQL),
 ]
 
 
