@@ -24,7 +24,7 @@ watermark, which drops late rows from stateful operators, use
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.operators.scan import Buckets, RunningAgg, balance, hot_keys, plan_buckets, running_aggregate
@@ -147,6 +147,27 @@ def delays_for_shares(df: DataFrame, per_mille: list[int], order_by: str = "seq"
     return best.select(F.inline(rows))
 
 
+def clock_audit(clicks: DataFrame, clients: DataFrame, delay_ms: int = 2000) -> DataFrame:
+    """Per client, late clicks under :func:`watermark_bounded` and how many of them its clock alone made late.
+
+    ``clicks`` has seq, ts_ms and arrival_ms, and ``clients`` names by seq the client that set ts_ms.  A client's
+    ``clock_ms`` is the least time between a click and its arrival: above 0 its clock runs behind.  A late click
+    is ``late_by_clock`` if it would have been in time with the clock put right.
+    """
+    audited = watermark_bounded(clicks.select("seq", "ts_ms", "arrival_ms"), delay_ms).where(F.col("ts_ms").isNotNull())
+    # A late click doesn't move the watermark, so wm_ms is also the watermark before it.
+    behind = F.when(F.col("is_late"), F.col("wm_ms") - F.col("ts_ms"))
+    named = audited.join(clients.where("client_id IS NOT NULL").select("seq", "client_id"), "seq")
+    # Clicks that are late by the same time are counted together, before a client's rows meet.
+    counts = named.groupBy("client_id", behind.alias("behind")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.col("arrival_ms") - F.col("ts_ms")).alias("least"))
+    known = counts.withColumn("clock_ms", F.min("least").over(Window.partitionBy("client_id")))
+    late = F.col("behind").isNotNull()
+    return known.groupBy("client_id").agg(
+        F.sum("n").alias("clicks"), F.first("clock_ms").alias("clock_ms"), F.sum(F.when(late, F.col("n")).otherwise(0)).alias("late"),
+        F.sum(F.when(late & (F.col("behind") < F.col("clock_ms")), F.col("n")).otherwise(0)).alias("late_by_clock"))
+
+
 def late_by_hour(audited: DataFrame, ts_ms: str = "ts_ms") -> DataFrame:
     """Clicks and late clicks per UTC event-time hour of an audited table."""
     hour_ms = F.floor(F.col(ts_ms) / F.lit(3600000)) * F.lit(3600000)

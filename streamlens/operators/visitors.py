@@ -1,4 +1,4 @@
-"""Reports on what users do over their clicks: steps reached in order, and return visits.
+"""Reports on what users do over their clicks: steps reached in order, return visits and searches.
 
 Users are told apart by their exact names.  Days are UTC dates of the event time.
 """
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import page_of
-from streamlens.operators.scan import balance, plan_buckets
+from streamlens.operators.scan import RunningAgg, balance, plan_buckets, running_aggregate
 
 _DAY = 86_400_000
 
@@ -67,3 +67,42 @@ def retention(clicks: DataFrame) -> DataFrame:
     counts = visits.groupBy("first_day", F.date_diff("day", "first_day").alias("days_after")).agg(F.count(F.lit(1)).alias("users"))
     # A row for each pair of days, however many users there are.
     return counts.withColumn("new_users", F.max("users").over(Window.partitionBy("first_day")))
+
+
+SEARCH, PRODUCT = "./search?q=", "./prod?"
+
+
+def search_phrase(url: str) -> F.Column:
+    """The phrase of a search URL: '+' is a space and %XX a byte of UTF-8 text.
+
+    What can't be decoded so stays as it is in the URL.
+    """
+    rest = F.substring(F.col(url), len(SEARCH) + 1, 2**31 - 1)
+    decoded = F.try_url_decode(rest)
+    # Bytes that are no UTF-8 text are decoded to a mark, which the URL can also hold itself.
+    marks = F.regexp_count(rest, F.lit("(?i)%EF%BF%BD|\uFFFD"))
+    whole = ~F.rlike(rest, F.lit("%(?![0-9A-Fa-f]{2})")) & (F.regexp_count(decoded, F.lit("\uFFFD")) == marks)
+    return F.when(whole, decoded).otherwise(rest)
+
+
+def search_success(clicks: DataFrame, wait_ms: int = 1_800_000) -> DataFrame:
+    """Per search phrase: ``searches``, distinct ``users`` and ``successes``.
+
+    A search succeeds if its user clicks a product at most ``wait_ms`` later and before their next search, in order of
+    time.  Clicks equal in user, URL and time count once.  What comes next is found by a scan from the latest
+    click back, which splits users with very many clicks.
+    """
+    known = clicks.where("user_name IS NOT NULL AND url IS NOT NULL AND ts_ms IS NOT NULL")
+    known = known.where(F.col("url").startswith(SEARCH) | F.col("url").startswith(PRODUCT))
+    once = known.groupBy("user_name", "url", "ts_ms").agg(F.min("seq").alias("seq"))
+    back = once.select("*", (-F.col("ts_ms")).alias("back_ms"), (-F.col("seq")).alias("back_seq"))
+    place, searched = F.struct("ts_ms", "seq"), F.col("url").startswith(SEARCH)
+    following = {"search": RunningAgg("min", F.when(searched, place), exclusive=True),
+                 "product": RunningAgg("min", F.when(~searched, place), exclusive=True)}
+    order = ["back_ms", "back_seq"]
+    scanned = running_aggregate(back, following, order, ["user_name"], balance(back, "back_ms", plan_buckets(back, "back_ms")))
+    reached = (F.col("product.ts_ms") - F.col("ts_ms") <= wait_ms) & (F.col("search").isNull() | (F.col("product") < F.col("search")))
+    by_user = scanned.where(searched).groupBy(search_phrase("url").alias("phrase"), "user_name").agg(
+        F.count(F.lit(1)).alias("searches"), F.count_if(reached).alias("successes"))
+    return by_user.groupBy("phrase").agg(
+        F.sum("searches").alias("searches"), F.count(F.lit(1)).alias("users"), F.sum("successes").alias("successes"))

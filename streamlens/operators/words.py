@@ -8,7 +8,7 @@ shuffle and never concentrate raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import split_lines, split_words
@@ -48,6 +48,23 @@ def word_places(lines: DataFrame, text: str = "value", file: str = "doc_path", l
     return by_line.groupBy("word", "doc_path").agg(F.sum("n").alias("cnt"), F.array_sort(F.collect_list("line_no")).alias("lines"))
 
 
+def file_keywords(lines: DataFrame, k: int = 10, text: str = "value", file: str = "doc_path") -> DataFrame:
+    """Per file, the ``k`` words that set it apart: ``doc_path``, ``position``, ``word``, ``cnt`` and ``score``.
+
+    A word scores its count in the file times the logarithm of all files per file that holds it.  Words that
+    every file holds, and the empty word, are never keywords; equal scores are ordered by word.
+    """
+    n_files = lines.select(file).distinct().count()
+    counts = lines.select(F.col(file).alias("doc_path"), F.explode(split_words(F.col(text))).alias("word")).where("word <> ''") \
+        .groupBy("word", "doc_path").agg(F.count(F.lit(1)).alias("cnt"))
+    # Words in all files are left out here, so none of them meets its rows in one task.
+    holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") < n_files)
+    scored = counts.join(holders, "word").withColumn("score", F.round(F.col("cnt") * F.log(F.lit(float(n_files)) / F.col("files")), 6))
+    best = Window.partitionBy("doc_path").orderBy(F.col("score").desc(), "word")
+    return scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).select(
+        "doc_path", "position", "word", "cnt", "score")
+
+
 #: Folders of a word index; choose more for a large collection, as a look-up reads one.
 INDEX_BUCKETS = 64
 

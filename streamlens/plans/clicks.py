@@ -487,3 +487,23 @@ SELECT first_day, CAST(day - first_day AS INTEGER) AS days_after, count(*) AS us
        (SELECT count(DISTINCT user_name) FROM f g WHERE g.first_day = f.first_day) AS new_users
 FROM f GROUP BY first_day, day
 """
+
+
+def search_success(spark: SparkSession, data_dir: str, wait_ms: int = 1_800_000) -> DataFrame:
+    """Per search phrase, how often visitors searched for it and then reached a product page."""
+    return visitors.search_success(_clicks(spark, data_dir).select("seq", "user_name", "url", "ts_ms"), wait_ms)
+
+
+def client_clock_audit(spark: SparkSession, data_dir: str, delay_ms: int = 2000) -> DataFrame:
+    """Per client, clicks that came late because of its clock, beside all its late clicks."""
+    return event_time.clock_audit(_clicks(spark, data_dir), tables.read_table(spark, data_dir, "click_clients"), delay_ms)
+
+
+CLIENT_CLOCK_AUDIT_SQL = f"""
+WITH c AS (SELECT client_id, ts_ms, is_late, wm_ms, min(arrival_ms - ts_ms) OVER (PARTITION BY client_id) AS clock_ms
+           FROM ({WATERMARK_BOUNDED_SQL}) JOIN click_clients USING (seq) JOIN (SELECT seq, arrival_ms FROM click_events) USING (seq)
+           WHERE ts_ms IS NOT NULL AND client_id IS NOT NULL)
+SELECT client_id, count(*) AS clicks, any_value(clock_ms) AS clock_ms, count(*) FILTER (WHERE is_late) AS late,
+       count(*) FILTER (WHERE is_late AND ts_ms + clock_ms > wm_ms) AS late_by_clock
+FROM c GROUP BY client_id
+"""

@@ -47,6 +47,20 @@ SELECT word, doc_path, count(*) AS cnt, list_sort(list(DISTINCT line_no)) AS lin
 """
 
 
+def file_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The words that set each text file apart from the rest of the collection."""
+    return words.file_keywords(tables.text_lines(spark, data_dir), k)
+
+
+FILE_KEYWORDS_SQL = f"""
+WITH c AS (SELECT word, doc_path, cnt FROM ({WORD_INDEX_SQL}) WHERE word <> ''),
+n AS (SELECT count(DISTINCT doc_path) AS n FROM text_lines),
+s AS (SELECT *, round(cnt * ln(n / count(*) OVER (PARTITION BY word)), 6) AS score, count(*) OVER (PARTITION BY word) AS files FROM c, n)
+SELECT doc_path, CAST(row_number() OVER (PARTITION BY doc_path ORDER BY score DESC, word) AS INTEGER) AS position, word, cnt, score
+FROM s WHERE files < n QUALIFY position <= 10
+"""
+
+
 WORDCOUNT_BOUNDED_SQL = f"""
 WITH c AS ({WORDCOUNT_BATCH_SQL}) SELECT word, i AS cnt FROM c, range(1, cnt + 1) r(i)
 """

@@ -42,6 +42,7 @@ CASES = [
     (clicks.choose_watermark_delay, clicks.CHOOSE_WATERMARK_DELAY_SQL),
     (clicks.checkout_funnel, clicks.CHECKOUT_FUNNEL_SQL),
     (clicks.user_retention, clicks.USER_RETENTION_SQL),
+    (clicks.client_clock_audit, clicks.CLIENT_CLOCK_AUDIT_SQL),
     (numbers.group_sum, numbers.GROUP_SUM_SQL),
     (numbers.running_sum, numbers.RUNNING_SUM_SQL),
     (numbers.running_leader, numbers.RUNNING_LEADER_SQL),
@@ -53,6 +54,7 @@ CASES = [
     (text.wordcount_batch, text.WORDCOUNT_BATCH_SQL),
     (text.wordcount_documents, text.WORDCOUNT_DOCUMENTS_SQL),
     (text.word_index, text.WORD_INDEX_SQL),
+    (text.file_keywords, text.FILE_KEYWORDS_SQL),
     (exports.clicks_to_redis_hash, exports.CLICKS_TO_REDIS_HASH_SQL),
     (exports.clicks_to_jdbc, exports.CLICKS_TO_JDBC_SQL),
     (exports.strings_to_wide_column, exports.STRINGS_TO_WIDE_COLUMN_SQL),

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import urllib.parse
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,3 +126,36 @@ def test_part_files_stay_under_their_limit(spark, tmp_dir):
     assert max(map(os.path.getsize, files)) <= 5000 and len(files) < 3 * sum(len(t) + 1 for _, _, t in lines) / 5000
     assert spark_rows(outputs.read_rolling_text(spark, tmp_dir + "/out")) == spark_rows(
         spark.createDataFrame([(b, t) for _, b, t in lines], "bucket string, line string"))
+
+
+def _phrase(url):
+    rest = url[len(visitors.SEARCH):]
+    if re.search("%(?![0-9A-Fa-f]{2})", rest):
+        return rest
+    try:
+        return urllib.parse.unquote_to_bytes(rest.replace("+", " ")).decode()
+    except UnicodeDecodeError:
+        return rest
+
+
+def test_searches_reach_products_like_a_plain_scan(spark, odd_dir):
+    odd = [(10**9, "u", "./search?q=%E2%82%AC+a", 1), (10**9 + 1, "u", "./search?q=%E2%82+a", 2), (10**9 + 2, "u", "./search?q=%+5", 3),
+           (10**9 + 3, "u", "./search?q=%ef%bf%bd", 3), (10**9 + 4, "u", "./prod?", 3), (10**9 + 5, "u", "./search?q=", 4)]
+    clicks = tables.click_events(spark, odd_dir).select("seq", "user_name", "url", "ts_ms")
+    clicks = clicks.unionByName(spark.createDataFrame(odd, "seq long, user_name string, url string, ts_ms long"))
+    once = {}
+    for seq, user, url, ts in clicks.collect():
+        if None not in (user, url, ts):
+            once[user, url, ts] = min(seq, once.get((user, url, ts), seq))
+    want, following = {}, {}
+    for user, ts, seq, url in sorted(((u, t, s, url) for (u, url, t), s in once.items()), key=lambda r: r[:3], reverse=True):
+        if url.startswith("./prod?"):
+            following[user] = ts
+        elif url.startswith(visitors.SEARCH):
+            row = want.setdefault(_phrase(url), [0, set(), 0])
+            row[0] += 1
+            row[1].add(user)
+            row[2] += user in following and following[user] - ts <= 1_800_000
+            following.pop(user, None)
+    got = {r["phrase"]: tuple(r)[1:] for r in visitors.search_success(clicks).collect()}
+    assert got == {phrase: (n, len(users), ok) for phrase, (n, users, ok) in want.items()}
