@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamlens.llm.row_keys import ROW, as_documents, with_row_key
 from streamlens.session import checkpoint_root
 from streamlens.tables import read_table
 
@@ -136,5 +137,6 @@ def document_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_overlapping_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark passage."""
-    passages = find_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(passages.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    passages = find_passages(as_documents(keyed), read_table(spark, data_dir, "benchmark"))
+    return keyed.join(passages.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)

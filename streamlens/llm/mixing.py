@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamlens.llm.row_keys import ROW, with_row_key
 from streamlens.session import checkpoint_root, ship_package
 from streamlens.tables import read_table
 
@@ -205,7 +206,8 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def take_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents of the mix, with the number of copies that training should see."""
-    mixed = mix_documents(docs.select("doc_id", "source", word_count("text").alias("size")))
-    taken = mixed.where("copies > 0").select("doc_id", F.col("copies").alias("copies_in_mix"))
-    kept = [F.col(f"d.`{c}`") for c in docs.columns if c != "copies_in_mix"]
-    return docs.alias("d").join(taken.alias("t"), F.col("d.doc_id") == F.col("t.doc_id")).select(*kept, "t.copies_in_mix")
+    keyed = with_row_key(docs)
+    mixed = mix_documents(keyed.select(F.col(ROW).alias("doc_id"), "source", word_count("text").alias("size")))
+    taken = mixed.where("copies > 0").select(F.col("doc_id").alias(ROW), F.col("copies").alias("copies_in_mix"))
+    kept = [c for c in docs.columns if c != "copies_in_mix"]
+    return keyed.select(ROW, *kept).join(taken, ROW).select(*kept, "copies_in_mix")

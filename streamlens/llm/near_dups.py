@@ -10,7 +10,8 @@ exact copies never form pairs.  In a table cell, all are first compared with the
 Where that leaves members in different components, the cells of one smallest id are compared as a
 group: in blocks of bounded size, by matrix products that count common shingles.
 
-Null and empty texts have no shingles and are linked with nothing.
+Null and empty texts have no shingles and are linked with nothing.  Ids should be unique; rows without one
+are left out.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.llm.components import connected_components
+from streamlens.llm.row_keys import ROW, as_documents, with_row_key
 from streamlens.llm.tokens import mix, shingle_hashes, word_hashes
 from streamlens.session import checkpoint_root, ship_package
 from streamlens.tables import read_table
@@ -195,6 +197,7 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop all near-duplicates but the one with the smallest id."""
-    extra = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Drop all near-duplicates but the one with the smallest id, or the first one if ids are null or repeated."""
+    keyed = with_row_key(docs)
+    extra = near_duplicates(as_documents(keyed)).where("doc_id <> component_id").select(F.col("doc_id").alias(ROW))
+    return keyed.join(extra, ROW, "left_anti").select(*docs.columns)
