@@ -52,9 +52,12 @@ def page_of(url: Column | str) -> Column:
     return F.substring_index(_c(url), "?", 1)
 
 
+_UP_TO_SPACE = "".join(map(chr, range(0x21)))
+
+
 def java_trim(s: Column | str) -> Column:
     """Strip every character from U+0000 to U+0020 at both ends."""
-    return F.regexp_replace(_c(s), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
+    return F.btrim(_c(s), F.lit(_UP_TO_SPACE))
 
 
 def utf16_length(s: Column | str) -> Column:
@@ -119,7 +122,7 @@ def parse_click_text(value: Column | str) -> Column:
     v = _c(value)
     text = v.cast("string")
     # Dropping trailing empty fields is dropping trailing commas before the split.
-    parts = F.split(F.regexp_replace(text, ",+\\z", ""), ",", -1)
+    parts = F.split(F.rtrim(text, F.lit(",")), ",", -1)
     user = java_trim(F.get(parts, 0))
     url = java_trim(F.get(parts, 1))
     millis_text = java_trim(F.get(parts, 2))
