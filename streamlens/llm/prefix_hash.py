@@ -119,15 +119,20 @@ def _least_in_bins(hashes: np.ndarray) -> np.ndarray:
 
 
 def fingerprint(text: str | None) -> str:
-    """Length and hash of the text, then four hex digits for each bin of span hashes.
+    """The fingerprint of a text; no text counts as an empty one."""
+    return fingerprint_and_prefixes(text or "")[0]
+
+
+def fingerprint_and_prefixes(text: str) -> tuple[str, PrefixHash]:
+    """Length and hash of the text, then four hex digits for each bin of span hashes; also its prefix hashes.
 
     The second and later occurrences of a span count as spans of their own, so that
     repetitive texts are weighed by their length.
     """
-    chars = code_points(text or "")
-    if not len(chars):
-        return f"0-{0:016x}-{'0' * 4 * BINS}"
+    chars = code_points(text)
     first = PrefixHash(chars)
+    if not len(chars):
+        return f"0-{0:016x}-{'0' * 4 * BINS}", first
     whole = (first.span(0, len(chars)) << 31) | PrefixHash(chars, 1).span(0, len(chars))
     hashes = np.sort((first.spans(max(1, min(SPAN, len(chars) // 4))) + np.uint64(1)) * _SPREAD)
     again = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
@@ -137,7 +142,7 @@ def fingerprint(text: str | None) -> str:
         least = np.minimum(least, _least_in_bins(np.sort(mix(hashes[again] + turn))))
     # Bins without a span stay 0; 1 is added to the others so that they never are.
     digits = np.where(least == _NONE, 0, mix(least) % np.uint64(65535) + np.uint64(1)).astype(">u2")
-    return f"{len(chars)}-{whole:016x}-{digits.tobytes().hex()}"
+    return f"{len(chars)}-{whole:016x}-{digits.tobytes().hex()}", first
 
 
 def likeness(one: str, other: str) -> float:
@@ -191,13 +196,14 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint every document and its edited text, whose last half comes from the next document.
 
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next``.  Rows without an id are left out, as they have no
+    ``near_edited``, ``near_next`` and ``same_start``, the number of characters with which both the
+    document and its edited text begin.  Rows without an id are left out, as they have no
     successor; rows that share an id follow each other by text.
     """
     spark = docs.sparkSession
     ship_package(spark)
     schema = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-              "edited_fingerprint string, near_edited double, near_next double")
+              "edited_fingerprint string, near_edited double, near_next double, same_start long")
     names = [part.split()[0] for part in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,16 +212,17 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
             out = []
             for stretch, extra, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 text = text or ""
-                mark = fingerprint(text)
+                mark, prefixes = fingerprint_and_prefixes(text)
                 if held and held[0] == stretch:
-                    _, before_id, before, before_mark = held
+                    _, before_id, before, before_mark, before_prefixes = held
                     changed = edited(before, text)
-                    changed_mark = fingerprint(changed)
+                    changed_mark, changed_prefixes = fingerprint_and_prefixes(changed)
                     digest = hashlib.sha256(changed.encode("utf-8")).hexdigest()
                     out.append((before_id, len(before), digest, before_mark, changed_mark,
-                                likeness(before_mark, changed_mark), likeness(before_mark, mark)))
+                                likeness(before_mark, changed_mark), likeness(before_mark, mark),
+                                before_prefixes.common_extension(0, changed_prefixes, 0)))
                 # Of a repeated first document only one copy serves as the successor.
-                held = None if extra else (stretch, doc_id, text, mark)
+                held = None if extra else (stretch, doc_id, text, mark, prefixes)
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names)
 
