@@ -20,6 +20,7 @@ from streamlens import session, tables
 from streamlens.plans.clicks import FORMAT_CLICK_LINES_SQL, HOT_USER
 from streamlens.streaming import jobs, stores
 from streamlens.streaming.carry import read_batches
+from streamlens.streaming.carts import abandoned_carts
 from streamlens.streaming.replay import replay
 from streamlens.streaming.traffic import page_traffic, read_page_traffic
 
@@ -247,3 +248,23 @@ FROM click_events WHERE user_name IS NOT NULL AND url IS NOT NULL GROUP BY user_
 UNION ALL SELECT 'index', CAST(seq AS VARCHAR), user_name, url FROM click_events WHERE user_name IS NOT NULL
 UNION ALL SELECT DISTINCT 'wide', 'rowkey', line, '1' FROM ({FORMAT_CLICK_LINES_SQL}) WHERE line IS NOT NULL
 """
+
+
+def abandoned_carts_stream(spark: SparkSession, data_dir: str, wait_ms: int = 1_800_000, delay_ms: int = 2000,
+                           batch_bytes: int = tables.BATCH_BYTES) -> DataFrame:
+    """Cart clicks whose user went neither on to checkout nor back to the cart in time."""
+    out, ck = _dirs(spark, "abandoned-carts")
+    replay(tables.click_events(spark, data_dir), "seq", lambda rows: abandoned_carts(rows, out, ck, wait_ms, delay_ms), ck, batch_bytes)
+    return read_batches(spark, out)
+
+
+ABANDONED_CARTS_SQL = """
+WITH e AS (SELECT seq, user_name, ts_ms, string_split(url, '?')[1] AS page, ts_ms + 1802000 AS closes,
+                  max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before, max(ts_ms) OVER () AS last
+           FROM click_events WHERE user_name IS NOT NULL AND url IS NOT NULL AND ts_ms IS NOT NULL),
+v AS (SELECT * FROM e WHERE page IN ('./cart', './checkout'))
+SELECT seq, user_name, ts_ms FROM v c
+WHERE page = './cart' AND (before IS NULL OR before < closes) AND closes <= last AND NOT EXISTS (
+  SELECT 1 FROM v f WHERE f.user_name = c.user_name AND (f.ts_ms > c.ts_ms OR f.ts_ms = c.ts_ms AND f.seq > c.seq)
+    AND f.ts_ms <= c.ts_ms + 1800000 AND (f.before IS NULL OR f.before < c.closes))
+"""

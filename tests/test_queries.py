@@ -77,6 +77,7 @@ CASES = [
     (streams.wordcount_bounded_stream, text.WORDCOUNT_BOUNDED_SQL),
     (streams.user_window_counts_stream, clicks.USER_WINDOW_COUNTS_SQL),
     (streams.user_window_counts_late_stream, streams.USER_WINDOW_COUNTS_LATE_SQL),
+    (streams.abandoned_carts_stream, streams.ABANDONED_CARTS_SQL),
     (streams.topic_page_traffic, streams.TOPIC_PAGE_TRAFFIC_SQL),
     (streams.click_stores_stream, streams.CLICK_STORES_SQL),
 ]

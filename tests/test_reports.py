@@ -10,6 +10,7 @@ import random
 import re
 import urllib.parse
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from streamlens.operators.scan import balance, plan_buckets
 from streamlens.plans import streams
 from streamlens.sinks import outputs
 from streamlens.streaming import jobs, stores
+from streamlens.streaming.carry import read_batches
+from streamlens.streaming.carts import abandoned_carts
 from streamlens.streaming.traffic import page_traffic, read_page_traffic
 
 
@@ -54,6 +57,25 @@ def test_closed_minutes_do_not_depend_on_batches(spark, odd_dir, tmp_dir):
     assert got.where("discarded > 0").count() > 0
 
 
+def test_abandoned_carts_do_not_depend_on_batches(spark, tmp_dir):
+    rng, at, rows = random.Random(4), 0, []
+    for seq in range(1500):
+        at += rng.randrange(600_000)
+        late = rng.choice([0, 0, 0, rng.randrange(4_000_000)])
+        page = rng.choice(["./cart", "./cart?x", "./checkout", "./carts", "./home"])
+        rows.append((seq, rng.choice(["hot", "a", "b", "c", None]), page, (at - late) // 1000 * 1000, seq))
+    clicks = spark.createDataFrame(rows, tables.CLICK_SCHEMA)
+    out = os.path.join(tmp_dir, "out")
+    _in_groups(spark, [clicks.where(F.floor(F.col("seq") / 375) == k) for k in range(4)], tmp_dir,
+               lambda stream, ck: abandoned_carts(stream, out, ck))
+    clicks.coalesce(1).write.parquet(os.path.join(tmp_dir, "table"))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW click_events AS SELECT * FROM read_parquet('{tmp_dir}/table/*.parquet')")
+    got = read_batches(spark, out)
+    assert got.count() > 100
+    assert_same(got, con, streams.ABANDONED_CARTS_SQL)
+
+
 def test_a_stop_between_two_stores_loses_nothing(spark, odd_dir, tmp_dir):
     kept, failed = stores.table_stores(f"{tmp_dir}/stores"), []
 
