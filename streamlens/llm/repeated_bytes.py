@@ -1,19 +1,22 @@
 """Remove every passage of 50 bytes or more that stands in an earlier document, too.
 
-The corpus is parsed at triggers of a rolling hash: of the places inside a 50-byte string, the one
-with the smallest hash.  Equal strings have their trigger at the same place, so the strings of
-one trigger form a phrase, and equal strings lie in phrases with the same trigger.
-
-Only phrases whose trigger occurs in several documents can repeat; first the trigger hashes alone
-are exchanged to find them.  Their phrases make up the dictionary.  It is dealt out by trigger,
-its 50-byte strings are sorted, and each run of equal ones gets its smallest document id.
-Exact copies of a text are settled beforehand by digest.
-
-A trigger with very many phrases would outgrow a task.  Each block sends such a trigger's strings
-once, with their smallest document id; the least id of each string then returns to the blocks.
-
-Texts travel in compressed blocks, so that memory and shuffles stay small.  Null and empty texts have
-no bytes.  Ids should be unique; rows without one are left out.
+The corpus is parsed into phrases at triggers of a rolling hash: of the places inside a 50-byte
+string, the one with the smallest hash.  Equal strings have their trigger at the same place, so they
+lie in phrases with the same trigger.  A phrase reaches 49 bytes into the next one, which is as far
+as the order of the parse can matter to a string of 50 bytes.
+
+Only phrases whose trigger occurs in several documents can repeat; first the triggers alone are
+exchanged to find them.  Each distinct phrase enters the dictionary once, with its smallest document
+id.  The dictionary is dealt out and sorted by trigger; within a trigger its suffixes are sorted by
+their first 50 bytes, and each run of equal ones gets its smallest document id.  Most triggers have a
+single distinct phrase, whose suffixes need no sorting.  Exact copies of a text are settled beforehand.
+
+All exchanges are rows of fixed size or of one phrase, at most one for each phrase of a block, and
+Spark sorts them with spilling, so neither their number per block nor a task's memory grows with the
+corpus.  The strings of a trigger with very many phrases are compared one by one, as rows of their own.
+
+Texts travel in compressed blocks.  Null and empty texts have no bytes, and an empty table gives an
+empty result.  Ids should be unique; rows without one are left out.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm.tokens import mix
@@ -35,9 +38,9 @@ from streamlens.tables import read_table
 LENGTH, TRIGGER = 50, 20
 #: Bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 2 << 20
-#: Bytes of text for each part that triggers are dealt into.
-PART_BYTES = 16 << 20
-#: Phrases of one trigger that a part takes; the strings of a trigger with more are compared one by one.
+#: Phrases whose suffixes are sorted at a time.
+CHUNK = 1 << 16
+#: Phrases of one trigger that are sorted together; the strings of a trigger with more are compared one by one.
 CROWD = 1 << 15
 #: Slots that the copies of one text are dealt into.
 COPY_SLOTS = 16
@@ -122,176 +125,153 @@ def pack_blocks(docs: DataFrame) -> DataFrame:
     return slim.mapInArrow(run, "block long, ids binary, ends binary, texts binary")
 
 
-def _by_part(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The part of each trigger hash, and 32 more of its bits."""
-    return ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int64), (hashes & np.uint64(2**32 - 1)).astype(np.uint32)
-
-
-def _known_triggers(starts: np.ndarray, hashes: np.ndarray, ends: np.ndarray, parts: int) -> Iterator[tuple]:
-    """For each part: its phrases, the distinct trigger bits, where each phrase's are, and which texts share."""
-    part, bits = _by_part(hashes, parts)
-    text = np.searchsorted(ends, starts, side="right")
-    order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange(parts + 1))
-    for k in range(parts):
-        chosen = order[cuts[k]:cuts[k + 1]]
-        if len(chosen):
-            distinct, at = np.unique(bits[chosen], return_inverse=True)
-            low, high = np.full(len(distinct), len(ends)), np.full(len(distinct), -1)
-            np.minimum.at(low, at, text[chosen])
-            np.maximum.at(high, at, text[chosen])
-            yield k, chosen, distinct, at, low < high
-
-
-def shared_triggers(blocks: DataFrame, parts: int, crowd: int = CROWD) -> DataFrame:
-    """For each block and part, a bit for each distinct trigger: whether several texts have it.
-
-    Triggers with more than ``crowd`` phrases in several blocks have their bit in ``crowded``
-    instead, which is null where there are none.
-    """
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def block_triggers(blocks: DataFrame) -> DataFrame:
+    """Each block's distinct triggers, the number of their ``phrases``, and 1 or 2 (several) for its ``texts`` with it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 texts, ends = _unpack(row)
                 starts, _, hashes = phrases(np.frombuffer(texts, dtype=np.uint8), ends)
-                found = list(_known_triggers(starts, hashes, ends, parts))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([f[0] for f in found], pa.int32()), pa.array([row["block"]] * len(found), pa.int64()),
-                    pa.array([f[2].tobytes() for f in found], pa.binary()),
-                    pa.array([np.packbits(f[4]).tobytes() for f in found], pa.binary()),
-                    pa.array([np.bincount(f[3]).astype(np.uint32).tobytes() for f in found], pa.binary())],
-                    ["part", "block", "bits", "shared", "phrases"])
-
-    def meet(table: pa.Table) -> pa.Table:
-        bits = [np.frombuffer(b, dtype=np.uint32) for b in table.column("bits").to_pylist()]
-        shared = [np.unpackbits(np.frombuffer(s, dtype=np.uint8), count=len(b)).astype(bool)
-                  for s, b in zip(table.column("shared").to_pylist(), bits)]
-        everything = np.sort(np.concatenate(bits))
-        several = np.unique(everything[1:][everything[1:] == everything[:-1]])
-        # A last value that no search goes past; searching costs a block only its own triggers.
-        fence = np.append(several.astype(np.uint64), np.uint64(2**32))
-        places, total = [np.searchsorted(several, b) for b in bits], np.zeros(len(fence), dtype=np.int64)
-        met = [fence[at] == b for at, b in zip(places, bits)]
-        for at, m, phrases_of in zip(places, met, table.column("phrases").to_pylist()):
-            total[at[m]] += np.frombuffer(phrases_of, dtype=np.uint32)[m]
-        crowded = [m & (total[at] > crowd) for at, m in zip(places, met)]
-        flags = [np.packbits((s | m) & ~c).tobytes() for s, m, c in zip(shared, met, crowded)]
-        return pa.table({"block": table.column("block"), "part": table.column("part"), "shared": pa.array(flags, pa.binary()),
-                         "crowded": pa.array([np.packbits(c).tobytes() if c.any() else None for c in crowded], pa.binary())})
-
-    sent = blocks.mapInArrow(send, "part int, block long, bits binary, shared binary, phrases binary")
-    return sent.groupBy("part").applyInArrow(meet, "block long, part int, shared binary, crowded binary")
-
-
-def dictionary(blocks: DataFrame, shared: DataFrame, parts: int) -> DataFrame:
-    """The phrases with shared triggers, by part: the strings' bytes and where they come from."""
-    flags = shared.groupBy("block").agg(F.collect_list(F.struct("part", "shared")).alias("flags"))
-
+                order = np.argsort(hashes, kind="stable")
+                ranked, text = hashes[order], np.searchsorted(ends, starts, side="right")[order]
+                heads = np.flatnonzero(np.diff(ranked, prepend=~ranked[:1]) != 0)
+                after = np.append(heads[1:], len(ranked))[:len(heads)]
+                yield pa.RecordBatch.from_pydict({
+                    "trigger": ranked[heads].view(np.int64), "block": np.full(len(heads), row["block"]),
+                    "phrases": (after - heads).astype(np.int32), "texts": 1 + (text[heads] < text[after - 1]).astype(np.int32)})
+
+    return blocks.mapInArrow(run, "trigger long, block long, phrases int, texts int")
+
+
+def shared_triggers(blocks: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """For each block, its ``triggers`` that several texts have; those with over ``crowd`` phrases are in ``crowded``."""
+    everywhere = Window.partitionBy("trigger")
+    found = block_triggers(blocks).select(
+        "trigger", "block", F.sum("texts").over(everywhere).alias("texts"), F.sum("phrases").over(everywhere).alias("phrases"))
+    few = F.col("phrases") <= crowd
+    return found.where("texts > 1").groupBy("block").agg(
+        F.collect_list(F.when(few, F.col("trigger"))).alias("triggers"),
+        F.collect_list(F.when(~few, F.col("trigger"))).alias("crowded"))
+
+
+def known_phrases(blocks: DataFrame, triggers: DataFrame) -> DataFrame:
+    """The phrases of each block that have one of its ``triggers``.
+
+    A distinct phrase is given where the block's smallest document id has it.  Where others of the
+    block have it again, all its strings repeat: such rows have their ``mask`` already, no
+    ``phrase``, and any number for a trigger.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 texts, ends = _unpack(row)
                 data, ids = np.frombuffer(texts, dtype=np.uint8), np.frombuffer(row["ids"], dtype=np.int64)
                 starts, strings, hashes = phrases(data, ends)
-                flagged = {f["part"]: np.frombuffer(f["shared"], dtype=np.uint8) for f in row["flags"]}
-                out = []
-                for part, chosen, distinct, at, _ in _known_triggers(starts, hashes, ends, parts):
-                    keep = chosen[np.unpackbits(flagged[part], count=len(distinct)).astype(bool)[at]]
-                    if len(keep):
-                        size = strings[keep] + LENGTH - 1
-                        begin = np.cumsum(size) - size
-                        places = np.arange(size.sum()) + np.repeat(starts[keep] - begin, size)
-                        owner = ids[np.searchsorted(ends, starts[keep], side="right")]
-                        out.append((part, row["block"], zlib.compress(data[places].tobytes(), 1), strings[keep].astype(np.uint8).tobytes(),
-                                    starts[keep].astype(np.uint32 if len(data) < 2**32 else np.uint64).tobytes(), owner.tobytes()))
-                columns = list(zip(*out)) or [[]] * 6
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[2:])],
-                    ["part", "block", "data", "strings", "starts", "owners"])
-
-    return blocks.join(flags, "block").mapInArrow(
-        run, "part int, block long, data binary, strings binary, starts binary, owners binary")
+                known, hashes = np.sort(np.array(row["triggers"], dtype=np.int64)), hashes.view(np.int64)
+                keep = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+                starts, strings, hashes = starts[keep], strings[keep], hashes[keep]
+                size = strings + LENGTH - 1
+                edges = np.concatenate(([0], np.cumsum(size)))
+                places = np.arange(edges[-1]) + np.repeat(starts - edges[:-1], size)
+                phrase = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(data[places])])
+                code = phrase.dictionary_encode().indices.to_numpy()
+                owner = ids[np.searchsorted(ends, starts, side="right")]
+                least = np.full(len(starts), np.iinfo(np.int64).max)
+                np.minimum.at(least, code, owner)
+                again = owner > least[code]
+                for chosen, settled in ((np.flatnonzero(~again), False), (np.flatnonzero(again), True)):
+                    count = len(chosen)
+                    spread = mix(starts[chosen].astype(np.uint64) + np.uint64(row["block"])).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(spread if settled else hashes[chosen]),
+                        pa.nulls(count, pa.binary()) if settled else phrase.take(pa.array(chosen)).cast(pa.binary()),
+                        pa.array(np.full(count, row["block"])), pa.array(starts[chosen].astype(np.int32)), pa.array(owner[chosen]),
+                        pa.array(((1 << strings[chosen]) - 1).astype(np.int32)) if settled else pa.nulls(count, pa.int32())],
+                        ["trigger", "phrase", "block", "place", "owner", "mask"])
+
+    return blocks.join(triggers, "block").mapInArrow(
+        run, "trigger long, phrase binary, block long, place int, owner long, mask int")
+
+
+def sort_suffixes(data: np.ndarray, starts: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order the suffixes of phrases by their first 50 bytes.
+
+    Returns the order, and where in it each run of equal ones begins.
+    """
+    at = np.arange(strings.sum()) + np.repeat(starts - np.cumsum(strings) + strings, strings)
+    suffixes = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at].view(f"S{LENGTH}").ravel()
+    order = np.argsort(suffixes)
+    ranked = suffixes[order]
+    return order, np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
 
 
-def _runs(places: np.ndarray) -> bytes:
-    """Sorted places with neighbours stored as one run: the first place and the number."""
-    cut = np.flatnonzero(np.diff(places, prepend=-2) != 1)
-    return zlib.compress(np.stack([places[cut], np.diff(np.append(cut, len(places)))]).tobytes(), 1)
+def repeated_strings(found: pa.Table) -> pa.Table:
+    """``block``, ``place`` and ``mask`` of phrases: a bit for each string that a smaller document id has, too.
 
+    ``found`` has all phrases of its triggers.
+    """
+    dictionary = found.column("phrase").combine_chunks().cast(pa.large_binary()).dictionary_encode()
+    code, owner = dictionary.indices.to_numpy(), found.column("owner").to_numpy()
+    _, edges, data = dictionary.dictionary.buffers()
+    edges = np.frombuffer(edges, dtype=np.int64)[:len(dictionary.dictionary) + 1]
+    strings = np.diff(edges) - LENGTH + 1
+    first = np.full(len(strings), np.iinfo(np.int64).max)
+    np.minimum.at(first, code, owner)
+    trigger = np.empty(len(strings), dtype=np.int64)
+    trigger[code] = found.column("trigger").to_numpy()
+    _, group, phrases_of = np.unique(trigger, return_inverse=True, return_counts=True)
+    several = np.flatnonzero(phrases_of[group] > 1)
+    earlier = np.zeros(len(strings), dtype=np.int64)
+    if len(several):
+        number = strings[several]
+        order, heads = sort_suffixes(np.frombuffer(data, dtype=np.uint8), edges[several], number)
+        holder = np.repeat(first[several], number)
+        least = np.empty_like(holder)
+        least[order] = np.repeat(np.minimum.reduceat(holder[order], heads), np.diff(np.append(heads, len(order))))
+        begin = np.cumsum(number) - number
+        turn = np.arange(len(holder)) - np.repeat(begin, number)
+        earlier[several] = np.add.reduceat((least < holder).astype(np.int64) << turn, begin)
+    mask = np.where(owner > first[code], (1 << strings[code]) - 1, earlier[code]).astype(np.int32)
+    return found.select(["block", "place"]).append_column("mask", pa.array(mask)).filter(pa.array(mask != 0))
+
+
+def _whole_triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut rows in the order of their triggers into tables that part no trigger."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        held = rows if held is None else pa.concat_tables([held, rows])
+        if len(held) >= CHUNK:
+            triggers = held.column("trigger").to_numpy()
+            cut = int(np.searchsorted(triggers, triggers[-1]))
+            yield held.slice(0, cut)
+            held = held.slice(cut)
+    if held is not None:
+        yield held
+
+
+def dictionary_repeats(found: DataFrame) -> DataFrame:
+    """Marks for the phrases of :func:`known_phrases`: ``block``, ``place`` and ``mask``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_triggers(batches):
+            settled = table.column("mask").is_valid()
+            yield from table.filter(settled).select(["block", "place", "mask"]).to_batches()
+            phrases_left = table.filter(table.column("mask").is_null())
+            if len(phrases_left):
+                yield from repeated_strings(phrases_left).to_batches()
 
-def crowded_repeats(blocks: DataFrame, shared: DataFrame, parts: int) -> DataFrame:
-    """Runs of the strings with crowded triggers that a smaller document id has, too."""
-    flags = shared.where("crowded IS NOT NULL").groupBy("block").agg(F.collect_list(F.struct("part", "crowded")).alias("flags"))
+    return found.repartition("trigger").sortWithinPartitions("trigger").mapInArrow(run, "block long, place int, mask int")
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                texts, ends = _unpack(row)
-                data, ids = np.frombuffer(texts, dtype=np.uint8), np.frombuffer(row["ids"], dtype=np.int64)
-                starts, strings, hashes = phrases(data, ends)
-                flagged = {f["part"]: np.frombuffer(f["crowded"], dtype=np.uint8) for f in row["flags"]}
-                keep = np.concatenate([
-                    chosen[np.unpackbits(flagged[part], count=len(distinct)).astype(bool)[at]]
-                    for part, chosen, distinct, at, _ in _known_triggers(starts, hashes, ends, parts) if part in flagged])
-                size = strings[keep]
-                places = np.arange(size.sum()) + np.repeat(starts[keep] - np.cumsum(size) + size, size)
-                every = window_hashes(data, LENGTH)[places].view(np.int64)
-                owner = np.repeat(ids[np.searchsorted(ends, starts[keep], side="right")], size)
-                order = np.argsort(every, kind="stable")
-                heads = np.flatnonzero(np.concatenate(([True], np.diff(every[order]) != 0)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(heads), row["block"])), pa.array(every[order][heads]),
-                     pa.array(np.minimum.reduceat(owner[order], heads)), pa.array(np.maximum.reduceat(owner[order], heads))],
-                    ["block", "string", "first", "last"])
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                texts, ends = _unpack(row)
-                ids, known = np.frombuffer(row["ids"], dtype=np.int64), np.array(row["strings"], dtype=np.int64)
-                order = np.argsort(known)
-                known, least = known[order], np.array(row["leasts"], dtype=np.int64)[order]
-                every = window_hashes(np.frombuffer(texts, dtype=np.uint8), LENGTH).view(np.int64)
-                at = np.minimum(np.searchsorted(known, every), len(known) - 1)
-                places = np.flatnonzero(known[at] == every)
-                text = np.searchsorted(ends, places, side="right")
-                places = places[(places + LENGTH <= ends[text]) & (ids[text] > least[at[places]])]
-                yield pa.RecordBatch.from_pydict({"block": [row["block"]], "runs": [_runs(places)]})
-
-    strings = blocks.join(flags, "block").mapInArrow(send, "block long, string long, first long, last long").checkpoint()
-    leasts = strings.groupBy("string").agg(F.min("first").alias("least"))
-    marks = strings.join(leasts, "string").where("least < last") \
-        .groupBy("block").agg(F.collect_list(F.struct("string", "least")).alias("marks")) \
-        .select("block", F.col("marks.string").alias("strings"), F.col("marks.least").alias("leasts"))
-    return blocks.join(marks, "block").mapInArrow(mark, "block long, runs binary")
-
-
-def _repeats(table: pa.Table) -> pa.Table:
-    """Sort the strings of one part and find those that a smaller document id has, too."""
-    blocks, hashes, owners, starts = [], [], [], []
-    for row in table.to_pylist():
-        strings = np.frombuffer(row["strings"], dtype=np.uint8).astype(np.int64)
-        first = np.frombuffer(row["starts"], dtype=np.uint32 if len(row["starts"]) == 4 * len(strings) else np.uint64).astype(np.int64)
-        size = strings + LENGTH - 1
-        turn = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
-        at = turn + np.repeat(np.cumsum(size) - size, strings)
-        hashes.append(window_hashes(np.frombuffer(zlib.decompress(row["data"]), dtype=np.uint8), LENGTH)[at])
-        owners.append(np.repeat(np.frombuffer(row["owners"], dtype=np.int64), strings))
-        starts.append(turn + np.repeat(first, strings))
-        blocks.append(row["block"])
-    every, owner = np.concatenate(hashes), np.concatenate(owners)
-    order = np.argsort(every, kind="stable")
-    ranked = every[order]
-    heads = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
-    least = np.minimum.reduceat(owner[order], heads)
-    repeated = np.empty(len(every), dtype=bool)
-    repeated[order] = owner[order] > np.repeat(least, np.diff(np.append(heads, len(every))))
-    found, at = [], 0
-    for place in starts:
-        places = np.sort(place[repeated[at:at + len(place)]])
-        at += len(place)
-        found.append(_runs(places))
-    return pa.table({"block": pa.array(blocks, pa.int64()), "runs": pa.array(found, pa.binary())})
+def crowded_repeats(found: DataFrame) -> DataFrame:
+    """The same marks, with every string a row: for triggers that have too many phrases for a task."""
+    turns = F.sequence(F.lit(0), F.octet_length("phrase") - LENGTH)
+    each = found.where("mask IS NULL").select(
+        "block", "place", "owner", F.posexplode(F.transform(turns, lambda k: F.substring("phrase", k + 1, F.lit(LENGTH)))).alias("turn", "string"))
+    least = each.groupBy("string").agg(F.min("owner").alias("least"), F.max("owner").alias("last")).where("least < last")
+    marks = each.join(least, "string").where("owner > least").groupBy("block", "place").agg(
+        F.sum(F.expr("shiftleft(1, turn)")).cast("int").alias("mask"))
+    return marks.unionByName(found.where("mask IS NOT NULL").select("block", "place", "mask"))
 
 
 def without_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -312,23 +292,24 @@ def without_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
         .select("doc_id", "n_bytes", "kept").checkpoint()
 
     blocks = pack_blocks(docs.join(copies.select("doc_id"), "doc_id", "left_anti")).checkpoint()
-    parts = max(8, (keyed.agg(F.sum("n_bytes")).first()[0] or 0) // PART_BYTES)
-    shared = shared_triggers(blocks, parts, crowd).checkpoint()
-    runs = dictionary(blocks, shared, parts).groupBy("part").applyInArrow(_repeats, "block long, runs binary")
-    if not shared.where("crowded IS NOT NULL").isEmpty():
-        runs = runs.unionByName(crowded_repeats(blocks, shared, parts))
-    by_block = runs.groupBy("block").agg(F.collect_list("runs").alias("runs"))
+    shared = shared_triggers(blocks, crowd).checkpoint()
+    marks = dictionary_repeats(known_phrases(blocks, shared.where("size(triggers) > 0").select("block", "triggers")))
+    crowds = shared.where("size(crowded) > 0").select("block", F.col("crowded").alias("triggers"))
+    if not crowds.isEmpty():
+        marks = marks.unionByName(crowded_repeats(known_phrases(blocks, crowds).checkpoint()))
+    by_block = marks.groupBy("block").agg(F.collect_list(F.struct("place", "mask")).alias("marks"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row, marks in zip(batch.select(["ids", "ends", "texts"]).to_pylist(), batch.column("marks")):
                 texts, ends = _unpack(row)
-                edge = np.zeros(len(texts) + 1, dtype=np.int32)
-                for packed in row["runs"] or []:
-                    first, number = np.frombuffer(zlib.decompress(packed), dtype=np.int64).reshape(2, -1)
-                    np.add.at(edge, first, 1)
-                    np.add.at(edge, first + number + LENGTH - 1, -1)
-                gone, data, start, out = np.cumsum(edge[:-1]) > 0, np.frombuffer(texts, dtype=np.uint8), 0, []
+                begins = np.zeros(len(texts) + LENGTH, dtype=np.int32)
+                if marks.is_valid:
+                    place, mask = (marks.values.field(k).to_numpy() for k in ("place", "mask"))
+                    for turn in range(LENGTH - TRIGGER + 1):
+                        begins[LENGTH + place[mask >> turn & 1 == 1] + turn] = 1
+                begun = np.cumsum(begins)
+                gone, data, start, out = begun[LENGTH:] > begun[:-LENGTH], np.frombuffer(texts, dtype=np.uint8), 0, []
                 for doc_id, end in zip(np.frombuffer(row["ids"], dtype=np.int64).tolist(), ends.tolist()):
                     mask = gone[start:end]
                     spans = int((np.diff(mask.astype(np.int8), prepend=0) == 1).sum())
