@@ -1,8 +1,9 @@
 """Allow or block pages by URL rules, and other pages by trust spread over the link graph.
 
-Pages that a rule allows or blocks are evidence about their host.  Trust walks from allowed
-pages along links (personalised PageRank); distrust walks from blocked pages against the links,
-to the hosts that link to them.  A host whose distrust prevails is blocked where no rule decides.
+The shares of a host's pages that rules allow or block are evidence about it.  Trust walks from allowed
+hosts along links (personalised PageRank), and counts as a share of the rank that the same walk
+gives the host when it starts everywhere.  Distrust walks from blocked hosts against the links, to the
+hosts that link to them.  A host whose distrust prevails is blocked where no rule decides.
 Evidence and links count as shares of their host's, so verdicts don't depend on how many of a
 host's pages were crawled.
 
@@ -29,8 +30,8 @@ RULES = (
     ("block", "com/de/"),
 )
 DAMPING, STEPS = 0.85, 12
-#: A host is blocked from this share of distrust on.  Less evidence than LEAST, where a host whose
-#: pages are ruled has 1, is filled up with doubt, so that one bad link among many blocks no host.
+#: A host is blocked from this share of distrust on.  Less evidence than LEAST, where a host with
+#: only blocked pages has 1, is filled up with doubt, so that a few bad pages or links block no host.
 BLOCK_FROM, LEAST = 0.8, 0.5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""href\s*=\s*["']?(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
@@ -74,30 +75,37 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread_trust(links: DataFrame, seeds: DataFrame, *, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
     """Walk ``trust`` along links and ``distrust`` against them from the seed hosts.
 
-    ``seeds`` has ``host``, ``trust`` and ``distrust``, from 0 to 1; so has the result, for every
-    host that a walk reaches.  A host hands on its trust by the shares of its links, and takes
-    the distrust of the hosts it links to by the same shares.  Each step is one join and one sum
-    per host, written to the shared checkpoint folder.
+    ``seeds`` has ``host``, ``trust`` and ``distrust``, from 0 to 1, for every host with pages; the result
+    has them for every linked host, too, with its ``walked`` trust and its ``rank``, whose ratio ``trust`` is.
+    A host hands on its trust by the shares of its links, and one without links keeps it, so no step
+    adds or loses any.  By the same shares it averages the distrust of the hosts it links to.  Each
+    step is one join and one sum per host, written to the shared checkpoint folder.
     """
     checkpoint_root(links.sparkSession)
     links, seeds = links.checkpoint(), seeds.checkpoint()
     if links.isEmpty():
-        return seeds
+        return seeds.withColumns({"walked": F.col("trust"), "rank": F.lit(1.0)})
+    linked = links.select(F.col("dst").alias("host"), F.lit(0.0).alias("walked"), F.lit(0.0).alias("distrust"))
+    start = seeds.select("host", F.col("trust").alias("walked"), "distrust").unionByName(linked.distinct()) \
+        .groupBy("host").agg(F.sum("walked").alias("walked"), F.sum("distrust").alias("distrust")) \
+        .withColumn("rank", F.lit(1.0)).checkpoint()
     out = links.groupBy("src").agg(F.sum("links").alias("all_out"))
-    shares = links.join(out, "src").select("src", "dst", (F.col("links") / F.col("all_out")).alias("share"))
-    steps_of = shares.select(F.col("src").alias("host"), F.col("dst").alias("next"),
-                             F.col("share").alias("onward"), F.lit(0.0).alias("back"))
+    ends = start.join(out, start["host"] == out["src"], "left_anti").select(
+        F.col("host").alias("src"), F.col("host").alias("dst"), F.lit(1.0).alias("share"))
+    shares = links.join(out, "src").select("src", "dst", (F.col("links") / F.col("all_out")).alias("share")).unionByName(ends)
+    onward = shares.select(F.col("src").alias("host"), F.col("dst").alias("next"),
+                           F.col("share").alias("onward"), F.lit(0.0).alias("back"))
     back = shares.select(F.col("dst").alias("host"), F.col("src").alias("next"),
                          F.lit(0.0).alias("onward"), F.col("share").alias("back"))
-    edges = steps_of.unionByName(back).checkpoint()
-    rank = seeds
+    edges = onward.unionByName(back).checkpoint()
+    ways = {"walked": "onward", "rank": "onward", "distrust": "back"}
+    again = start.select("host", *((F.col(c) * (1 - damping)).alias(c) for c in ways))
+    state = start
     for _ in range(steps):
-        moved = edges.join(rank, "host").select(
-            F.col("next").alias("host"), (F.col("onward") * F.col("trust") * damping).alias("trust"),
-            (F.col("back") * F.col("distrust") * damping).alias("distrust"))
-        rank = moved.unionByName(seeds).groupBy("host").agg(
-            *(F.least(F.lit(1.0), F.sum(c)).alias(c) for c in ("trust", "distrust"))).checkpoint()
-    return rank
+        moved = edges.join(state, "host").select(
+            F.col("next").alias("host"), *((F.col(way) * F.col(c) * damping).alias(c) for c, way in ways.items()))
+        state = moved.unionByName(again).groupBy("host").agg(*(F.sum(c).alias(c) for c in ways)).checkpoint()
+    return state.withColumn("trust", F.col("walked") / F.col("rank"))
 
 
 def judge_pages(pages: DataFrame, *, rules: Sequence[tuple[str, str]] = RULES,
@@ -105,7 +113,7 @@ def judge_pages(pages: DataFrame, *, rules: Sequence[tuple[str, str]] = RULES,
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every page, with its host's ``distrust``."""
     placed = pages.select("page_id", "html", url_host("url").alias("host"), url_path("url").alias("path"))
     ruled = placed.withColumn("ruling", longest_rule(F.col("host"), F.col("path"), rules))
-    seeds = ruled.where("ruling IS NOT NULL").groupBy("host").agg(
+    seeds = ruled.groupBy("host").agg(
         *(F.avg(F.when(F.col("ruling.verdict") == verdict, 1.0).otherwise(0.0)).alias(name)
           for verdict, name in (("allow", "trust"), ("block", "distrust"))))
     hosts = spread_trust(host_links(placed), seeds).select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from streamlens.llm import main_text, quality, url_trust
@@ -95,6 +96,31 @@ def test_url_verdicts_do_not_depend_on_crawl_depth(spark):
     assert got["mixed.com", "/en/"][0] == got["portal.net", "/"][0] == "allow"
 
 
+def test_trust_walks_equal_a_plain_walk_and_lose_nothing(spark):
+    links = {("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 2, ("c", "d"): 1, ("e", "d"): 5, ("e", "a"): 5}
+    seeds = {"a": (1.0, 0.0), "b": (0.0, 0.0), "c": (0.25, 0.5), "e": (0.0, 0.0), "f": (0.0, 1.0)}  # d has no pages
+    hosts = "abcdef"
+    out = {h: sum(n for (src, _), n in links.items() if src == h) for h in hosts}
+    share = {(s, d): n / out[s] for (s, d), n in links.items()} | {(h, h): 1.0 for h in hosts if not out[h]}
+    start = {h: (seeds.get(h, (0, 0))[0], 1.0, seeds.get(h, (0, 0))[1]) for h in hosts}
+    state = start
+    for _ in range(url_trust.STEPS):
+        state = {h: tuple(0.15 * start[h][k] + 0.85 * sum(
+            n * state[s if k < 2 else d][k] for (s, d), n in share.items() if (d if k < 2 else s) == h) for k in range(3)) for h in hosts}
+    got = {r["host"]: (r["walked"], r["rank"], r["distrust"], r["trust"]) for r in url_trust.spread_trust(
+        spark.createDataFrame([(*k, n) for k, n in links.items()], "src string, dst string, links long"),
+        spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trust double, distrust double")).collect()}
+    assert got == {h: pytest.approx((*v, v[0] / v[1])) for h, v in state.items()}
+    assert sum(v[0] for v in got.values()) == pytest.approx(1.25) and sum(v[1] for v in got.values()) == pytest.approx(6)
+
+
+def test_one_blocked_page_does_not_block_its_host(spark):
+    rows = [(0, "http://shop.com/de/", None)] + [(k, f"http://shop.com/en/{k}", None) for k in range(1, 11)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in url_trust.judge_pages(pages).collect()}
+    assert got == {0: "block"} | dict.fromkeys(range(1, 11), "allow")
+
+
 def test_pipeline_keeps_columns_and_takes_effect(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     mixed = corpus_pipeline.run(spark, sf0001)
