@@ -21,7 +21,6 @@ empty result.  Ids should be unique; rows without one are left out.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -94,7 +93,13 @@ def phrases(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _unpack(row: dict) -> tuple[bytes, np.ndarray]:
-    return zlib.decompress(row["texts"]), np.frombuffer(row["ends"], dtype=np.int64)
+    ends = np.frombuffer(row["ends"], dtype=np.int64)
+    return pa.decompress(row["texts"], int(ends[-1]), "zstd", asbytes=True), ends
+
+
+def _trigger_keys(hashes: np.ndarray) -> np.ndarray:
+    """48 bits of each trigger's hash: triggers that share them by chance only cost time."""
+    return (hashes >> np.uint64(16)).view(np.int64)
 
 
 def pack_blocks(docs: DataFrame) -> DataFrame:
@@ -103,12 +108,13 @@ def pack_blocks(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, ids, texts, size = TaskContext.get().partitionId() << 33, [], [], 0
+        codec = pa.Codec("zstd", compression_level=6)
 
         def packed() -> pa.RecordBatch:
             ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
             return pa.RecordBatch.from_pydict({
                 "block": [number], "ids": [np.array(ids, dtype=np.int64).tobytes()], "ends": [ends.tobytes()],
-                "texts": [zlib.compress(b"".join(texts), 1)]})
+                "texts": [codec.compress(b"".join(texts), asbytes=True)]})
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
@@ -132,12 +138,13 @@ def block_triggers(blocks: DataFrame) -> DataFrame:
             for row in batch.to_pylist():
                 texts, ends = _unpack(row)
                 starts, _, hashes = phrases(np.frombuffer(texts, dtype=np.uint8), ends)
+                hashes = _trigger_keys(hashes)
                 order = np.argsort(hashes, kind="stable")
                 ranked, text = hashes[order], np.searchsorted(ends, starts, side="right")[order]
                 heads = np.flatnonzero(np.diff(ranked, prepend=~ranked[:1]) != 0)
                 after = np.append(heads[1:], len(ranked))[:len(heads)]
                 yield pa.RecordBatch.from_pydict({
-                    "trigger": ranked[heads].view(np.int64), "block": np.full(len(heads), row["block"]),
+                    "trigger": ranked[heads], "block": np.full(len(heads), row["block"]),
                     "phrases": (after - heads).astype(np.int32), "texts": 1 + (text[heads] < text[after - 1]).astype(np.int32)})
 
     return blocks.mapInArrow(run, "trigger long, block long, phrases int, texts int")
@@ -167,7 +174,7 @@ def known_phrases(blocks: DataFrame, triggers: DataFrame) -> DataFrame:
                 texts, ends = _unpack(row)
                 data, ids = np.frombuffer(texts, dtype=np.uint8), np.frombuffer(row["ids"], dtype=np.int64)
                 starts, strings, hashes = phrases(data, ends)
-                known, hashes = np.sort(np.array(row["triggers"], dtype=np.int64)), hashes.view(np.int64)
+                known, hashes = np.sort(np.array(row["triggers"], dtype=np.int64)), _trigger_keys(hashes)
                 keep = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
                 starts, strings, hashes = starts[keep], strings[keep], hashes[keep]
                 size = strings + LENGTH - 1
@@ -181,7 +188,7 @@ def known_phrases(blocks: DataFrame, triggers: DataFrame) -> DataFrame:
                 again = owner > least[code]
                 for chosen, settled in ((np.flatnonzero(~again), False), (np.flatnonzero(again), True)):
                     count = len(chosen)
-                    spread = mix(starts[chosen].astype(np.uint64) + np.uint64(row["block"])).view(np.int64)
+                    spread = _trigger_keys(mix(starts[chosen].astype(np.uint64) + np.uint64(row["block"])))
                     yield pa.RecordBatch.from_arrays([
                         pa.array(spread if settled else hashes[chosen]),
                         pa.nulls(count, pa.binary()) if settled else phrase.take(pa.array(chosen)).cast(pa.binary()),
