@@ -41,7 +41,7 @@ BLOCK_BYTES = 2 << 20
 CHUNK = 1 << 16
 #: Phrases of one trigger that are sorted together; the strings of a trigger with more are compared one by one.
 CROWD = 1 << 15
-#: Slots that the copies of one text are dealt into.
+#: Slots that the copies of one text, or of a very common string, are dealt into.
 COPY_SLOTS = 16
 _ODD = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(23).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -276,7 +276,10 @@ def crowded_repeats(found: DataFrame) -> DataFrame:
     each = found.where("mask IS NULL").select(
         "block", "place", "owner", F.posexplode(F.transform(turns, lambda k: F.substring("phrase", k + 1, F.lit(LENGTH)))).alias("turn", "string"))
     least = each.groupBy("string").agg(F.min("owner").alias("least"), F.max("owner").alias("last")).where("least < last")
-    marks = each.join(least, "string").where("owner > least").groupBy("block", "place").agg(
+    # A string that very many phrases have looks up its least id in several slots.
+    slots = least.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(COPY_SLOTS - 1))))
+    dealt = each.withColumn("slot", F.pmod(F.xxhash64("block", "place"), F.lit(COPY_SLOTS)).cast("int"))
+    marks = dealt.join(slots, ["string", "slot"]).where("owner > least").groupBy("block", "place").agg(
         F.sum(F.expr("shiftleft(1, turn)")).cast("int").alias("mask"))
     return marks.unionByName(found.where("mask IS NOT NULL").select("block", "place", "mask"))
 
