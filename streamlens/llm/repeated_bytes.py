@@ -108,7 +108,7 @@ def pack_blocks(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, ids, texts, size = TaskContext.get().partitionId() << 33, [], [], 0
-        codec = pa.Codec("zstd", compression_level=6)
+        codec = pa.Codec("zstd", compression_level=9)
 
         def packed() -> pa.RecordBatch:
             ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
@@ -166,7 +166,7 @@ def known_phrases(blocks: DataFrame, triggers: DataFrame) -> DataFrame:
 
     A distinct phrase is given where the block's smallest document id has it.  Where others of the
     block have it again, all its strings repeat: such rows have their ``mask`` already, no
-    ``phrase``, and any number for a trigger.
+    ``phrase`` or ``owner``, and one number of the block for a trigger.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,13 +186,14 @@ def known_phrases(blocks: DataFrame, triggers: DataFrame) -> DataFrame:
                 least = np.full(len(starts), np.iinfo(np.int64).max)
                 np.minimum.at(least, code, owner)
                 again = owner > least[code]
+                aside = _trigger_keys(mix(np.array([row["block"]], dtype=np.uint64)))[0]
                 for chosen, settled in ((np.flatnonzero(~again), False), (np.flatnonzero(again), True)):
                     count = len(chosen)
-                    spread = _trigger_keys(mix(starts[chosen].astype(np.uint64) + np.uint64(row["block"])))
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(spread if settled else hashes[chosen]),
+                        pa.array(np.full(count, aside) if settled else hashes[chosen]),
                         pa.nulls(count, pa.binary()) if settled else phrase.take(pa.array(chosen)).cast(pa.binary()),
-                        pa.array(np.full(count, row["block"])), pa.array(starts[chosen].astype(np.int32)), pa.array(owner[chosen]),
+                        pa.array(np.full(count, row["block"])), pa.array(starts[chosen].astype(np.int32)),
+                        pa.nulls(count, pa.int64()) if settled else pa.array(owner[chosen]),
                         pa.array(((1 << strings[chosen]) - 1).astype(np.int32)) if settled else pa.nulls(count, pa.int32())],
                         ["trigger", "phrase", "block", "place", "owner", "mask"])
 
