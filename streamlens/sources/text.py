@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from streamlens.session import list_in_few_tasks
+
 
 def _strip_cr(lines: DataFrame) -> DataFrame:
     return lines.select(F.regexp_replace(F.col("value"), "\r\\z", "").alias("value"))
@@ -18,6 +20,7 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     else is trimmed (a carriage return inside a line stays), and empty lines give
     empty values.
     """
+    list_in_few_tasks(spark)
     return _strip_cr(spark.read.option("lineSep", "\n").text(path))
 
 
@@ -28,6 +31,7 @@ def stream_text(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     the files present and stop; the checkpoint remembers the files read, so the
     next run picks up only new ones.
     """
+    list_in_few_tasks(spark)
     reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))

@@ -92,3 +92,22 @@ def test_table_stored_as_a_folder_streams_in_full(spark, sf0001, tmp_dir):
     want = {r["user_name"]: r["count"] for r in parts.groupBy("user_name").count().collect()}
     got = {r["user_name"]: r[1] for r in streams.user_click_totals_stream(spark, tmp_dir).collect()}
     assert got == want
+
+
+def test_many_text_files_are_listed_in_few_tasks(spark, tmp_dir):
+    from streamlens.sources import text as text_source
+
+    n = 8 * spark.sparkContext.defaultParallelism + 40
+    spark.range(n).selectExpr("concat('line ', id) AS value", "id AS part").coalesce(1).write.partitionBy("part").text(f"{tmp_dir}/in")
+    group = f"listing-{os.path.basename(tmp_dir)}"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        stream, table = text_source.stream_text(spark, f"{tmp_dir}/in"), text_source.read_text(spark, f"{tmp_dir}/in")
+        tracker = spark.sparkContext.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+        tasks = [tracker.getStageInfo(s).numTasks for s in stages]
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    assert tasks and max(tasks) <= 2 * spark.sparkContext.defaultParallelism
+    jobs.run_to_end(jobs.copy_lines(stream, f"{tmp_dir}/out", f"{tmp_dir}/checkpoint"))
+    assert spark_rows(spark.read.parquet(f"{tmp_dir}/out")) == spark_rows(table) and table.count() == n
