@@ -8,6 +8,8 @@ shuffle and never concentrate raw rows in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,14 +40,28 @@ def running_word_counts(counts: DataFrame) -> DataFrame:
     return counts.select("word", F.explode(F.sequence(F.lit(1).cast("long"), F.col("cnt"))).alias("cnt"))
 
 
-def word_places(lines: DataFrame, text: str = "value", file: str = "doc_path", line_no: str = "line_no") -> DataFrame:
+#: Words that one task groups or sorts, up to MAX_TASKS tasks.
+WORDS_PER_TASK = 1 << 19
+MAX_TASKS = 1 << 16
+
+
+def task_count(lines: DataFrame, text: str = "value", words_per_task: int = WORDS_PER_TASK) -> int:
+    """Tasks among which to deal the words of ``lines``, so that the memory of one doesn't grow with the collection."""
+    spaces = F.length(text) - F.length(F.replace(F.col(text), F.lit(" "), F.lit("")))
+    n = lines.agg(F.sum(spaces + 1)).first()[0] or 0
+    return min(MAX_TASKS, max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(n / words_per_task)))
+
+
+def word_places(lines: DataFrame, text: str = "value", file: str = "doc_path", line_no: str = "line_no",
+                tasks: int | None = None) -> DataFrame:
     """Per word and file: ``word``, ``doc_path``, ``cnt`` and the ``lines`` that hold it, each once, ascending.
 
-    Words are counted per line first, so that a frequent word's occurrences don't travel.
+    Words are dealt to ``tasks`` (by default :func:`task_count`) before they are grouped: few repeat within a part
+    of the input, so grouping them there first would take memory and save little.
     """
     found = lines.select(F.explode(split_words(F.col(text))).alias("word"), F.col(file).alias("doc_path"), F.col(line_no).alias("line_no"))
-    by_line = found.groupBy("word", "doc_path", "line_no").agg(F.count(F.lit(1)).alias("n"))
-    return by_line.groupBy("word", "doc_path").agg(F.sum("n").alias("cnt"), F.array_sort(F.collect_list("line_no")).alias("lines"))
+    return found.repartition(tasks or task_count(lines, text), "word", "doc_path").groupBy("word", "doc_path").agg(
+        F.count(F.lit(1)).alias("cnt"), F.array_sort(F.collect_set("line_no")).alias("lines"))
 
 
 def file_keywords(lines: DataFrame, k: int = 10, text: str = "value", file: str = "doc_path") -> DataFrame:
@@ -73,15 +89,17 @@ def _bucket(word: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
 
 
-def write_word_index(places: DataFrame, path: str, buckets: int = INDEX_BUCKETS) -> None:
+def write_word_index(places: DataFrame, path: str, buckets: int = INDEX_BUCKETS, tasks: int | None = None) -> None:
     """Write the places of words as a table for :func:`look_up`.
 
     Words are dealt into folders by hash and sorted, so a reader skips all other folders and most of its own.
-    Rows are spread by range, which splits a word that very many files hold.
+    Rows are spread by range, which splits a word that very many files hold.  Give the :func:`task_count` of a large
+    collection as ``tasks``; by default the session's number of shuffle partitions holds.
     """
     order = ["bucket", "word", "doc_path"]
     placed = places.withColumn("bucket", _bucket(F.col("word"), buckets))
-    placed.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("bucket").parquet(path)
+    dealt = placed.repartitionByRange(tasks, *order) if tasks else placed.repartitionByRange(*order)
+    dealt.sortWithinPartitions(*order).write.partitionBy("bucket").parquet(path)
 
 
 def look_up(spark: SparkSession, path: str, word: str, buckets: int = INDEX_BUCKETS) -> DataFrame:

@@ -37,7 +37,9 @@ SELECT w AS word, count(*) AS cnt FROM (SELECT unnest({WORD_SPLIT_SQL.format(s='
 def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files and lines hold each word, written as a table for look-ups by word and read back."""
     path = session.scratch_dir(spark, "word-index")
-    words.write_word_index(words.word_places(tables.text_lines(spark, data_dir)), path)
+    lines = tables.text_lines(spark, data_dir)
+    tasks = words.task_count(lines)
+    words.write_word_index(words.word_places(lines, tasks=tasks), path, tasks=tasks)
     return spark.read.parquet(path).drop("bucket")
 
 

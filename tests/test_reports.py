@@ -140,6 +140,27 @@ def test_a_look_up_reads_one_folder_of_the_index(spark, odd_dir, tmp_dir):
     assert "PartitionFilters: [isnotnull(bucket" in plan and "EqualTo(word," in plan
 
 
+def _word_lines(spark):
+    rng = random.Random(8)
+    rows = [(f"file {k % 40}", k // 40, " ".join(rng.choice(["the", "a", "", f"w{k % 40 // 3}", f"x{rng.randrange(30)}"]) for _ in range(9)) + ".")
+            for k in range(400)]
+    return rows, spark.createDataFrame(rows, "doc_path string, line_no int, value string")
+
+
+def test_an_index_of_more_words_is_made_by_more_tasks(spark):
+    rows, lines = _word_lines(spark)
+    tasks = words.task_count(lines, words_per_task=50)
+    assert tasks == 3600 / 50
+    want = {}
+    for path, line_no, value in rows:
+        for word in value.split(" "):
+            want.setdefault((word, path), []).append(line_no)
+    places = words.word_places(lines, tasks=tasks)
+    assert places.rdd.getNumPartitions() == tasks
+    assert {(r["word"], r["doc_path"]): (r["cnt"], r["lines"]) for r in places.collect()} == {
+        k: (len(v), sorted(set(v))) for k, v in want.items()}
+
+
 def test_part_files_stay_under_their_limit(spark, tmp_dir):
     rng = random.Random(5)
     lines = [(k, rng.choice("ab"), "x" * rng.choice([0, 3, 10, 900])) for k in range(2000)]
