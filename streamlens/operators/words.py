@@ -64,20 +64,26 @@ def word_places(lines: DataFrame, text: str = "value", file: str = "doc_path", l
         F.count(F.lit(1)).alias("cnt"), F.array_sort(F.collect_set("line_no")).alias("lines"))
 
 
-def file_keywords(lines: DataFrame, k: int = 10, text: str = "value", file: str = "doc_path") -> DataFrame:
+def file_keywords(lines: DataFrame, k: int = 10, text: str = "value", file: str = "doc_path",
+                  words_per_task: int = WORDS_PER_TASK) -> DataFrame:
     """Per file, the ``k`` words that set it apart: ``doc_path``, ``position``, ``word``, ``cnt`` and ``score``.
 
     A word scores its count in the file times the logarithm of all files per file that holds it.  Words that
     every file holds, and the empty word, are never keywords; equal scores are ordered by word.
     """
     n_files = lines.select(file).distinct().count()
+    tasks = task_count(lines, text, words_per_task)
     counts = lines.select(F.col(file).alias("doc_path"), F.explode(split_words(F.col(text))).alias("word")).where("word <> ''") \
-        .groupBy("word", "doc_path").agg(F.count(F.lit(1)).alias("cnt"))
-    # Words in all files are left out here, so none of them meets its rows in one task.
+        .repartition(tasks, "word", "doc_path").groupBy("word", "doc_path").agg(F.count(F.lit(1)).alias("cnt"))
     holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") < n_files)
-    scored = counts.join(holders, "word").withColumn("score", F.round(F.col("cnt") * F.log(F.lit(float(n_files)) / F.col("files")), 6))
+    # A word's files are dealt into slots, so that one held by very many files doesn't meet them all in one task.
+    slots = 1 << (n_files // words_per_task).bit_length()
+    holders = holders.withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long")))).repartition(tasks, "word", "slot")
+    counts = counts.withColumn("slot", F.xxhash64("doc_path").bitwiseAND(F.lit(slots - 1).cast("long"))).repartition(tasks, "word", "slot")
+    scored = counts.join(holders, ["word", "slot"]) \
+        .withColumn("score", F.round(F.col("cnt") * F.log(F.lit(float(n_files)) / F.col("files")), 6))
     best = Window.partitionBy("doc_path").orderBy(F.col("score").desc(), "word")
-    return scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).select(
+    return scored.repartition(tasks, "doc_path").withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).select(
         "doc_path", "position", "word", "cnt", "score")
 
 

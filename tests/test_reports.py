@@ -5,10 +5,12 @@ All clicks and lines written here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import urllib.parse
+from collections import Counter
 
 import duckdb
 import pytest
@@ -161,6 +163,22 @@ def test_an_index_of_more_words_is_made_by_more_tasks(spark):
         k: (len(v), sorted(set(v))) for k, v in want.items()}
 
 
+def test_keywords_of_more_words_are_found_by_more_tasks(spark):
+    rows, lines = _word_lines(spark)
+    held = {}
+    for path, _, value in rows:
+        held.setdefault(path, Counter()).update(w for w in value.split(" ") if w)
+    files = Counter(w for c in held.values() for w in c)
+    want = set()
+    for path, c in held.items():
+        best = sorted((-round(n * math.log(40 / files[w]), 6), w) for w, n in c.items() if files[w] < 40)[:5]
+        want |= {(path, i, w, c[w], -score) for i, (score, w) in enumerate(best, 1)}
+    # With 12 words a task, the files of a common word are dealt to several tasks.
+    got = words.file_keywords(lines, k=5, words_per_task=12)
+    assert got.rdd.getNumPartitions() == 3600 / 12
+    assert {tuple(r) for r in got.collect()} == want
+
+
 def test_part_files_stay_under_their_limit(spark, tmp_dir):
     rng = random.Random(5)
     lines = [(k, rng.choice("ab"), "x" * rng.choice([0, 3, 10, 900])) for k in range(2000)]
