clicks_to_rolling_files: size hours once, and sum lines only in hours of several files

Symptom: clicks_to_rolling_files read its clicks six times and wrote far more shuffle data than the lines it exports.
Evidence: over 2.4 million clicks the running sum of bytes per hour ran twice, once to count the files and once to write them, after three more scans for the longest line, the order range and the row counts of hours.
Fix: one aggregate per hour gives its bytes, longest line, order range and row count, which tell how many files it needs; only lines of hours that need more than one file go through the running sum. The limits of files and the order of lines among them are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 844 -> 794 s, shuffle 2.29 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.72 GB, longest task 12 -> 24 s, peak JVM execution memory of a task 336 -> 38 MB; at 6 GB of input CPU 4992 -> 2358 s, shuffle 13.81 -> 5.24 GB, spill 0.15 -> 0.00 GB, read 24.41 -> 16.39 GB, longest task 28 -> 34 s, peak JVM execution memory of a task 839 -> 168 MB; with hot keys, at 1 GB of input CPU 1298 -> 746 s, shuffle 2.19 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.69 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 336 -> 38 MB.

@@ -93,15 +93,20 @@ class Buckets:
 
 
 def plan_buckets(df: DataFrame, col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
-                 max_buckets: int = MAX_BUCKETS, min_buckets: int | None = None) -> Buckets:
+                 max_buckets: int = MAX_BUCKETS, min_buckets: int | None = None,
+                 groups: tuple[str, str] | None = None) -> Buckets:
     """Choose bucket ranges for ``col`` from its minimum, maximum and row count.
 
     One aggregate over a single column; the result is three numbers.  Buckets hold
     about ``rows_per_bucket`` rows, but there are at least ``min_buckets`` of them
     (default: the session's parallelism) so that a small input still spreads over
     all cores, and at most ``max_buckets``, which bounds the size of the carry table.
+
+    When the rows were summed up before, ``df`` can hold their groups: ``col`` is then the smallest value
+    of a group, and ``groups`` names the columns with its largest value and its number of rows.
     """
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
+    highest, n = (groups[0], F.sum(groups[1])) if groups else (col, F.count(col))
+    row = df.agg(F.min(col).alias("lo"), F.max(highest).alias("hi"), n.alias("n")).first()
     lo, hi, n = row["lo"], row["hi"], row["n"]
     if lo is None:
         return Buckets(0, 1, 1, 0, rows_per_bucket)
@@ -157,14 +162,15 @@ def key_column(partition_by: list[Column | str]) -> Column:
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in partition_by])
 
 
-def hot_keys(df: DataFrame, partition_by: list[Column | str], buckets: Buckets) -> DataFrame:
+def hot_keys(df: DataFrame, partition_by: list[Column | str], buckets: Buckets, rows: str | None = None) -> DataFrame:
     """Keys with more rows than :func:`hot_key_threshold`: at most MAX_BUCKETS of them.
 
-    Scans over the same rows and keys can share one such table.
+    Scans over the same rows and keys can share one such table.  When ``df`` holds groups of rows,
+    ``rows`` names the column with their number.
     """
     return (
-        df.select(key_column(partition_by).alias(_KEY))
-        .groupBy(_KEY).agg(F.count(F.lit(1)).alias("__n"))
+        df.select(key_column(partition_by).alias(_KEY), (F.col(rows) if rows else F.lit(1)).alias("__rows"))
+        .groupBy(_KEY).agg(F.sum("__rows").alias("__n"))
         .where(F.col("__n") > F.lit(hot_key_threshold(buckets)))
         .select(_KEY, F.lit(True).alias(_HOT))
     )

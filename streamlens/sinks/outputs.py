@@ -6,13 +6,14 @@ writer built on Spark's own connectors.
 
 from __future__ import annotations
 
+import math
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from streamlens.operators.scan import RunningAgg, running_aggregate
+from streamlens.operators.scan import RunningAgg, hot_keys, plan_buckets, running_aggregate
 from streamlens.session import ship_package
 
 GIB = 1 << 30
@@ -89,19 +90,31 @@ def part_files(lines: DataFrame, line: str, bucket: str, order: str, target_byte
 
     The running sum of a bucket's bytes decides where a file ends.  A file may start with a line that crosses
     the cut before it, so cuts leave room for the longest line, and a file has at most ``target_bytes`` unless a
-    single line has more.
+    single line has more.  Only buckets of more than one file need the running sum.
     """
-    sized = lines.withColumn("__bytes", F.octet_length(line).cast("long") + 1)
-    longest = sized.agg(F.max("__bytes")).first()[0] or 0
-    cut = target_bytes - longest if longest < target_bytes else target_bytes
-    summed = running_aggregate(sized, {"__upto": RunningAgg("sum", F.col("__bytes"))}, [order], [bucket])
-    placed = summed.withColumn("__part", F.floor((F.col("__upto") - 1) / F.lit(cut)))
+    size = F.octet_length(line).cast("long") + 1
     # A row for each bucket, that is, for each hour.
-    counts = placed.groupBy(bucket).agg(F.max("__part").alias("last")).orderBy(bucket).collect()
-    before = list(accumulate((row["last"] + 1 for row in counts), initial=0))
-    firsts = lines.sparkSession.createDataFrame([(row[0], n) for row, n in zip(counts, before)], "__bucket string, __first long")
-    numbered = placed.join(F.broadcast(firsts), F.col(bucket).eqNullSafe(F.col("__bucket")))
-    return numbered.select(*lines.columns, (F.col("__first") + F.col("__part")).cast("int").alias("__file")), before[-1]
+    sums = lines.groupBy(bucket).agg(
+        F.sum(size).alias("bytes"), F.max(size).alias("longest"), F.min(order).cast("long").alias("lowest"),
+        F.max(order).cast("long").alias("highest"), F.count(order).alias("rows")).collect()
+    longest = max((row["longest"] or 0 for row in sums), default=0)
+    cut = target_bytes - longest if longest < target_bytes else target_bytes
+    parts = [max(1, math.ceil((row["bytes"] or 0) / cut)) for row in sums]
+    firsts = list(accumulate(parts, initial=0))
+    buckets = lines.sparkSession.createDataFrame(
+        [(row[0], first, n, row["lowest"], row["highest"], row["rows"]) for row, first, n in zip(sums, firsts, parts)],
+        "__bucket string, __first int, __parts long, __lowest long, __highest long, __rows long")
+
+    def lines_of(some: DataFrame) -> DataFrame:
+        return lines.join(F.broadcast(some.select("__bucket", "__first")), F.col(bucket).eqNullSafe(F.col("__bucket")))
+
+    whole = lines_of(buckets.where("__parts = 1")).select(*lines.columns, F.col("__first").alias("__file"))
+    large = buckets.where("__parts > 1")
+    ranges = plan_buckets(large, "__lowest", groups=("__highest", "__rows"))
+    hot = hot_keys(large, [F.col("__bucket").alias(bucket)], ranges, rows="__rows")
+    summed = running_aggregate(lines_of(large), {"__upto": RunningAgg("sum", size)}, [order], [bucket], ranges, hot=hot)
+    part = F.floor((F.col("__upto") - 1) / F.lit(cut)).cast("int")
+    return whole.unionByName(summed.select(*lines.columns, (F.col("__first") + part).alias("__file"))), firsts[-1]
 
 
 def write_rolling_text(lines: DataFrame, path: str, line: str = "line", bucket: str = "bucket", order: str = "seq",

@@ -5,6 +5,7 @@ All clicks and lines written here are made up for the tests.
 
 from __future__ import annotations
 
+import functools
 import math
 import os
 import random
@@ -189,6 +190,39 @@ def test_part_files_stay_under_their_limit(spark, tmp_dir):
         spark.createDataFrame([(b, t) for _, b, t in lines], "bucket string, line string"))
 
 
+@pytest.mark.parametrize("rows_per_range", [1 << 20, 50])
+def test_part_files_of_large_small_and_unnamed_buckets(spark, monkeypatch, rows_per_range):
+    monkeypatch.setattr(outputs, "plan_buckets", functools.partial(plan_buckets, rows_per_bucket=rows_per_range))
+    # Every line comes twice, with the same number.
+    lines = 2 * [(k, b, "x" * (k % 50)) for k in range(1000) for b in ["large", "small" if k % 100 == 0 else None]]
+    frame = spark.createDataFrame(lines, "seq long, bucket string, line string").repartition(3)
+    filed, n = outputs.part_files(frame, "line", "bucket", "seq", 3000)
+    files = {}
+    for row in filed.collect():
+        files.setdefault((row["bucket"], row["__file"]), []).append(row)
+    assert sorted(k for _, k in files) == list(range(n))
+    assert all(sum(len(r["line"]) + 1 for r in rows) <= 3000 for rows in files.values())
+    assert Counter(b for b, _ in files)["small"] == 1 and Counter(tuple(r[:3]) for rows in files.values() for r in rows) == Counter(lines)
+    # The files of a bucket follow each other in the order of its lines.
+    spans = sorted((k, min(r["seq"] for r in rows), max(r["seq"] for r in rows)) for (b, k), rows in files.items() if b == "large")
+    assert len(spans) > 1 and all(a[2] <= b[1] for a, b in zip(spans, spans[1:]))
+    assert outputs.part_files(frame.limit(0), "line", "bucket", "seq", 3000)[1] == 0
+
+
+def test_lines_are_read_once_to_size_their_files_and_once_to_write_them(spark, tmp_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = spark.createDataFrame([(k, f"hour {k % 3}", f"line {k}") for k in range(600)], "seq long, bucket string, line string")
+    outputs.write_rolling_text(lines.mapInArrow(counted, lines.schema), tmp_dir + "/out")
+    assert read.value == 2 * 600
+    assert outputs.read_rolling_text(spark, tmp_dir + "/out").count() == 600
+
+
 def _phrase(url):
     rest = url[len(visitors.SEARCH):]
     if re.search("%(?![0-9A-Fa-f]{2})", rest):
