word_index: deal words once, in the order of the index, before grouping them

Symptom: word_index shuffled every word of the collection and then every row of the finished index, and read its first shuffle twice.
Evidence: words were dealt by hash to be grouped, then dealt again by range to be written; finding the ranges grouped all words one more time.
Fix: words are dealt by range of folder, word and file before they are grouped, so a task writes what it has grouped. The ranges are sampled from the text itself, which is read once more for it. There are half as many ranges again as there were hashed parts, since ranges are less even.
Effect: at 1 GB of input CPU 917 -> 940 s, shuffle 1.86 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.83 GB, longest task 9 -> 18 s, peak JVM execution memory of a task 84 -> 75 MB; at 6 GB of input CPU 4009 -> 3604 s, shuffle 11.85 -> 4.93 GB, spill 5.95 -> 4.69 GB, read 4.27 -> 5.58 GB, longest task 20 -> 35 s, peak JVM execution memory of a task 1342 -> 1342 MB; with hot keys, at 1 GB of input CPU 947 -> 941 s, shuffle 1.86 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.83 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 84 -> 75 MB.

@@ -53,15 +53,26 @@ def task_count(lines: DataFrame, text: str = "value", words_per_task: int = WORD
 
 
 def word_places(lines: DataFrame, text: str = "value", file: str = "doc_path", line_no: str = "line_no",
-                tasks: int | None = None) -> DataFrame:
+                tasks: int | None = None, buckets: int | None = None) -> DataFrame:
     """Per word and file: ``word``, ``doc_path``, ``cnt`` and the ``lines`` that hold it, each once, ascending.
 
     Words are dealt to ``tasks`` (by default :func:`task_count`) before they are grouped: few repeat within a part
     of the input, so grouping them there first would take memory and save little.
+
+    With ``buckets``, the number of folders of an index, words are dealt in the order of that index and keep their
+    ``bucket``, so :func:`write_word_index` needn't deal the places again.
     """
     found = lines.select(F.explode(split_words(F.col(text))).alias("word"), F.col(file).alias("doc_path"), F.col(line_no).alias("line_no"))
-    return found.repartition(tasks or task_count(lines, text), "word", "doc_path").groupBy("word", "doc_path").agg(
-        F.count(F.lit(1)).alias("cnt"), F.array_sort(F.collect_set("line_no")).alias("lines"))
+    tasks = tasks or task_count(lines, text)
+    order = ["word", "doc_path"]
+    if buckets:
+        bucket = _bucket(F.col("word"), buckets)
+        # Ranges are cut by a sample and so less even than hashed parts; half as many again keep the largest one small.
+        dealt = found.repartitionByRange(math.ceil(1.5 * tasks), bucket, *order).withColumn("bucket", bucket)
+        order = ["bucket", *order]
+    else:
+        dealt = found.repartition(tasks, *order)
+    return dealt.groupBy(*order).agg(F.count(F.lit(1)).alias("cnt"), F.array_sort(F.collect_set("line_no")).alias("lines"))
 
 
 def file_keywords(lines: DataFrame, k: int = 10, text: str = "value", file: str = "doc_path",
@@ -100,12 +111,14 @@ def write_word_index(places: DataFrame, path: str, buckets: int = INDEX_BUCKETS,
 
     Words are dealt into folders by hash and sorted, so a reader skips all other folders and most of its own.
     Rows are spread by range, which splits a word that very many files hold.  Give the :func:`task_count` of a large
-    collection as ``tasks``; by default the session's number of shuffle partitions holds.
+    collection as ``tasks``; by default the session's number of shuffle partitions holds.  Places that have their
+    ``bucket`` from :func:`word_places` are spread already.
     """
     order = ["bucket", "word", "doc_path"]
-    placed = places.withColumn("bucket", _bucket(F.col("word"), buckets))
-    dealt = placed.repartitionByRange(tasks, *order) if tasks else placed.repartitionByRange(*order)
-    dealt.sortWithinPartitions(*order).write.partitionBy("bucket").parquet(path)
+    if "bucket" not in places.columns:
+        placed = places.withColumn("bucket", _bucket(F.col("word"), buckets))
+        places = placed.repartitionByRange(tasks, *order) if tasks else placed.repartitionByRange(*order)
+    places.sortWithinPartitions(*order).write.partitionBy("bucket").parquet(path)
 
 
 def look_up(spark: SparkSession, path: str, word: str, buckets: int = INDEX_BUCKETS) -> DataFrame:

@@ -39,7 +39,7 @@ def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     path = session.scratch_dir(spark, "word-index")
     lines = tables.text_lines(spark, data_dir)
     tasks = words.task_count(lines)
-    words.write_word_index(words.word_places(lines, tasks=tasks), path, tasks=tasks)
+    words.write_word_index(words.word_places(lines, tasks=tasks, buckets=words.INDEX_BUCKETS), path, tasks=tasks)
     return spark.read.parquet(path).drop("bucket")
 
 

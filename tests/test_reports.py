@@ -164,6 +164,21 @@ def test_an_index_of_more_words_is_made_by_more_tasks(spark):
         k: (len(v), sorted(set(v))) for k, v in want.items()}
 
 
+def test_words_are_dealt_once_for_an_index(spark, tmp_dir, monkeypatch):
+    rows, _ = _word_lines(spark)
+    odd = [*rows, *rows[:50], ("file 1", 90, None), (None, 1, "the the a"), ("file 2", None, "the"), ("file 3", 91, ""), ("file 3", 92, "  ")]
+    lines = spark.createDataFrame(odd, "doc_path string, line_no int, value string")
+    places = words.word_places(lines, tasks=6, buckets=8)
+    plan = places.sortWithinPartitions("bucket", "word", "doc_path")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "rangepartitioning" in plan
+    with monkeypatch.context() as patched:
+        patched.setattr(type(places), "repartitionByRange", None)
+        words.write_word_index(places, tmp_dir + "/index", buckets=8)
+    want = words.word_places(lines)
+    assert spark_rows(spark.read.parquet(tmp_dir + "/index").drop("bucket")) == spark_rows(want)
+    assert spark_rows(words.look_up(spark, tmp_dir + "/index", "the", buckets=8)) == spark_rows(want.where("word = 'the'"))
+
+
 def test_keywords_of_more_words_are_found_by_more_tasks(spark):
     rows, lines = _word_lines(spark)
     held = {}
