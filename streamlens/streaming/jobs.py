@@ -320,6 +320,8 @@ def update_latest(batch: DataFrame, batch_id: int, key: str, value: str, order:
     spark = batch.sparkSession
     path = write_batch(winners, out, batch_id)
     _maybe_compact(spark, out, key, order, batch_id, compact_every)
+    if batch_id == 0 and len(committed_batches(spark, out)) == 1:
+        return spark.read.parquet(path)
     return read_upserts(spark, out, key, newest_by=order).join(spark.read.parquet(path), key, "left_semi")
 
 
@@ -331,8 +333,8 @@ def snapshot_ids(spark: SparkSession, folder: str) -> list[int]:
     return sorted(committed_batches(spark, f"{folder.rstrip('/')}/{SNAPSHOTS}", part="upto"))
 
 
-def _log_since_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest committed snapshot plus the batches written after it (one attempt each)."""
+def _log_since_snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """The newest committed snapshot plus the batches written after it (one attempt each); also how many these are."""
     batches = committed_batches(spark, folder)
     snaps = committed_batches(spark, f"{folder.rstrip('/')}/{SNAPSHOTS}", part="upto")
     upto = max(snaps) if snaps else None
@@ -341,9 +343,9 @@ def _log_since_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     if upto is None:
         if log is None:
             raise FileNotFoundError(f"no committed batches under {folder}")
-        return log
+        return log, len(later)
     snap = spark.read.parquet(snaps[upto])
-    return snap if log is None else log.unionByName(snap)
+    return snap if log is None else log.unionByName(snap), 1 + len(later)
 
 
 def _newest(log: DataFrame, key: str, newest_by: str) -> DataFrame:
@@ -354,7 +356,7 @@ def _newest(log: DataFrame, key: str, newest_by: str) -> DataFrame:
 
 def compact_upserts(spark: SparkSession, folder: str, key: str, newest_by: str, upto: int) -> None:
     """Snapshot the keyed table of batches up to ``upto``; later reads start from it."""
-    log = _log_since_snapshot(spark, folder).where(F.col("batch_id") <= F.lit(int(upto)))
+    log = _log_since_snapshot(spark, folder)[0].where(F.col("batch_id") <= F.lit(int(upto)))
     _newest(log, key, newest_by).write.parquet(new_attempt(f"{folder.rstrip('/')}/{SNAPSHOTS}", upto, part="upto"))
 
 
@@ -364,8 +366,12 @@ def _maybe_compact(spark: SparkSession, folder: str, key: str, newest_by: str, b
 
 
 def read_upserts(spark: SparkSession, folder: str, key: str, newest_by: str = "batch_id") -> DataFrame:
-    """The keyed table of an upsert log: per key, the row with the largest ``newest_by``."""
-    return _newest(_log_since_snapshot(spark, folder), key, newest_by).drop("batch_id")
+    """The keyed table of an upsert log: per key, the row with the largest ``newest_by``.
+
+    Batches and snapshots have one row per key, so a log that is only one of them is the table already.
+    """
+    log, parts = _log_since_snapshot(spark, folder)
+    return (log if parts == 1 else _newest(log, key, newest_by)).drop("batch_id")
 
 
 # ---------------------------------------------------------------- message ingest and ETL

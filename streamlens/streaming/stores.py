@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamlens.operators.transforms import format_click_lines
 from streamlens.sinks import stores
-from streamlens.streaming.carry import read_batches, write_batch
+from streamlens.streaming.carry import committed_batches, read_batches, write_batch
 from streamlens.streaming.jobs import latest_by_order, read_upserts, start_batches, update_latest
 
 #: Batches after which the log of latest URLs is put together.
@@ -84,7 +84,11 @@ def read_table_stores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_batches(spark, f"{folder}/documents").dropDuplicates(["doc_id"]).select(
         F.lit("index").alias("store"), F.col("doc_id").cast("string").alias("id"),
         F.explode(F.from_json("body", "map<string,string>")).alias("name", "value"))
-    cells = read_batches(spark, f"{folder}/cells").distinct().select(
+    cells = read_batches(spark, f"{folder}/cells")
+    # The cells of one batch are distinct already.
+    if len(committed_batches(spark, f"{folder}/cells")) > 1:
+        cells = cells.distinct()
+    cells = cells.select(
         F.lit("wide").alias("store"), F.col("row_key").alias("id"), F.col("qualifier").alias("name"), "value")
     return latest.unionByName(documents).unionByName(cells)
 

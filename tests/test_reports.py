@@ -96,6 +96,22 @@ def test_a_stop_between_two_stores_loses_nothing(spark, odd_dir, tmp_dir):
     assert_same(stores.read_table_stores(spark, f"{tmp_dir}/stores"), duck(odd_dir), streams.CLICK_STORES_SQL)
 
 
+def test_stores_are_merged_only_when_several_batches_filled_them(spark, tmp_dir):
+    first = [(4, "ann", "/new", 40, 4), (5, None, "/nobody", 50, 5), (6, "cy", None, None, 6), (6, "cy", None, None, 6), (7, "", "", 70, 7)]
+    second = [*first[:3], (1, "ann", "/old", 10, 1), (8, "", "/later", 80, 8), (9, "bo", "/only", 40, 9)]
+    kept = stores.table_stores(f"{tmp_dir}/stores")
+    for k, (rows, exchanges) in enumerate([(first, 1), (second, 3)]):
+        spark.createDataFrame(rows, tables.CLICK_SCHEMA).write.parquet(f"{tmp_dir}/in/{k}")
+        stream = spark.readStream.schema(tables.CLICK_SCHEMA).parquet(f"{tmp_dir}/in/*")
+        jobs.run_to_end(stores.stream_click_stores(stream, kept, f"{tmp_dir}/checkpoint"))
+        held = stores.read_table_stores(spark, f"{tmp_dir}/stores")
+        # One exchange brings together the documents of clicks that came twice.
+        assert held._jdf.queryExecution().executedPlan().toString().count("Exchange ") == exchanges
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW click_events AS SELECT DISTINCT * FROM read_parquet('{tmp_dir}/in/*/*.parquet')")
+        assert_same(held, con, streams.CLICK_STORES_SQL)
+
+
 def test_chosen_delay_marks_as_many_clicks_late(spark, odd_dir):
     few = spark.createDataFrame(list(enumerate([1000, 400, 2000, 1990])), "seq long, ts_ms long")
     got = event_time.delays_for_shares(few, [250, 0]).collect()
