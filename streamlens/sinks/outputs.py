clicks_to_rolling_files: keep rows narrow while bytes are summed

Symptom: since hours are sized first, lines of an hour that needs several files took more memory in the running sum.
Evidence: with 2.4 million lines in one hour and files of 20 MB, the largest task held 201 MB of execution memory before hours were sized first and 210 MB since then (Spark's event log); each row carried its hour twice and its first file number.
Fix: lines of large hours are only picked out before the sum, and file numbers are looked up after it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 844 -> 794 s, shuffle 2.29 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.72 GB, longest task 12 -> 24 s, peak JVM execution memory of a task 336 -> 38 MB; at 6 GB of input CPU 4992 -> 2358 s, shuffle 13.81 -> 5.24 GB, spill 0.15 -> 0.00 GB, read 24.41 -> 16.39 GB, longest task 28 -> 34 s, peak JVM execution memory of a task 839 -> 168 MB; with hot keys, at 1 GB of input CPU 1298 -> 746 s, shuffle 2.19 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.69 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 336 -> 38 MB.

@@ -105,16 +105,16 @@ def part_files(lines: DataFrame, line: str, bucket: str, order: str, target_byte
         [(row[0], first, n, row["lowest"], row["highest"], row["rows"]) for row, first, n in zip(sums, firsts, parts)],
         "__bucket string, __first int, __parts long, __lowest long, __highest long, __rows long")
 
-    def lines_of(some: DataFrame) -> DataFrame:
-        return lines.join(F.broadcast(some.select("__bucket", "__first")), F.col(bucket).eqNullSafe(F.col("__bucket")))
-
-    whole = lines_of(buckets.where("__parts = 1")).select(*lines.columns, F.col("__first").alias("__file"))
+    same = F.col(bucket).eqNullSafe(F.col("__bucket"))
+    columns = [*lines.columns, "__file"]
+    whole = lines.join(F.broadcast(buckets.where("__parts = 1")), same).withColumn("__file", F.col("__first"))
     large = buckets.where("__parts > 1")
     ranges = plan_buckets(large, "__lowest", groups=("__highest", "__rows"))
     hot = hot_keys(large, [F.col("__bucket").alias(bucket)], ranges, rows="__rows")
-    summed = running_aggregate(lines_of(large), {"__upto": RunningAgg("sum", size)}, [order], [bucket], ranges, hot=hot)
+    summed = running_aggregate(lines.join(F.broadcast(large), same, "left_semi"), {"__upto": RunningAgg("sum", size)}, [order], [bucket], ranges, hot=hot)
     part = F.floor((F.col("__upto") - 1) / F.lit(cut)).cast("int")
-    return whole.unionByName(summed.select(*lines.columns, (F.col("__first") + part).alias("__file"))), firsts[-1]
+    cut_up = summed.join(F.broadcast(large), same).withColumn("__file", F.col("__first") + part)
+    return whole.select(*columns).unionByName(cut_up.select(*columns)), firsts[-1]
 
 
 def write_rolling_text(lines: DataFrame, path: str, line: str = "line", bucket: str = "bucket", order: str = "seq",
